@@ -23,10 +23,13 @@ from pyspark.sql import functions as F
 from plandesk.functions.numeric import month_index, round_half_up
 from plandesk.operators._common import where_equal
 
-ERR = F.col("forecast_error_pct")
 SHORT_LAGS = ("LAG1", "LAG2", "LAG3")
 
 
+def _err():
+    return F.col("forecast_error_pct")
+
+
 def score_snapshots(snapshots: DataFrame) -> DataFrame:
     """Recompute each snapshot's error in units and as a fraction of the actual.
 
@@ -53,7 +56,7 @@ def scored_rows(
     a given list replaces that filter.
     """
     rows = where_equal(snapshots, fiscal_year=fiscal_year).where(
-        (F.col("actual_units") > 0) & ERR.isNotNull()
+        (F.col("actual_units") > 0) & _err().isNotNull()
     )
     versions = version.select("version_id", "version_type", "lag_months")
     if lag_versions is None:
@@ -68,8 +71,8 @@ def forecast_accuracy(scored: DataFrame) -> DataFrame:
     """Count, MAPE, mean bias and total actuals per version and lag."""
     return scored.groupBy("version_id", "lag_months").agg(
         F.count("*").alias("snapshots"),
-        F.avg(F.abs(ERR)).alias("mape"),
-        F.avg(ERR).alias("mean_bias"),
+        F.avg(F.abs(_err())).alias("mape"),
+        F.avg(_err()).alias("mean_bias"),
         F.sum("actual_units").alias("total_actual_units"),
     )
 
@@ -78,8 +81,8 @@ def bias_by_division(scored: DataFrame) -> DataFrame:
     """Mean signed error per division; positive means under-forecast."""
     return scored.groupBy("division_id").agg(
         F.count("*").alias("snapshots"),
-        F.avg(ERR).alias("mean_bias"),
-        F.avg(F.abs(ERR)).alias("mape"),
+        F.avg(_err()).alias("mean_bias"),
+        F.avg(F.abs(_err())).alias("mape"),
     )
 
 
@@ -98,8 +101,8 @@ def accuracy_by_segment(snapshots: DataFrame, version: DataFrame, sku: DataFrame
         "fiscal_year", "fiscal_month", "version_id", "lag_months", "division_id", "category_id"
     ).agg(
         F.count("*").alias("snapshots"),
-        F.avg(F.abs(ERR)).alias("mape"),
-        F.avg(ERR).alias("mean_bias"),
+        F.avg(F.abs(_err())).alias("mape"),
+        F.avg(_err()).alias("mean_bias"),
         F.avg("actual_units").alias("avg_actual_units"),
     )
 
@@ -109,7 +112,7 @@ def sku_mape(snapshots: DataFrame, lags: Sequence[str] = SHORT_LAGS) -> DataFram
     return (
         snapshots.where(F.col("version_id").isin(*lags))
         .groupBy("sku_id")
-        .agg(F.avg(F.abs(ERR)).alias("mape"))
+        .agg(F.avg(F.abs(_err())).alias("mape"))
     )
 
 
@@ -192,7 +195,7 @@ def accuracy_detail(
         .join(account.select("key_account_id", "key_account_name"), "key_account_id")
         .join(version.select("version_id", "lag_months"), "version_id")
     )
-    mape = rows.groupBy("sku_id", "version_id").agg(F.avg(F.abs(ERR)).alias("mape"))
+    mape = rows.groupBy("sku_id", "version_id").agg(F.avg(F.abs(_err())).alias("mape"))
     return rows.join(mape, ["sku_id", "version_id"]).select(
         "record_id",
         "sku_id",
@@ -213,7 +216,7 @@ def accuracy_detail(
 
 
 def _scorable(snapshots: DataFrame) -> DataFrame:
-    return snapshots.where((F.col("actual_units") > 0) & ERR.isNotNull())
+    return snapshots.where((F.col("actual_units") > 0) & _err().isNotNull())
 
 
 def rolling_mape_by_lag(snapshots: DataFrame, months: int = 3) -> DataFrame:
@@ -227,7 +230,7 @@ def rolling_mape_by_lag(snapshots: DataFrame, months: int = 3) -> DataFrame:
     monthly = (
         _scorable(snapshots)
         .groupBy("version_id", "fiscal_year", "fiscal_month")
-        .agg(F.count("*").alias("snapshots"), F.sum(F.abs(ERR)).alias("_abs_sum"))
+        .agg(F.count("*").alias("snapshots"), F.sum(F.abs(_err())).alias("_abs_sum"))
         .withColumn("_t", t)
     )
     trailing = Window.partitionBy("version_id").orderBy("_t").rangeBetween(-(months - 1), 0)
@@ -252,7 +255,7 @@ def error_quantiles_by_lag(
     so a large version costs memory proportional to ``accuracy`` only.  Its
     rank error is at most n / accuracy.
     """
-    q = F.percentile_approx(F.abs(ERR), list(quantiles), accuracy)
+    q = F.percentile_approx(F.abs(_err()), list(quantiles), accuracy)
     names = [f"p{round(p * 100)}" for p in quantiles]
     return (
         _scorable(snapshots)

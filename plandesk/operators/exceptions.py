@@ -20,17 +20,26 @@ from pyspark.sql import functions as F
 
 from plandesk.operators._common import ranked_top, where_equal
 
-STAT = F.col("stat_forecast_units")
-TOTAL = F.col("total_forecast_units")
-WOS = F.col("weeks_of_supply")
+
+
+def _stat():
+    return F.col("stat_forecast_units")
+
+
+def _total():
+    return F.col("total_forecast_units")
+
+
+def _wos():
+    return F.col("weeks_of_supply")
 
 
 def stock_risk(min_wos: float = 4) -> Column:
-    return F.coalesce(WOS < min_wos, F.lit(False))
+    return F.coalesce(_wos() < min_wos, F.lit(False))
 
 
 def large_override(tolerance: float = 0.10) -> Column:
-    return F.coalesce((STAT > 0) & (F.abs(TOTAL - STAT) / STAT > tolerance), F.lit(False))
+    return F.coalesce((_stat() > 0) & (F.abs(_total() - _stat()) / _stat() > tolerance), F.lit(False))
 
 
 def _any(condition: Column) -> Column:
@@ -67,8 +76,8 @@ def plan_exceptions(
     ).agg(
         _any(stock_risk(min_wos)).alias("stock_risk_flag"),
         _any(large_override(tolerance)).alias("override_flag"),
-        F.avg(WOS).alias("avg_wos"),
-        F.sum(TOTAL).alias("total_forecast_units"),
+        F.avg(_wos()).alias("avg_wos"),
+        F.sum(_total()).alias("total_forecast_units"),
     )
     kept = flagged.where(
         (F.col("stock_risk_flag") == 1)
@@ -108,7 +117,7 @@ def exception_detail(
     row per SKU, so the left join adds no rows.
     """
     low, high = band
-    ratio = TOTAL / STAT
+    ratio = _total() / _stat()
     rows = plan.join(sku.select("sku_id", "sku_name", "is_new_sku"), "sku_id").join(
         high_error.select("sku_id", F.lit(True).alias("high_error_flag")), "sku_id", "left"
     )
@@ -123,7 +132,7 @@ def exception_detail(
         "total_forecast_units",
         "stat_forecast_units",
         "weeks_of_supply",
-        F.coalesce((STAT > 0) & ((ratio < low) | (ratio > high)), F.lit(False)).alias(
+        F.coalesce((_stat() > 0) & ((ratio < low) | (ratio > high)), F.lit(False)).alias(
             "manual_override_flag"
         ),
         stock_risk(min_wos).alias("stock_risk_flag"),
@@ -203,9 +212,9 @@ def override_ranking(
     )
     per_month = rows.groupBy("sku_id", "fiscal_month").agg(
         _any(large_override(tolerance)).alias("override_flag"),
-        F.sum(STAT).alias("stat_units"),
+        F.sum(_stat()).alias("stat_units"),
         F.sum("manual_override_units").alias("override_qty"),
-        F.sum(TOTAL).alias("final_units"),
+        F.sum(_total()).alias("final_units"),
     )
     order = [F.abs(F.col("override_qty")).desc(), F.col("sku_id"), F.col("fiscal_month")]
     top = ranked_top(per_month.where(F.col("override_flag") == 1), order, limit, rank="position")
