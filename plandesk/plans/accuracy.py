@@ -20,9 +20,10 @@ def score_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 SCORE_SNAPSHOTS_SQL = f"""WITH {DISTINCT_SNAPSHOTS}
-SELECT record_id, round(actual_units - forecast_units, 1) AS error_units,
+SELECT record_id,
+       round(actual_units - forecast_units, 1) AS error_units,
        CASE WHEN actual_units > 0 THEN
-         round(round(actual_units - forecast_units, 1) / greatest(actual_units, 1), 4) END
+         round(error_units / greatest(actual_units, 1), 4) END
          AS error_pct
 FROM snap
 """
