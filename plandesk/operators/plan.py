@@ -338,3 +338,54 @@ def sku_account_matrix(top_pairs: DataFrame, skus: int = 15, accounts: int = 8)
         .cast("bigint")
         .alias("band"),
     )
+
+
+def dimension_members(
+    division: DataFrame,
+    brand: DataFrame,
+    category: DataFrame,
+    channel_type: DataFrame,
+    market: DataFrame,
+    account: DataFrame,
+    version: DataFrame,
+    version_type: str | None = None,
+) -> DataFrame:
+    """Members of the planning dimensions for filter choices, one row each.
+
+    Each member has its dimension label, stored id and name, and parent id
+    (NULL where the dimension has none); versions add their type and order.
+    ``version_type`` restricts the versions listed.
+    """
+
+    def members(df, label, id_col, name_col, parent_col=None):
+        parent = F.col(parent_col) if parent_col else F.lit(None).cast("string")
+        return df.select(
+            F.lit(label).alias("dimension"),
+            F.col(id_col).alias("member_id"),
+            F.col(name_col).alias("member_name"),
+            parent.alias("parent_id"),
+            F.lit(None).cast("string").alias("version_type"),
+            F.lit(None).cast("bigint").alias("version_order"),
+        )
+
+    versions = where_equal(version, version_type=version_type).select(
+        F.lit("version").alias("dimension"),
+        F.col("version_id").alias("member_id"),
+        F.col("version_name").alias("member_name"),
+        F.lit(None).cast("string").alias("parent_id"),
+        "version_type",
+        F.col("version_order").cast("bigint").alias("version_order"),
+    )
+    parts = [
+        members(division, "division", "division_id", "division_name"),
+        members(brand, "brand", "brand_id", "brand_name", "division_id"),
+        members(category, "category", "category_id", "category_name", "major_category_id"),
+        members(channel_type, "channel_type", "channel_type_id", "channel_type_name"),
+        members(market, "market", "market_id", "market_name", "channel_type_id"),
+        members(account, "key_account", "key_account_id", "key_account_name", "channel_type_id"),
+        versions,
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -386,3 +386,29 @@ SELECT sku_id, key_account_id, units, intensity,
             WHEN intensity <= 0.75 THEN 3 ELSE 4 END::BIGINT AS band
 FROM scaled
 """
+
+
+def dimension_members(spark: SparkSession, root: str, version_type: str | None = None) -> DataFrame:
+    """Members of the seven planning dimensions for filter choices."""
+    wh = Warehouse(spark, root)
+    return ops.dimension_members(
+        wh.division, wh.brand, wh.category, wh.channel_type, wh.market, wh.account, wh.version,
+        version_type=version_type,
+    )
+
+
+DIMENSION_MEMBERS_SQL = """
+SELECT 'division' AS dimension, division_id AS member_id, division_name AS member_name,
+       NULL::VARCHAR AS parent_id, NULL::VARCHAR AS version_type, NULL::BIGINT AS version_order
+FROM dim_division
+UNION ALL SELECT 'brand', brand_id, brand_name, division_id, NULL, NULL FROM dim_brand
+UNION ALL SELECT 'category', category_id, category_name, major_category_id, NULL, NULL
+  FROM dim_category
+UNION ALL SELECT 'channel_type', channel_type_id, channel_type_name, NULL, NULL, NULL
+  FROM dim_channel_type
+UNION ALL SELECT 'market', market_id, market_name, channel_type_id, NULL, NULL FROM dim_market
+UNION ALL SELECT 'key_account', key_account_id, key_account_name, channel_type_id, NULL, NULL
+  FROM dim_key_account
+UNION ALL SELECT 'version', version_id, version_name, NULL, version_type, version_order
+  FROM dim_version
+"""
