@@ -24,12 +24,15 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def root():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def data_dir():
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def odd_root():
-    return os.path.join(os.path.dirname(os.environ["TEST_DATA_DIR"].rstrip("/")), "testdata", "odd") \
-        if not os.path.isdir(os.path.join(os.environ["TEST_DATA_DIR"], "odd")) \
-        else os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+def root(data_dir):
+    return os.path.join(data_dir, "sf0.01")
+
+
+@pytest.fixture()
+def scratch():
+    return tempfile.mkdtemp(prefix="plandesk-case-")
