@@ -76,9 +76,17 @@ def write_csv(
         writer = writer_df.write.partitionBy(f"{split_by}_part")
     else:
         writer = writer_df.write
-    writer.mode(mode).options(**_DIALECT).option("lineSep", "\r\n").option(
-        "nullValue", ""
-    ).option("emptyValue", '""').csv(path)
+    (
+        writer.mode(mode)
+        .options(**_DIALECT)
+        .option("lineSep", "\r\n")
+        .option("nullValue", "")
+        .option("emptyValue", '""')
+        # Spark trims values on write by default; the dialect keeps them exact.
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
     return True
 
 
