@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plandesk.operators.current import distinct_records
 from plandesk.sources.schemas import GRAINS
 
 PLAN_REJECT_REASONS = (
@@ -29,7 +30,7 @@ def classify_plan_rows(
     so the lookups are left joins that add no rows.
     """
     rows = (
-        plan.dropDuplicates(["record_id"])
+        distinct_records(plan)
         .join(sku.select("sku_id", F.lit(True).alias("_sku_ok")), "sku_id", "left")
         .join(account.select("key_account_id", F.lit(True).alias("_acct_ok")), "key_account_id", "left")
         .join(
@@ -93,7 +94,7 @@ def integrity_counts(
         ),
         F.count(F.when(F.col(units) < 0, 1)).alias("negative_units"),
     )
-    records = flagged.dropDuplicates(["record_id"])
+    records = distinct_records(flagged)
     unknown_sku = records.agg(F.count(F.when(F.col("_sku_ok").isNull(), 1))).scalar()
     restated = (
         records.groupBy(*grain)

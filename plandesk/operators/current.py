@@ -6,8 +6,8 @@ current view keeps, per grain, the row of the latest load, with ties broken by
 the largest ``record_id``.  The rule is a pure function of the rows, so
 applying a load twice, or the loads in any order, gives the same result.
 
-Both operators aggregate map-side before the shuffle: ``dropDuplicates`` is a
-partial aggregate, and the ``row_number() = 1`` filter becomes a partial
+Both operators aggregate map-side before the shuffle: removing copies is a
+partial hash aggregate, and the ``row_number() = 1`` filter becomes a partial
 ``WindowGroupLimit``.  A grain or record repeated millions of times is
 therefore cut to one row per input partition before it is exchanged, so a hot
 copy group cannot pile up in one task.
@@ -21,9 +21,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def distinct_records(df: DataFrame, key: str = "record_id") -> DataFrame:
-    """Count exact copies once: one row per ``record_id``."""
-    return df.dropDuplicates([key])
+def distinct_records(df: DataFrame) -> DataFrame:
+    """Count exact copies once: one row per ``record_id``.
+
+    Rows that share a ``record_id`` are exact copies, so removing duplicate
+    rows is the same as keeping one row per id.  Written as ``distinct`` it
+    is a hash aggregate on the row itself, and Catalyst can push a later
+    filter on any column below it, into the Parquet scan.
+    """
+    return df.distinct()
 
 
 def current_rows(

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from plandesk.functions.fiscal import fiscal_fields, proration_factor, split_week_fields
 from plandesk.functions.numeric import ratio_or_null
 from plandesk.operators._common import where_equal
+from plandesk.operators.current import distinct_records
 
 WEEK_COLUMNS = (
     "sku_id",
@@ -252,7 +253,7 @@ def pos_late_arrival_report(pos: DataFrame, late_after_days: int = 14) -> DataFr
     no distinct count over nullable keys is needed.
     """
     delay = _days_since_epoch_utc(F.col("loaded_at")) - F.unix_date(F.col("date_id"))
-    rows = pos.dropDuplicates(["record_id"]).select(
+    rows = distinct_records(pos).select(
         "date_id", "sku_id", "key_account_id", delay.alias("delay_days")
     )
     per_grain = rows.groupBy("date_id", "sku_id", "key_account_id").agg(

@@ -2,7 +2,8 @@
 
 Each table is validated, then written to a new version folder
 ``{target}/{table}/run={run_id}``.  Only after the write completes is the
-version recorded in the manifest (``{target}/_manifest``), and readers take
+version recorded in the manifest (one small file set per record under
+``{target}/_manifest``), and readers take
 the latest recorded version, so a failed or interrupted load never replaces
 a good copy.  A table that cannot be read or lacks a declared column is
 recorded as failed and the run goes on with the rest.  Re-running with the
@@ -15,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +32,7 @@ MANIFEST_SCHEMA = "table_name STRING, run_id STRING, rows_written BIGINT, status
 
 def _manifest(spark: SparkSession, target: str) -> DataFrame | None:
     try:
-        return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{target}/_manifest")
+        return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{target}/_manifest/*")
     except AnalysisException:
         return None
 
@@ -39,27 +41,37 @@ def _record(spark: SparkSession, target: str, table: str, run_id: str, rows: int
     entry = spark.createDataFrame(
         [(table, run_id, rows, status, dt.datetime.now(dt.timezone.utc))], MANIFEST_SCHEMA
     )
-    entry.coalesce(1).write.mode("append").parquet(f"{target}/_manifest")
+    # One folder per record, so concurrent loads never share a commit folder.
+    entry.coalesce(1).write.parquet(f"{target}/_manifest/{table}-{run_id}-{uuid.uuid4().hex[:8]}")
 
 
-def current_version_path(spark: SparkSession, target: str, table: str) -> str | None:
-    """Folder of the latest successfully written copy of ``table``, or None."""
+def current_versions(spark: SparkSession, target: str) -> dict[str, str]:
+    """Folder of the latest good copy of every table under ``target``.
+
+    One aggregate over the manifest; the result has one row per table.
+    """
     manifest = _manifest(spark, target)
     if manifest is None:
-        return None
+        return {}
     latest = (
-        manifest.where((F.col("table_name") == table) & (F.col("status") == "ok"))
-        .orderBy(F.col("recorded_at").desc())
-        .select("run_id")
-        .limit(1)
+        manifest.where(F.col("status") == "ok")
+        .groupBy("table_name")
+        .agg(F.max_by("run_id", "recorded_at").alias("run_id"))
         .collect()
     )
-    return f"{target}/{table}/run={latest[0]['run_id']}" if latest else None
+    return {r["table_name"]: f"{target}/{r['table_name']}/run={r['run_id']}" for r in latest}
+
 
+def current_version_path(spark: SparkSession, target: str, table: str) -> str | None:
+    """Folder of the latest successfully written copy of ``table``, or None."""
+    return current_versions(spark, target).get(table)
 
-def read_current(spark: SparkSession, target: str, table: str) -> DataFrame:
+
+def read_current(
+    spark: SparkSession, target: str, table: str, versions: dict[str, str] | None = None
+) -> DataFrame:
     """The latest good copy of ``table`` under ``target``."""
-    path = current_version_path(spark, target, table)
+    path = (versions if versions is not None else current_versions(spark, target)).get(table)
     if path is None:
         raise FileNotFoundError(f"no good copy of {table} under {target}")
     return read_written(spark, path, table)
@@ -80,8 +92,10 @@ def publish_views(spark: SparkSession, target: str) -> list[str]:
     their operator names.
     """
 
+    versions = current_versions(spark, target)
+
     def t(name: str) -> DataFrame:
-        return read_current(spark, target, name)
+        return read_current(spark, target, name, versions)
 
     cur_plan = current_rows(t("fact_financial_plan"), GRAINS["fact_financial_plan"])
     cur_pos = current_rows(t("fact_pos_weekly"), GRAINS["fact_pos_weekly"])
@@ -109,6 +123,24 @@ def publish_views(spark: SparkSession, target: str) -> list[str]:
     return list(views)
 
 
+def _load_one(
+    spark: SparkSession, source: Callable[[str], DataFrame], target: str, table: str, run_id: str
+) -> tuple[str, int, str]:
+    """Validate, write and record one table; a failure is recorded, not raised."""
+    try:
+        df = _validated(source, table)
+        path = f"{target}/{table}/run={run_id}"
+        write_table(df, path, table, mode="overwrite")
+        rows = read_written(spark, path, table).count()
+        status = "ok"
+    except Exception as err:
+        # One bad table is recorded and the others still load.
+        rows, status = 0, "failed"
+        spark.sparkContext.setJobDescription(f"refresh {table} failed: {type(err).__name__}")
+    _record(spark, target, table, run_id, rows, status)
+    return table, rows, status
+
+
 def refresh_warehouse(
     spark: SparkSession,
     source: Callable[[str], DataFrame],
@@ -116,12 +148,14 @@ def refresh_warehouse(
     tables: Sequence[str] = DIMENSIONS + FACTS,
     run_id: str | None = None,
     views: bool = True,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Load every table from ``source(name)`` into ``target``; return per-table status.
 
-    Dimensions load first, then facts, then the views.  Rows are written as
-    read (copies and restatements kept).  Returns (table_name, rows_written,
-    status) with status ``ok`` or ``failed``.
+    Dimensions load first, then facts, then the views; tables of one group
+    load concurrently (``parallelism`` Spark jobs at a time).  Rows are
+    written as read (copies and restatements kept).  Returns (table_name,
+    rows_written, status) with status ``ok`` or ``failed``.
     """
     run_id = run_id or uuid.uuid4().hex[:12]
     manifest = _manifest(spark, target)
@@ -129,28 +163,23 @@ def refresh_warehouse(
     if manifest is not None:
         for row in manifest.where(F.col("run_id") == run_id).collect():
             done[row["table_name"]] = (row["rows_written"], row["status"])
-    ordered = [t for t in tables if t in DIMENSIONS] + [t for t in tables if t in FACTS]
-    results = []
-    for table in ordered:
-        if table in done and done[table][1] == "ok":
-            results.append((table, done[table][0], "ok"))
-            continue
-        try:
-            df = _validated(source, table)
-            path = f"{target}/{table}/run={run_id}"
-            write_table(df, path, table, mode="overwrite")
-            rows = read_written(spark, path, table).count()
-            status = "ok"
-        except Exception as err:
-            # One bad table is recorded and the others still load.
-            rows, status = 0, "failed"
-            spark.sparkContext.setJobDescription(f"refresh {table} failed: {type(err).__name__}")
-        _record(spark, target, table, run_id, rows, status)
-        results.append((table, rows, status))
+    results = {}
+    for group in (DIMENSIONS, FACTS):
+        todo = [t for t in tables if t in group]
+        for t in todo:
+            if t in done and done[t][1] == "ok":
+                results[t] = (t, done[t][0], "ok")
+        pending = [t for t in todo if t not in results]
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            for table, rows, status in pool.map(
+                lambda t: _load_one(spark, source, target, t, run_id), pending
+            ):
+                results[table] = (table, rows, status)
     if views:
         try:
             publish_views(spark, target)
         except FileNotFoundError:
             # A table has never loaded, so the views cannot be defined yet.
             pass
-    return spark.createDataFrame(results, "table_name STRING, rows_written BIGINT, status STRING")
+    ordered = [results[t] for t in tables if t in results]
+    return spark.createDataFrame(ordered, "table_name STRING, rows_written BIGINT, status STRING")
