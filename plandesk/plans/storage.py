@@ -14,23 +14,26 @@ from plandesk.operators import audit
 from plandesk.sources import csv_io, refresh, tables
 from plandesk.sources.schemas import FACTS, GRAINS
 from plandesk.sources.warehouse import Warehouse, read_table
-from plandesk.sources.workspace import new_location
+from plandesk.sources.workspace import ensure_checkpoint_dir, new_location
 from plandesk.plans._sql import DISTINCT_SNAPSHOTS
 
 
 def conform_plan_rows(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Validate plan rows; write accepted and quarantined rows; return the rejects.
 
-    Both tables come from one classified pass written in one job
-    (partitioned by outcome), so every record id lands in exactly one.
+    The classification is checkpointed once, and both tables are written from
+    that one result, so every record id lands in exactly one of them: the
+    accepted rows as a typed plan table partitioned by year, the rejected
+    rows with their reason.
     """
     wh = Warehouse(spark, root)
     target = target or new_location(spark, "conform_plan_rows")
-    classified = audit.classify_plan_rows(wh.plan, wh.sku, wh.account, wh.version)
-    outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantine")
-    classified.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(target)
-    quarantine = spark.read.parquet(f"{target}/outcome=quarantine")
-    return quarantine.select("record_id", "reason")
+    ensure_checkpoint_dir(spark)
+    classified = audit.classify_plan_rows(wh.plan, wh.sku, wh.account, wh.version).checkpoint()
+    accepted = classified.where(F.col("reason").isNull()).drop("reason")
+    tables.write_table(accepted, f"{target}/accepted", "fact_financial_plan")
+    classified.where(F.col("reason").isNotNull()).write.parquet(f"{target}/quarantine")
+    return spark.read.parquet(f"{target}/quarantine").select("record_id", "reason")
 
 
 CONFORM_PLAN_ROWS_SQL = """WITH r AS (

@@ -145,3 +145,19 @@ def test_integrity_report_has_every_check(spark, root):
     copies = {r.table_name: r.rows for r in out if r.check == "copy"}
     plan = facts["fact_financial_plan"]
     assert copies["fact_financial_plan"] == plan.count() - plan.select("record_id").distinct().count()
+
+
+def test_conform_writes_disjoint_accepted_and_quarantine(spark, data_dir, scratch):
+    from plandesk.plans import storage
+
+    root = os.path.join(data_dir, "odd")
+    rejected = storage.conform_plan_rows(spark, root, target=f"{scratch}/conform")
+    accepted = tables.read_written(spark, f"{scratch}/conform/accepted", "fact_financial_plan")
+    plan = read_table(spark, root, "fact_financial_plan")
+    assert accepted.dtypes == plan.dtypes
+    ids_ok = accepted.select("record_id")
+    ids_bad = rejected.select("record_id")
+    assert ids_ok.intersect(ids_bad).count() == 0
+    assert ids_ok.count() == ids_ok.distinct().count()
+    assert ids_ok.unionByName(ids_bad).distinct().count() == plan.select("record_id").distinct().count()
+    assert rejected.count() > 0
