@@ -6,11 +6,13 @@ positive error means the month was *under*-forecast, and
 ``forecast_error_pct`` is that error as a fraction of the actual.  MAPE is the
 unweighted mean of the absolute fraction; bias is its signed mean.
 
-Operators take snapshot rows with exact copies already removed (see
-:func:`plandesk.operators.current.distinct_records`).  Per-SKU means are
-computed with a grouped aggregate and joined back rather than with a window
-over the SKU, so a SKU holding a large share of the rows is combined
-map-side instead of landing whole in one task.
+Operators take snapshot rows as loaded and count exact copies (same
+``record_id``) once.  Each removes copies only after its own filters and
+column selection (:func:`_once`), so the year and version filters still
+reach the Parquet scan and only the columns in use are shuffled.  Per-SKU
+means are computed with a grouped aggregate and joined back rather than with
+a window over the SKU, so a SKU holding a large share of the rows is
+combined map-side instead of landing whole in one task.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 from plandesk.functions.numeric import month_index, round_half_up
 from plandesk.operators._common import where_equal
+from plandesk.operators.current import distinct_records
 
 SHORT_LAGS = ("LAG1", "LAG2", "LAG3")
 
@@ -30,6 +33,15 @@ def _err():
     return F.col("forecast_error_pct")
 
 
+def _once(snapshots: DataFrame, *columns: str) -> DataFrame:
+    """The given columns of each snapshot, copies counted once.
+
+    Copies share every value, so keeping distinct (record_id, columns...)
+    rows keeps exactly one row per record.
+    """
+    return distinct_records(snapshots.select("record_id", *columns))
+
+
 def score_snapshots(snapshots: DataFrame) -> DataFrame:
     """Recompute each snapshot's error in units and as a fraction of the actual.
 
@@ -39,7 +51,8 @@ def score_snapshots(snapshots: DataFrame) -> DataFrame:
     actual = F.col("actual_units")
     error_units = round_half_up(actual - F.col("forecast_units"), 1)
     error_pct = F.when(actual > 0, round_half_up(error_units / F.greatest(actual, F.lit(1.0)), 4))
-    return snapshots.select("record_id", error_units.alias("error_units"), error_pct.alias("error_pct"))
+    rows = _once(snapshots, "actual_units", "forecast_units")
+    return rows.select("record_id", error_units.alias("error_units"), error_pct.alias("error_pct"))
 
 
 def scored_rows(
@@ -55,8 +68,11 @@ def scored_rows(
     Without ``lag_versions`` only versions of type ``ForecastAccuracy`` count;
     a given list replaces that filter.
     """
-    rows = where_equal(snapshots, fiscal_year=fiscal_year).where(
-        (F.col("actual_units") > 0) & _err().isNotNull()
+    rows = _once(
+        where_equal(snapshots, fiscal_year=fiscal_year).where(
+            (F.col("actual_units") > 0) & _err().isNotNull()
+        ),
+        "sku_id", "version_id", "fiscal_year", "fiscal_month", "actual_units", "forecast_error_pct",
     )
     versions = version.select("version_id", "version_type", "lag_months")
     if lag_versions is None:
@@ -93,7 +109,11 @@ def accuracy_by_segment(snapshots: DataFrame, version: DataFrame, sku: DataFrame
     those without an error; the means skip missing errors.
     """
     rows = (
-        snapshots.where(F.col("actual_units") > 0)
+        _once(
+            snapshots.where(F.col("actual_units") > 0),
+            "sku_id", "version_id", "fiscal_year", "fiscal_month", "actual_units",
+            "forecast_error_pct",
+        )
         .join(version.select("version_id", "lag_months"), "version_id")
         .join(sku.select("sku_id", "division_id", "category_id"), "sku_id")
     )
@@ -109,9 +129,9 @@ def accuracy_by_segment(snapshots: DataFrame, version: DataFrame, sku: DataFrame
 
 def sku_mape(snapshots: DataFrame, lags: Sequence[str] = SHORT_LAGS) -> DataFrame:
     """Mean absolute error fraction per SKU over the given lag versions, all years."""
+    rows = _once(snapshots.where(F.col("version_id").isin(*lags)), "sku_id", "forecast_error_pct")
     return (
-        snapshots.where(F.col("version_id").isin(*lags))
-        .groupBy("sku_id")
+        rows.groupBy("sku_id")
         .agg(F.avg(F.abs(_err())).alias("mape"))
     )
 
@@ -129,8 +149,9 @@ def busiest_target(snapshots: DataFrame, version: DataFrame) -> DataFrame:
     Ties go to the smallest SKU, then the latest year and month.
     """
     lagged = version.where(F.col("version_type") == "ForecastAccuracy").select("version_id")
+    rows = _once(snapshots, "sku_id", "version_id", "fiscal_year", "fiscal_month")
     return (
-        snapshots.join(lagged, "version_id")
+        rows.join(lagged, "version_id")
         .groupBy("sku_id", "fiscal_year", "fiscal_month")
         .agg(F.count("*").alias("rows"))
         .orderBy(
@@ -162,6 +183,10 @@ def lag_compare(
             & (F.col("fiscal_year") == fiscal_year)
             & (F.col("fiscal_month") == fiscal_month)
         )
+    rows = _once(
+        rows, "key_account_id", "version_id", "snapshot_date", "forecast_units", "actual_units",
+        "forecast_error_units", "forecast_error_pct",
+    )
     lagged = version.where(F.col("version_type") == "ForecastAccuracy").select(
         "version_id", "lag_months"
     )
@@ -189,8 +214,12 @@ def accuracy_detail(
     version: DataFrame,
 ) -> DataFrame:
     """Every snapshot with names and lag, plus its SKU-version MAPE over all rows."""
+    once = _once(
+        snapshots, "sku_id", "key_account_id", "fiscal_year", "fiscal_month", "version_id",
+        "forecast_units", "actual_units", "forecast_error_units", "forecast_error_pct",
+    )
     rows = (
-        snapshots.join(sku.select("sku_id", "sku_name", "division_id"), "sku_id")
+        once.join(sku.select("sku_id", "sku_name", "division_id"), "sku_id")
         .join(division.select("division_id", "division_name"), "division_id")
         .join(account.select("key_account_id", "key_account_name"), "key_account_id")
         .join(version.select("version_id", "lag_months"), "version_id")
@@ -216,7 +245,8 @@ def accuracy_detail(
 
 
 def _scorable(snapshots: DataFrame) -> DataFrame:
-    return snapshots.where((F.col("actual_units") > 0) & _err().isNotNull())
+    rows = snapshots.where((F.col("actual_units") > 0) & _err().isNotNull())
+    return _once(rows, "version_id", "fiscal_year", "fiscal_month", "forecast_error_pct")
 
 
 def rolling_mape_by_lag(snapshots: DataFrame, months: int = 3) -> DataFrame:
@@ -267,7 +297,11 @@ def error_quantiles_by_lag(
 
 def lag_forecast_matrix(snapshots: DataFrame, lags: int = 10) -> DataFrame:
     """Per SKU, account and target month: the forecast of each lag beside the actual."""
-    return snapshots.groupBy("sku_id", "key_account_id", "fiscal_year", "fiscal_month").agg(
+    rows = _once(
+        snapshots, "sku_id", "key_account_id", "fiscal_year", "fiscal_month", "version_id",
+        "forecast_units", "actual_units",
+    )
+    return rows.groupBy("sku_id", "key_account_id", "fiscal_year", "fiscal_month").agg(
         F.max("actual_units").alias("actual_units"),
         *[
             F.max(F.when(F.col("version_id") == f"LAG{k}", F.col("forecast_units"))).alias(
@@ -307,7 +341,8 @@ def snapshot_actual_mismatch(
         F.col("sell_in_units").alias("plan_sell_in"),
     )
     keys = ["sku_id", "key_account_id", "fiscal_year", "fiscal_month"]
-    joined = snapshots.where(F.col("actual_units").isNotNull()).join(actuals, keys, "left")
+    rows = _once(snapshots.where(F.col("actual_units").isNotNull()), *keys, "version_id", "actual_units")
+    joined = rows.join(actuals, keys, "left")
     return joined.where(
         F.col("plan_sell_in").isNull()
         | (F.abs(F.col("actual_units") - F.col("plan_sell_in")) > tolerance)

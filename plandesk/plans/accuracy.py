@@ -16,7 +16,7 @@ from plandesk.sources.warehouse import Warehouse
 
 def score_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Each snapshot's error recomputed in units and as a fraction."""
-    return ops.score_snapshots(Warehouse(spark, root).distinct_snapshots)
+    return ops.score_snapshots(Warehouse(spark, root).snapshots)
 
 
 SCORE_SNAPSHOTS_SQL = f"""WITH {DISTINCT_SNAPSHOTS}
@@ -39,7 +39,7 @@ def forecast_accuracy(
     """Accuracy and bias by lag for one year."""
     wh = Warehouse(spark, root)
     scored = ops.scored_rows(
-        wh.distinct_snapshots, wh.version, wh.sku, fiscal_year, division, lag_versions
+        wh.snapshots, wh.version, wh.sku, fiscal_year, division, lag_versions
     )
     return ops.forecast_accuracy(scored).orderBy("lag_months")
 
@@ -65,7 +65,7 @@ def bias_by_division(
 ) -> DataFrame:
     """Mean signed error per division for one year."""
     wh = Warehouse(spark, root)
-    scored = ops.scored_rows(wh.distinct_snapshots, wh.version, wh.sku, fiscal_year, division)
+    scored = ops.scored_rows(wh.snapshots, wh.version, wh.sku, fiscal_year, division)
     return ops.bias_by_division(scored)
 
 
@@ -79,7 +79,7 @@ FROM scored GROUP BY division_id
 def accuracy_by_segment(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy by target month, lag, division and category, all years."""
     wh = Warehouse(spark, root)
-    return ops.accuracy_by_segment(wh.distinct_snapshots, wh.version, wh.sku)
+    return ops.accuracy_by_segment(wh.snapshots, wh.version, wh.sku)
 
 
 ACCURACY_BY_SEGMENT_SQL = f"""WITH {DISTINCT_SNAPSHOTS}
@@ -98,7 +98,7 @@ def high_error_skus(
     spark: SparkSession, root: str, lags=ops.SHORT_LAGS, threshold: float = 0.20
 ) -> DataFrame:
     """SKUs whose short-lag MAPE exceeds the threshold."""
-    return ops.high_error_skus(Warehouse(spark, root).distinct_snapshots, lags, threshold)
+    return ops.high_error_skus(Warehouse(spark, root).snapshots, lags, threshold)
 
 
 HIGH_ERROR_SKUS_SQL = f"""WITH {DISTINCT_SNAPSHOTS}
@@ -117,7 +117,7 @@ def lag_compare(
 ) -> DataFrame:
     """All lagged forecasts of one SKU-month; by default the busiest one."""
     wh = Warehouse(spark, root)
-    snaps = wh.distinct_snapshots
+    snaps = wh.snapshots
     if sku_id is None:
         return ops.lag_compare(snaps, wh.version, target=ops.busiest_target(snaps, wh.version))
     return ops.lag_compare(snaps, wh.version, sku_id, fiscal_year, fiscal_month)
@@ -139,7 +139,7 @@ FROM lagged JOIN target USING (sku_id, fiscal_year, fiscal_month)
 def accuracy_detail(spark: SparkSession, root: str) -> DataFrame:
     """Every snapshot with names, lag and its SKU-version MAPE."""
     wh = Warehouse(spark, root)
-    return ops.accuracy_detail(wh.distinct_snapshots, wh.sku, wh.division, wh.account, wh.version)
+    return ops.accuracy_detail(wh.snapshots, wh.sku, wh.division, wh.account, wh.version)
 
 
 ACCURACY_DETAIL_SQL = f"""WITH {DISTINCT_SNAPSHOTS},
@@ -158,7 +158,7 @@ SELECT *, avg(abs(forecast_error_pct)) OVER (PARTITION BY sku_id, version_id) AS
 
 def rolling_mape_by_lag(spark: SparkSession, root: str) -> DataFrame:
     """Monthly and trailing three-month MAPE per version."""
-    return ops.rolling_mape_by_lag(Warehouse(spark, root).distinct_snapshots)
+    return ops.rolling_mape_by_lag(Warehouse(spark, root).snapshots)
 
 
 ROLLING_MAPE_BY_LAG_SQL = f"""WITH {DISTINCT_SNAPSHOTS},
@@ -177,12 +177,12 @@ FROM m a
 
 def error_quantiles_by_lag(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of absolute error per version."""
-    return ops.error_quantiles_by_lag(Warehouse(spark, root).distinct_snapshots)
+    return ops.error_quantiles_by_lag(Warehouse(spark, root).snapshots)
 
 
 def lag_forecast_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Forecasts of every lag beside the actual, per SKU, account and target month."""
-    return ops.lag_forecast_matrix(Warehouse(spark, root).distinct_snapshots)
+    return ops.lag_forecast_matrix(Warehouse(spark, root).snapshots)
 
 
 LAG_FORECAST_MATRIX_SQL = f"""WITH {DISTINCT_SNAPSHOTS}
@@ -195,7 +195,7 @@ FROM snap GROUP BY ALL
 def snapshot_actual_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Snapshots whose actual disagrees with the plan's sell-in."""
     wh = Warehouse(spark, root)
-    return ops.snapshot_actual_mismatch(wh.distinct_snapshots, wh.current_plan)
+    return ops.snapshot_actual_mismatch(wh.snapshots, wh.current_plan)
 
 
 SNAPSHOT_ACTUAL_MISMATCH_SQL = f"""WITH {DISTINCT_SNAPSHOTS}, {CURRENT_PLAN},

@@ -72,7 +72,7 @@ GROUP BY ALL
 def exception_detail(spark: SparkSession, root: str) -> DataFrame:
     """Row-level override, stock-risk, new-SKU and high-error flags, all versions."""
     wh = Warehouse(spark, root)
-    high_error = accuracy_ops.high_error_skus(wh.distinct_snapshots)
+    high_error = accuracy_ops.high_error_skus(wh.snapshots)
     return ops.exception_detail(wh.current_plan, wh.sku, high_error)
 
 
@@ -115,7 +115,7 @@ def stock_risk_watchlist(
 ) -> DataFrame:
     """The first stock-risk SKU-months with weeks of supply and short-lag accuracy."""
     wh = Warehouse(spark, root)
-    mape = accuracy_ops.sku_mape(wh.distinct_snapshots)
+    mape = accuracy_ops.sku_mape(wh.snapshots)
     return ops.stock_risk_watchlist(
         _exceptions(wh, fiscal_year), mape, as_of_month=as_of_month, limit=limit
     )

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from plandesk.operators import accuracy, exceptions, plan, pos
-from plandesk.operators.current import current_rows, distinct_records
+from plandesk.operators.current import current_rows
 from plandesk.sources.schemas import DIMENSIONS, FACTS, GRAINS, schema
 from plandesk.sources.tables import read_written, write_table
 
@@ -99,7 +99,7 @@ def publish_views(spark: SparkSession, target: str) -> list[str]:
 
     cur_plan = current_rows(t("fact_financial_plan"), GRAINS["fact_financial_plan"])
     cur_pos = current_rows(t("fact_pos_weekly"), GRAINS["fact_pos_weekly"])
-    snaps = distinct_records(t("fact_forecast_snapshot"))
+    snaps = t("fact_forecast_snapshot")
     sku, account, version = t("dim_sku"), t("dim_key_account"), t("dim_version")
     views = {
         "v_demand_plan_summary": plan.demand_summary(cur_plan, sku, account),
