@@ -15,7 +15,6 @@ from plandesk.sources import csv_io, refresh, tables
 from plandesk.sources.schemas import FACTS, GRAINS
 from plandesk.sources.warehouse import Warehouse, read_table
 from plandesk.sources.workspace import ensure_checkpoint_dir, new_location
-from plandesk.plans._sql import DISTINCT_SNAPSHOTS
 
 
 def conform_plan_rows(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
