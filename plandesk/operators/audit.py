@@ -83,18 +83,19 @@ def integrity_counts(
     """
     grain = list(GRAINS[table_name])
     units = UNITS_COLUMN[table_name]
+    fact = fact.select("record_id", *grain, units)
     flagged = fact.join(sku.select("sku_id", F.lit(True).alias("_sku_ok")), "sku_id", "left").join(
         account.select("key_account_id", F.lit(True).alias("_acct_ok")), "key_account_id", "left"
     )
+    records = distinct_records(flagged)
     stored = flagged.agg(
-        (F.count("*") - F.count_distinct("record_id")).alias("copy"),
+        (F.count("*") - records.agg(F.count("*")).scalar()).alias("copy"),
         F.count(F.when(F.col("key_account_id").isNull(), 1)).alias("missing_account"),
         F.count(F.when(F.col("key_account_id").isNotNull() & F.col("_acct_ok").isNull(), 1)).alias(
             "unknown_account"
         ),
         F.count(F.when(F.col(units) < 0, 1)).alias("negative_units"),
     )
-    records = distinct_records(flagged)
     unknown_sku = records.agg(F.count(F.when(F.col("_sku_ok").isNull(), 1))).scalar()
     restated = (
         records.groupBy(*grain)

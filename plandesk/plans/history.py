@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plandesk.operators import derive, forecasting
 from plandesk.plans._sql import CURRENT_PLAN
@@ -66,3 +67,68 @@ def stat_forecast_fit(
     """Statistical forecast of 2026-01 to 2026-05 per pair, trained through 2025-12."""
     wh = Warehouse(spark, root)
     return forecasting.stat_forecast(_actuals(wh), wh.sku, train_end, first_target, last_target)
+
+
+def baseline_drivers(wh: Warehouse, base_year: int, last_year: int):
+    """Demand drivers measured from the plan's actuals, with Spark.
+
+    * account base: the account's mean monthly sell-in per SKU in ``base_year``;
+    * seasonality: each category's monthly share of sell-in times 12;
+    * division growth: the compound annual growth of the division's sell-in
+      from ``base_year`` to ``last_year``.
+    """
+    actuals = _actuals(wh).where(F.col("key_account_id").isNotNull())
+    account_base = (
+        actuals.where(F.col("fiscal_year") == base_year)
+        .groupBy("key_account_id")
+        .agg(F.avg("sell_in_units").alias("base_units"))
+    )
+    profile = forecasting.seasonal_profile_by_category(actuals, wh.sku, base_year, last_year)
+    seasonality = profile.select("category_id", "month", (F.col("share") * 12).alias("multiplier"))
+    yearly = (
+        actuals.where(F.col("fiscal_year").isin(base_year, last_year))
+        .join(wh.sku.select("sku_id", "division_id"), "sku_id")
+        .groupBy("division_id")
+        .agg(
+            F.sum(F.when(F.col("fiscal_year") == base_year, F.col("sell_in_units"))).alias("_first"),
+            F.sum(F.when(F.col("fiscal_year") == last_year, F.col("sell_in_units"))).alias("_last"),
+        )
+    )
+    growth = yearly.where((F.col("_first") > 0) & (F.col("_last") > 0)).select(
+        "division_id",
+        (F.pow(F.col("_last") / F.col("_first"), F.lit(1.0 / (last_year - base_year))) - 1).alias(
+            "growth"
+        ),
+    )
+    return account_base, seasonality, growth
+
+
+def demand_baseline(
+    spark: SparkSession,
+    root: str,
+    base_year: int = 2020,
+    last_year: int = 2025,
+    first_month: tuple[int, int] = (2020, 1),
+    last_month: tuple[int, int] = (2026, 12),
+) -> DataFrame:
+    """Driver-based monthly baseline for every planned pair, drivers measured from actuals."""
+    wh = Warehouse(spark, root)
+    pairs = (
+        wh.current_plan.where(
+            (F.col("version_id") == "LATEST_EST") & F.col("key_account_id").isNotNull()
+        )
+        .select("sku_id", "key_account_id")
+        .distinct()
+    )
+    account_base, seasonality, growth = baseline_drivers(wh, base_year, last_year)
+    return derive.demand_baseline(
+        pairs,
+        wh.sku,
+        wh.account,
+        first_month,
+        last_month,
+        account_base=account_base,
+        seasonality=seasonality,
+        division_growth=growth,
+        base_year=base_year,
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plandesk.operators.current import current_rows, distinct_records
-from plandesk.sources.schemas import FIXED_DIMENSIONS, GRAINS, TABLES
+from plandesk.sources.schemas import FIXED_DIMENSIONS, GRAINS, TABLES, schema
 
 
 def table_path(root: str, table: str, path_format: str = "{root}/{table}.parquet") -> str:
@@ -25,10 +25,14 @@ def table_path(root: str, table: str, path_format: str = "{root}/{table}.parquet
 def read_table(
     spark: SparkSession, root: str, table: str, path_format: str = "{root}/{table}.parquet"
 ) -> DataFrame:
-    """Read one warehouse table as stored."""
+    """Read one warehouse table as stored, with its declared schema.
+
+    Giving the schema up front spares Spark from opening file footers to
+    infer it, which matters when a table has many thousands of files.
+    """
     if table not in TABLES:
         raise KeyError(f"unknown table {table!r}")
-    return spark.read.parquet(table_path(root, table, path_format))
+    return spark.read.schema(schema(table)).parquet(table_path(root, table, path_format))
 
 
 @dataclass(frozen=True)
