@@ -80,39 +80,46 @@ def integrity_counts(
     counts record ids beyond the first per grain; ``unknown_sku`` counts
     record ids whose SKU is not in the SKU dimension.  The account and unit
     checks count stored rows.
+
+    Three chained aggregations do all of it in one job: per record (with its
+    number of stored copies), per grain, and a final one-row total.  The SKU
+    and account are part of every grain, so their flags are constant within
+    a grain.
     """
     grain = list(GRAINS[table_name])
     units = UNITS_COLUMN[table_name]
-    fact = fact.select("record_id", *grain, units)
-    flagged = fact.join(sku.select("sku_id", F.lit(True).alias("_sku_ok")), "sku_id", "left").join(
-        account.select("key_account_id", F.lit(True).alias("_acct_ok")), "key_account_id", "left"
+    flagged = (
+        fact.select("record_id", *grain, units)
+        .join(sku.select("sku_id", F.lit(True).alias("_sku_ok")), "sku_id", "left")
+        .join(account.select("key_account_id", F.lit(True).alias("_acct_ok")), "key_account_id", "left")
     )
-    records = distinct_records(flagged)
-    stored = flagged.agg(
-        (F.count("*") - records.agg(F.count("*")).scalar()).alias("copy"),
-        F.count(F.when(F.col("key_account_id").isNull(), 1)).alias("missing_account"),
-        F.count(F.when(F.col("key_account_id").isNotNull() & F.col("_acct_ok").isNull(), 1)).alias(
-            "unknown_account"
-        ),
-        F.count(F.when(F.col(units) < 0, 1)).alias("negative_units"),
+    per_record = flagged.groupBy(*grain, "record_id").agg(
+        F.count("*").alias("_stored"),
+        F.max(F.col(units) < 0).alias("_negative"),
+        F.max(F.col("_sku_ok").isNull()).alias("_unknown_sku"),
+        F.max(F.col("key_account_id").isNotNull() & F.col("_acct_ok").isNull()).alias("_unknown_acct"),
     )
-    unknown_sku = records.agg(F.count(F.when(F.col("_sku_ok").isNull(), 1))).scalar()
-    restated = (
-        records.groupBy(*grain)
-        .agg(F.count("*").alias("_n"))
-        .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)))
-        .scalar()
+    def stored_where(cond):
+        return F.sum(F.when(cond, F.col("_stored")).otherwise(0))
+
+    per_grain = per_record.groupBy(*grain).agg(
+        F.count("*").alias("_records"),
+        F.sum(F.col("_stored") - 1).alias("_copies"),
+        F.sum(F.col("_unknown_sku").cast("int")).alias("_unknown_sku"),
+        stored_where(F.col("_negative")).alias("_negative"),
+        stored_where(F.col("_unknown_acct")).alias("_unknown_acct"),
+        F.sum("_stored").alias("_stored"),
     )
-    wide = stored.select(
-        "copy",
-        restated.alias("restated"),
-        unknown_sku.alias("unknown_sku"),
-        "missing_account",
-        "unknown_account",
-        "negative_units",
+    total = per_grain.agg(
+        F.sum("_copies").alias("copy"),
+        F.sum(F.col("_records") - 1).alias("restated"),
+        F.sum("_unknown_sku").alias("unknown_sku"),
+        F.sum(F.when(F.col("key_account_id").isNull(), F.col("_stored"))).alias("missing_account"),
+        F.sum("_unknown_acct").alias("unknown_account"),
+        F.sum("_negative").alias("negative_units"),
     )
-    stack = ", ".join(f"'{c}', CAST(`{c}` AS BIGINT)" for c in INTEGRITY_CHECKS)
-    return wide.selectExpr(f"stack({len(INTEGRITY_CHECKS)}, {stack}) AS (check, rows)").select(
+    stack = ", ".join(f"'{c}', CAST(coalesce(`{c}`, 0) AS BIGINT)" for c in INTEGRITY_CHECKS)
+    return total.selectExpr(f"stack({len(INTEGRITY_CHECKS)}, {stack}) AS (check, rows)").select(
         F.lit(table_name).alias("table_name"), "check", "rows"
     )
 

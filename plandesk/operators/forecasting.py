@@ -36,7 +36,8 @@ def seasonal_profile_by_category(
         "category_id", "_total", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(12).cast("bigint"))).alias("month")
     )
     units = F.coalesce(F.col("_units"), F.lit(0.0))
-    return grid.join(by_month, ["category_id", "month"], "left").select(
+    # One row per category and month: bounded by the category dimension.
+    return grid.join(F.broadcast(by_month), ["category_id", "month"], "left").select(
         "category_id", "month", units.alias("units"), (units / F.col("_total")).alias("share")
     )
 
@@ -131,8 +132,9 @@ def stat_forecast(
     targets = pairs.select(
         "*", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("t")
     ).withColumn("month", ((F.col("t") - 1) % 12) + 1)
+    # One row per category and month: bounded by the category dimension.
     index = category_season_index(history, sku, end, index_years)
-    shaped = targets.join(index, ["category_id", "month"], "left")
+    shaped = targets.join(F.broadcast(index), ["category_id", "month"], "left")
     forecast = F.greatest(
         F.lit(0.0), F.col("_level") * F.coalesce(F.col("season_index"), F.lit(1.0))
     )

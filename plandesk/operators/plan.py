@@ -256,9 +256,10 @@ def monthly_trend(
             "prior_units"
         ),
     )
+    # At most one row per month, so broadcasting it is always safe.
     return (
         month_spine(plan)
-        .join(by_month, "fiscal_month", "left")
+        .join(F.broadcast(by_month), "fiscal_month", "left")
         .select(
             "fiscal_month",
             F.coalesce("current_units", F.lit(0.0)).alias("current_units"),

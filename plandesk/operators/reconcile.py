@@ -119,9 +119,10 @@ def version_month_matrix(
             for v in versions
         ]
     )
+    # At most one row per month, so broadcasting it is always safe.
     return (
         month_spine(plan)
-        .join(by_month, "fiscal_month", "left")
+        .join(F.broadcast(by_month), "fiscal_month", "left")
         .select("fiscal_month", *[F.coalesce(F.col(v), F.lit(0.0)).alias(v) for v in versions])
     )
 
