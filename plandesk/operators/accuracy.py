@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from plandesk.functions.numeric import month_index, round_half_up
 from plandesk.operators._common import where_equal
 from plandesk.operators.current import distinct_records
+from plandesk.sources.schemas import FINANCIAL_VERSIONS
 
 SHORT_LAGS = ("LAG1", "LAG2", "LAG3")
 
@@ -386,3 +387,31 @@ def forecast_value_added(plan: DataFrame, sku: DataFrame, version_id: str = "LAT
         final_wape.alias("final_wape"),
         (stat_wape - final_wape).alias("value_added"),
     )
+
+
+def version_accuracy(plan: DataFrame, versions=None) -> DataFrame:
+    """How close each financial version came to actual sell-in, per year.
+
+    Over plan rows with a positive actual (sell-in) and a total forecast:
+    ``wape`` is the summed absolute error over summed actuals, and ``bias``
+    is (actual - forecast) / actual in total, so a positive bias means the
+    version under-forecast, as with the snapshots.
+    """
+    actual = F.col("sell_in_units")
+    forecast = F.col("total_forecast_units")
+    rows = plan.where(
+        F.col("version_id").isin(*(versions or FINANCIAL_VERSIONS))
+        & (actual > 0)
+        & forecast.isNotNull()
+    )
+    sums = rows.groupBy("version_id", "fiscal_year").agg(
+        F.count("*").alias("rows"),
+        F.sum(actual).alias("actual_units"),
+        F.sum(forecast).alias("forecast_units"),
+        F.sum(F.abs(actual - forecast)).alias("abs_error"),
+    )
+    return sums.select(
+        "*",
+        (F.col("abs_error") / F.col("actual_units")).alias("wape"),
+        ((F.col("actual_units") - F.col("forecast_units")) / F.col("actual_units")).alias("bias"),
+    )

@@ -229,3 +229,37 @@ def new_sku_counts(sku: DataFrame) -> DataFrame:
         F.count(F.when(F.col("is_new_sku"), 1)).alias("new_skus"),
         F.count(F.when(F.col("is_active"), 1)).alias("active_skus"),
     )
+
+
+def recommendation_backtest(
+    recommendations: DataFrame, plan: DataFrame, version_id: str = "LATEST_EST"
+) -> DataFrame:
+    """Compare each new SKU's recommended units with what it then sold.
+
+    ``actual_avg_units`` is the new SKU's mean sell-in per account-month over
+    its plan rows with known sell-in (the same grain as the comparables'
+    averages); ``error_pct`` is (actual - recommended) / recommended, NULL
+    without a positive recommendation.
+    """
+    sold = (
+        plan.where((F.col("version_id") == version_id) & F.col("sell_in_units").isNotNull())
+        .groupBy("sku_id")
+        .agg(
+            F.avg("sell_in_units").alias("actual_avg_units"),
+            F.count("*").alias("actual_rows"),
+        )
+    )
+    out = recommendations.select("sku_id", "subcategory_id", "recommended_units").join(
+        sold, "sku_id", "left"
+    )
+    return out.select(
+        "sku_id",
+        "subcategory_id",
+        "recommended_units",
+        "actual_avg_units",
+        F.coalesce(F.col("actual_rows"), F.lit(0)).cast("bigint").alias("actual_rows"),
+        F.when(
+            F.col("recommended_units") > 0,
+            (F.col("actual_avg_units") - F.col("recommended_units")) / F.col("recommended_units"),
+        ).alias("error_pct"),
+    )

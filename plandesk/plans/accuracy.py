@@ -231,3 +231,22 @@ SELECT *, stat_abs_error / actual_units AS stat_wape, final_abs_error / actual_u
        stat_abs_error / actual_units - final_abs_error / actual_units AS value_added
 FROM g
 """
+
+
+def version_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """WAPE and bias of each financial version against actual sell-in, per year."""
+    return ops.version_accuracy(Warehouse(spark, root).current_plan)
+
+
+VERSION_ACCURACY_SQL = f"""WITH {CURRENT_PLAN},
+g AS (
+  SELECT version_id, fiscal_year, count(*) AS rows, sum(sell_in_units) AS actual_units,
+         sum(total_forecast_units) AS forecast_units,
+         sum(abs(sell_in_units - total_forecast_units)) AS abs_error
+  FROM current_plan
+  WHERE version_id IN ('BUDGET', 'OP_PLAN', 'LE1', 'LE2', 'LE3', 'LATEST_EST')
+    AND sell_in_units > 0 AND total_forecast_units IS NOT NULL
+  GROUP BY ALL)
+SELECT *, abs_error / actual_units AS wape, (actual_units - forecast_units) / actual_units AS bias
+FROM g
+"""

@@ -182,3 +182,29 @@ SELECT division_id, category_id, count(*) AS skus, count(*) FILTER (WHERE is_new
        count(*) FILTER (WHERE is_active) AS active_skus
 FROM dim_sku GROUP BY ALL
 """
+
+
+def recommendation_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Each new SKU's recommended units beside what it actually sold per account-month."""
+    wh = Warehouse(spark, root)
+    recommendations = ops.stocking_recommendation(wh.sku, _averages(wh), "max")
+    return ops.recommendation_backtest(recommendations, wh.current_plan)
+
+
+RECOMMENDATION_BACKTEST_SQL = f"""WITH {_AVERAGES},
+sub AS (
+  SELECT subcategory_id, max(avg_monthly_units) AS best FROM pool GROUP BY subcategory_id),
+rec AS (
+  SELECT n.sku_id, n.subcategory_id, nullif(sub.best, 0) AS recommended_units
+  FROM dim_sku n LEFT JOIN sub ON n.subcategory_id = sub.subcategory_id WHERE n.is_new_sku),
+sold AS (
+  SELECT sku_id, avg(sell_in_units) AS actual_avg_units, count(*) AS actual_rows
+  FROM current_plan WHERE version_id = 'LATEST_EST' AND sell_in_units IS NOT NULL
+  GROUP BY sku_id)
+SELECT rec.sku_id, rec.subcategory_id, rec.recommended_units, sold.actual_avg_units,
+       coalesce(sold.actual_rows, 0) AS actual_rows,
+       CASE WHEN rec.recommended_units > 0
+            THEN (sold.actual_avg_units - rec.recommended_units) / rec.recommended_units END
+         AS error_pct
+FROM rec LEFT JOIN sold ON rec.sku_id = sold.sku_id
+"""
