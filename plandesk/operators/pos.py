@@ -295,11 +295,17 @@ def promotion_lift_actual(
     Each promotion expands into the dates of its base and promotion windows
     and equi-joins POS on SKU, account and date, so the join output is
     bounded by the windows' length rather than by all POS rows of a pair
-    times its promotions.
+    times its promotions.  The windows are clipped to the span of POS dates
+    (two scalar subqueries), so a promotion with a far-off end date cannot
+    expand beyond the data.
     """
     promos = promotion.where(
         F.col("end_date").isNotNull() & (F.col("end_date") >= F.col("start_date"))
     )
+    first_pos = pos.agg(F.min("date_id")).scalar()
+    last_pos = pos.agg(F.max("date_id")).scalar()
+    window_start = F.greatest(F.date_sub("start_date", base_days), first_pos)
+    window_end = F.least(F.col("end_date"), last_pos)
     days = promos.select(
         "promotion_id",
         "expected_lift_pct",
@@ -307,9 +313,18 @@ def promotion_lift_actual(
         "key_account_id",
         "start_date",
         F.explode(
-            F.sequence(F.date_sub("start_date", base_days), F.col("end_date"))
+            F.when(window_start <= window_end, F.sequence(window_start, window_end)).otherwise(
+                F.array().cast("array<date>")
+            )
         ).alias("date_id"),
     )
+    # A promotion whose window misses every POS date still gets its row.
+    days = days.unionByName(
+        promos.select(
+            "promotion_id", "expected_lift_pct", "sku_id", "key_account_id", "start_date",
+            F.lit(None).cast("date").alias("date_id"),
+        )
+    )
     joined = days.join(
         pos.select("sku_id", "key_account_id", "date_id", "record_id", "pos_units"),
         ["sku_id", "key_account_id", "date_id"],
