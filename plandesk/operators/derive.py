@@ -44,7 +44,8 @@ def monthly_actuals(plan: DataFrame, version_id: str = "LATEST_EST") -> DataFram
 
 
 def month_start(year: Column, month: Column) -> Column:
-    return F.make_date(year, month, F.lit(1))
+    """First day of a month; NULL (not an error) for a month outside 1-12."""
+    return F.when(month.between(1, 12), F.make_date(year, month, F.lit(1)))
 
 
 def _launch_year_match(year: Column) -> Column:
