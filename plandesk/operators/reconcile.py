@@ -2,9 +2,9 @@
 
 All operators take plan rows (normally current rows) and join ``dim_sku``
 only to filter or group by division; accounts are not joined, so a row with
-a null account still counts.  Where the reference compares two versions with
-a self-join, these operators use one conditional aggregation: one scan and
-one shuffle instead of two.
+a null account still counts.  Two versions are compared with one
+conditional aggregation rather than a self-join: one scan and one shuffle
+instead of two.
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
 """Shared SQL fragments for the reports' reference queries.
 
-The reference queries restate each report in plain SQL over the warehouse
+These SQL queries restate each report in plain SQL over the warehouse
 tables registered as views under their own names.  Tests run them in DuckDB
 and compare the results with the Spark operators.
 """
