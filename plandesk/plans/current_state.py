@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from plandesk.operators import plan as ops
 from plandesk.plans._sql import CURRENT_PLAN
+from plandesk.operators.current import current_rows
+from plandesk.sources.schemas import GRAINS
 from plandesk.sources.warehouse import Warehouse
 
 FILTER_PLAN_COLUMNS = (
@@ -72,10 +74,17 @@ WHERE p.fiscal_year = 2024 AND p.version_id = 'LATEST_EST' AND s.division_id = '
 """
 
 
-def largest_sku(plan: DataFrame) -> DataFrame:
-    """The SKU with the most rows, ties to the smallest id, as a one-row DataFrame."""
+def largest_sku(plan: DataFrame, grain=GRAINS["fact_financial_plan"]) -> DataFrame:
+    """The SKU with the most current rows, ties to the smallest id (one row).
+
+    A SKU has one current row per grain, so counting its distinct grains in
+    the loaded plan gives the same number without merging the loads first:
+    two partial aggregates instead of a sort of the whole plan.
+    """
     return (
-        plan.groupBy("sku_id")
+        plan.select(*grain)
+        .distinct()
+        .groupBy("sku_id")
         .agg(F.count("*").alias("rows"))
         .orderBy(F.col("rows").desc(), "sku_id")
         .limit(1)
@@ -85,8 +94,13 @@ def largest_sku(plan: DataFrame) -> DataFrame:
 def sku_detail(spark: SparkSession, root: str, sku_id: str | None = None) -> DataFrame:
     """One SKU's current plan rows; by default the SKU with the most rows."""
     wh = Warehouse(spark, root)
-    chosen = sku_id if sku_id is not None else largest_sku(wh.current_plan).select("sku_id")
-    return ops.sku_detail(wh.current_plan, sku_id=chosen)
+    if sku_id is not None:
+        return ops.sku_detail(wh.current_plan, sku_id=sku_id)
+    # The SKU is a grain column, so keeping only its rows before the merge is
+    # the same as after it, and the merge then sorts one SKU, not the plan.
+    chosen = largest_sku(wh.plan).select("sku_id")
+    rows = current_rows(wh.plan.join(F.broadcast(chosen), "sku_id", "left_semi"), GRAINS["fact_financial_plan"])
+    return ops.sku_detail(rows, sku_id=chosen)
 
 
 SKU_DETAIL_SQL = f"""WITH {CURRENT_PLAN},

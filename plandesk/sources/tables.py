@@ -76,18 +76,34 @@ def upsert_current(
 ) -> DataFrame:
     """Merge ``load`` into the current table at ``path`` and return the table.
 
-    Only the partitions the load touches are read, merged (latest
-    ``loaded_at`` per grain, ties to the largest ``record_id``) and replaced.
-    The merged partitions are checkpointed to the shared checkpoint folder
-    before the overwrite, so the write never reads the files it replaces.
+    A load row *wins* its grain when the table has no row for that grain or
+    the load row is later (``loaded_at``, then ``record_id``).  Only the
+    partitions holding a winning row are read, merged and replaced, so
+    reapplying a load, or a load of copies, rewrites nothing.  The merged
+    partitions are checkpointed to the shared checkpoint folder before the
+    overwrite, so the write never reads the files it replaces.
     """
     if not _exists(spark, path, table):
         write_table(current_rows(load, grain), path, table, partition_by=partition_by)
         return read_written(spark, path, table)
+    existing = read_written(spark, path, table)
+    latest = current_rows(load, grain)
+    held = existing.select(
+        *[F.col(c).alias(f"_old_{c}") for c in grain],
+        F.struct("loaded_at", "record_id").alias("_old_version"),
+    )
+    same_grain = [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in grain]
+    wins = latest.join(held, same_grain, "left").where(
+        F.col("_old_version").isNull()
+        | (F.struct("loaded_at", "record_id") > F.col("_old_version"))
+    )
     ensure_checkpoint_dir(spark)
-    touched = load.select(partition_by).distinct()
-    existing = read_written(spark, path, table).join(touched, partition_by, "left_semi")
-    merged = current_rows(existing.unionByName(load.select(*existing.columns)), grain).checkpoint()
+    touched = wins.select(partition_by).distinct().checkpoint()
+    if touched.isEmpty():
+        return existing
+    before = existing.join(F.broadcast(touched), partition_by, "left_semi")
+    incoming = load.join(F.broadcast(touched), partition_by, "left_semi").select(*existing.columns)
+    merged = current_rows(before.unionByName(incoming), grain).checkpoint()
     replace_years(merged, path, table, partition_by)
     return read_written(spark, path, table)
 
