@@ -81,8 +81,9 @@ def current_pos_rows(spark: SparkSession, root: str, target: str | None = None)
     load = Warehouse(spark, root).pos
     target = target or new_location(spark, "current_pos_rows")
     table = "fact_pos_weekly"
-    tables.upsert_current(spark, target, load, table, GRAINS[table])
-    return tables.upsert_current(spark, target, load, table, GRAINS[table])
+    grain = GRAINS[table]
+    tables.upsert_current(spark, target, load, table, grain, range_column="date_id")
+    return tables.upsert_current(spark, target, load, table, grain, range_column="date_id")
 
 
 CURRENT_POS_ROWS_SQL = """

@@ -66,6 +66,11 @@ def _exists(spark: SparkSession, path: str, table: str) -> bool:
         return False
 
 
+def _partition_values(df: DataFrame, column: str) -> list:
+    """The distinct values of a partition column (a handful, such as years)."""
+    return sorted(r[0] for r in df.select(column).distinct().collect())
+
+
 def upsert_current(
     spark: SparkSession,
     path: str,
@@ -73,13 +78,21 @@ def upsert_current(
     table: str,
     grain: Sequence[str],
     partition_by: str = "fiscal_year",
+    range_column: str | None = None,
 ) -> DataFrame:
     """Merge ``load`` into the current table at ``path`` and return the table.
 
     A load row *wins* its grain when the table has no row for that grain or
     the load row is later (``loaded_at``, then ``record_id``).  Only the
-    partitions holding a winning row are read, merged and replaced, so
-    reapplying a load, or a load of copies, rewrites nothing.  The merged
+    partitions holding a winning row, or the row it supersedes, are merged
+    and replaced, so reapplying a load, or a load of copies, rewrites
+    nothing.
+
+    To find the rows a load competes with, the table is read only where the
+    load could match: the load's partition values when the partition column
+    is part of the grain, or else the load's [min, max] of ``range_column``
+    (a grain column such as a week), which Parquet statistics prune.  The
+    few partition values and bounds are collected to the driver.  The merged
     partitions are checkpointed to the shared checkpoint folder before the
     overwrite, so the write never reads the files it replaces.
     """
@@ -87,24 +100,43 @@ def upsert_current(
         write_table(current_rows(load, grain), path, table, partition_by=partition_by)
         return read_written(spark, path, table)
     existing = read_written(spark, path, table)
-    latest = current_rows(load, grain)
-    held = existing.select(
+    if partition_by in grain:
+        scope = existing.where(F.col(partition_by).isin(_partition_values(load, partition_by)))
+    elif range_column is not None:
+        low, high = load.agg(F.min(range_column), F.max(range_column)).first()
+        scope = existing.where(F.col(range_column).between(low, high))
+    else:
+        scope = existing
+    held = scope.select(
         *[F.col(c).alias(f"_old_{c}") for c in grain],
         F.struct("loaded_at", "record_id").alias("_old_version"),
+        F.col(partition_by).alias("_old_part"),
     )
     same_grain = [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in grain]
-    wins = latest.join(held, same_grain, "left").where(
+    wins = current_rows(load, grain).join(held, same_grain, "left").where(
         F.col("_old_version").isNull()
         | (F.struct("loaded_at", "record_id") > F.col("_old_version"))
     )
-    ensure_checkpoint_dir(spark)
-    touched = wins.select(partition_by).distinct().checkpoint()
-    if touched.isEmpty():
+    touched = sorted(
+        {
+            value
+            for row in wins.select(partition_by, "_old_part").distinct().collect()
+            for value in row
+            if value is not None
+        }
+    )
+    if not touched:
         return existing
-    before = existing.join(F.broadcast(touched), partition_by, "left_semi")
-    incoming = load.join(F.broadcast(touched), partition_by, "left_semi").select(*existing.columns)
+    ensure_checkpoint_dir(spark)
+    before = existing.where(F.col(partition_by).isin(touched))
+    incoming = load.where(F.col(partition_by).isin(touched)).select(*existing.columns)
     merged = current_rows(before.unionByName(incoming), grain).checkpoint()
     replace_years(merged, path, table, partition_by)
+    # A partition whose rows all moved elsewhere is not in ``merged``, so the
+    # dynamic overwrite leaves it alone; empty it explicitly.
+    for value in set(touched) - set(_partition_values(merged, partition_by)):
+        empty = spark.createDataFrame([], schema(table)).drop(partition_by)
+        empty.write.mode("overwrite").parquet(f"{path}/{partition_by}={value}")
     return read_written(spark, path, table)
 
 

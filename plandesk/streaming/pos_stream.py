@@ -1,8 +1,8 @@
 """Monthly POS totals kept current from the weekly feed read as a stream.
 
 Each micro-batch is merged into a *current POS* table by grain (SKU,
-account, week): the latest ``loaded_at`` wins, ties to the largest
-``record_id``.  A resent week therefore replaces its earlier value, and a
+account, week), partitioned by fiscal year: the latest ``loaded_at`` wins,
+ties to the largest ``record_id``.  A resent week therefore replaces its earlier value, and a
 late week updates its own month.  The merge is idempotent, so a batch that
 is replayed after a failure (Structured Streaming replays the last
 uncommitted epoch from its checkpoint) changes nothing.
@@ -45,12 +45,20 @@ def merge_batch(spark: SparkSession, batch: DataFrame, current_path: str, monthl
     if batch.isEmpty():
         return
     current = tables.upsert_current(
-        spark, current_path, batch, "fact_pos_weekly", POS_GRAIN, partition_by="fiscal_year"
+        spark,
+        current_path,
+        batch,
+        "fact_pos_weekly",
+        POS_GRAIN,
+        partition_by="fiscal_year",
+        range_column="date_id",
     )
-    touched_years = batch.select(F.year("date_id").cast("bigint").alias("calendar_year")).distinct()
-    rows = current.join(
-        F.broadcast(touched_years), F.year("date_id").cast("bigint") == F.col("calendar_year"), "left_semi"
+    # The few calendar years the batch touches; the date range prunes files.
+    years = sorted(r[0] for r in batch.select(F.year("date_id")).distinct().collect())
+    span = F.col("date_id").between(
+        F.lit(f"{years[0]}-01-01").cast("date"), F.lit(f"{years[-1]}-12-31").cast("date")
     )
+    rows = current.where(span & F.year("date_id").isin(years))
     (
         monthly_totals(rows)
         .write.mode("overwrite")

@@ -79,8 +79,8 @@ def test_upsert_is_idempotent_and_order_free(spark, root, scratch):
     pos = read_table(spark, root, "fact_pos_weekly")
     early = pos.where(F.col("loaded_at") < F.lit("2023-01-01").cast("timestamp"))
     late = pos.where(F.col("loaded_at") >= F.lit("2023-01-01").cast("timestamp"))
-    one = tables.upsert_current(spark, f"{scratch}/a", pos, "fact_pos_weekly", POS_GRAIN)
-    tables.upsert_current(spark, f"{scratch}/b", late, "fact_pos_weekly", POS_GRAIN)
+    one = tables.upsert_current(spark, f"{scratch}/a", pos, "fact_pos_weekly", POS_GRAIN, range_column="date_id")
+    tables.upsert_current(spark, f"{scratch}/b", late, "fact_pos_weekly", POS_GRAIN, range_column="date_id")
     two = tables.upsert_current(spark, f"{scratch}/b", early, "fact_pos_weekly", POS_GRAIN)
     assert _same(one, two)
     # Each returned frame reads the table as of its merge; compare before merging again.
@@ -161,3 +161,17 @@ def test_conform_writes_disjoint_accepted_and_quarantine(spark, data_dir, scratc
     assert ids_ok.count() == ids_ok.distinct().count()
     assert ids_ok.unionByName(ids_bad).distinct().count() == plan.select("record_id").distinct().count()
     assert rejected.count() > 0
+
+
+def test_upsert_moves_a_restated_row_between_partitions(spark, scratch):
+    # Made-up rows: a resend that carries a different (wrong) fiscal year.
+    base = {"sku_id": "S1", "key_account_id": "A1", "date_id": dt.date(2024, 1, 1), "fiscal_week": 48,
+            "is_partial_week": False}
+    first = table(spark, "fact_pos_weekly", [{**base, "record_id": "a", "fiscal_year": 2023,
+                                              "pos_units": 1.0, "loaded_at": dt.datetime(2024, 1, 9)}])
+    resend = table(spark, "fact_pos_weekly", [{**base, "record_id": "b", "fiscal_year": 2024,
+                                               "pos_units": 2.0, "loaded_at": dt.datetime(2024, 1, 20)}])
+    path = f"{scratch}/moves"
+    tables.upsert_current(spark, path, first, "fact_pos_weekly", POS_GRAIN, range_column="date_id")
+    out = tables.upsert_current(spark, path, resend, "fact_pos_weekly", POS_GRAIN, range_column="date_id")
+    assert [(r.record_id, r.pos_units) for r in out.collect()] == [("b", 2.0)]
