@@ -4,6 +4,7 @@ weekly spreading and lagged snapshots, computed from the warehouse's own rows.""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plandesk.operators import calendar, derive
 from plandesk.plans._sql import CURRENT_PLAN, CURRENT_POS
@@ -149,3 +150,62 @@ WHERE a.sell_in_units <> 0
   AND a.fiscal_year * 12 + a.fiscal_month BETWEEN 2020 * 12 + 1 AND 2025 * 12 + 12
   AND (s.launch_date IS NULL OR make_date(a.fiscal_year, a.fiscal_month, 1) >= s.launch_date)
 """
+
+
+def fiscal_calendar(spark: SparkSession, root: str, week53: str = "reference") -> DataFrame:
+    """The day calendar (calendar and 4-4-5 fields, split weeks) over the facts' dates.
+
+    The span runs from the first day of the earliest plan month or POS week
+    to the last day of the latest one; the two bounds are one aggregate each.
+    """
+    wh = Warehouse(spark, root)
+    plan_span = wh.plan.agg(
+        F.min(F.make_date("fiscal_year", "fiscal_month", F.lit(1))),
+        F.max(F.last_day(F.make_date("fiscal_year", "fiscal_month", F.lit(1)))),
+    ).first()
+    pos_span = wh.pos.agg(F.min("date_id"), F.max(F.date_add("date_id", 6))).first()
+    starts = [d for d in (plan_span[0], pos_span[0]) if d is not None]
+    ends = [d for d in (plan_span[1], pos_span[1]) if d is not None]
+    return calendar.fiscal_calendar(spark, min(starts), max(ends), week53=week53)
+
+
+FISCAL_CALENDAR_SQL = """WITH span AS (
+  SELECT least((SELECT min(make_date(fiscal_year, fiscal_month, 1)) FROM fact_financial_plan),
+               (SELECT min(date_id) FROM fact_pos_weekly)) AS lo,
+         greatest((SELECT max(last_day(make_date(fiscal_year, fiscal_month, 1)))
+                   FROM fact_financial_plan),
+                  (SELECT max(date_id) + 6 FROM fact_pos_weekly)) AS hi),
+days AS (
+  SELECT unnest(generate_series(lo, hi, INTERVAL 1 DAY))::DATE AS d FROM span),
+fy AS (
+  SELECT d, year(d) AS cy,
+    CASE WHEN d >= make_date(year(d), 2, 1) + ((8 - isodow(make_date(year(d), 2, 1))) % 7)::INT
+         THEN year(d) ELSE year(d) - 1 END AS fy
+  FROM days),
+fw AS (
+  SELECT *, (d - (make_date(fy, 2, 1) + ((8 - isodow(make_date(fy, 2, 1))) % 7)::INT)) // 7 + 1
+    AS w, least(day(d + (6 - (isodow(d) - 1))::INT), 7) AS cur FROM fy),
+f AS (
+  SELECT *, w > 52 AS fb,
+    CASE WHEN w > 52 THEN cy ELSE fy END AS fiscal_year,
+    CASE WHEN w > 52 THEN quarter(d) ELSE (w - 1) // 13 + 1 END AS fiscal_quarter,
+    CASE WHEN w > 52 THEN month(d)
+         ELSE 3 * ((w - 1) // 13) + least(((w - 1) % 13) // 4, 2) + 1 END AS fiscal_month,
+    CASE WHEN w > 52 THEN 1 ELSE w END AS fiscal_week
+  FROM fw)
+SELECT d AS date_id, year(d)::BIGINT AS calendar_year, quarter(d)::BIGINT AS calendar_quarter,
+  month(d)::BIGINT AS calendar_month, monthname(d) AS calendar_month_name,
+  weekofyear(d)::BIGINT AS calendar_week_of_year, isodow(d)::BIGINT AS day_of_week,
+  isodow(d) >= 6 AS is_weekend, fiscal_year::BIGINT AS fiscal_year,
+  fiscal_quarter::BIGINT AS fiscal_quarter, fiscal_month::BIGINT AS fiscal_month,
+  fiscal_week::BIGINT AS fiscal_week,
+  printf('FY%d-Q%d-P%02d-W%02d', fiscal_year, fiscal_quarter, fiscal_month, fiscal_week)
+    AS fiscal_period_name,
+  CASE WHEN fb THEN NULL WHEN ((w - 1) % 13) // 4 >= 2 THEN '5' ELSE '4' END
+    AS fiscal_445_pattern,
+  NOT fb AND cur < 7 AS is_partial_week,
+  CASE WHEN fb THEN 0 ELSE 7 - cur END::BIGINT AS partial_week_prior_month_days,
+  CASE WHEN fb THEN 7 ELSE cur END::BIGINT AS partial_week_current_month_days,
+  CASE WHEN fb THEN 1.0 ELSE round(cur / 7, 6) END AS partial_week_proration_factor
+FROM f
+"""
