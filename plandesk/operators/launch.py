@@ -121,8 +121,10 @@ def stocking_recommendation(
     )
 
 
-def comparables_per_new_sku(sku: DataFrame, averages: DataFrame, k: int = 5) -> DataFrame:
-    """For every new SKU, the ``k`` best-selling comparables of its subcategory.
+def comparables_per_new_sku(
+    sku: DataFrame, averages: DataFrame, k: int = 5, sku_id: str | None = None
+) -> DataFrame:
+    """For every new SKU (or only ``sku_id``), the ``k`` best-selling comparables of its subcategory.
 
     The top ``k`` per subcategory are cut before the join (a per-group
     limit that Spark applies map-side), so each new SKU meets at most ``k``
@@ -142,25 +144,37 @@ def comparables_per_new_sku(sku: DataFrame, averages: DataFrame, k: int = 5) ->
         "avg_monthly_units",
         F.col("rank").cast("bigint").alias("rank"),
     )
+    new = sku.where(is_new())
+    if sku_id is not None:
+        new = new.where(F.col("sku_id") == sku_id)
     return (
-        sku.where(is_new())
-        .select(F.col("sku_id").alias("new_sku_id"), "subcategory_id")
+        new.select(F.col("sku_id").alias("new_sku_id"), "subcategory_id")
         .join(best, "subcategory_id")
         .select("new_sku_id", "comparable_sku_id", "avg_monthly_units", "rank")
     )
 
 
 def new_sku_coverage(
-    plan: DataFrame, sku: DataFrame, fiscal_year: int, version_id: str = "LATEST_EST"
+    plan: DataFrame,
+    sku: DataFrame,
+    fiscal_year: int,
+    version_id: str = "LATEST_EST",
+    limit: int | None = None,
 ) -> DataFrame:
-    """Forecast units and distinct accounts per new SKU and month of a year."""
+    """Forecast units and distinct accounts per new SKU and month of a year.
+
+    With ``limit``, the first rows by month and SKU are kept.
+    """
     rows = plan.where(
         (F.col("version_id") == version_id) & (F.col("fiscal_year") == fiscal_year)
     ).join(sku.where(is_new()).select("sku_id", "sku_name"), "sku_id")
-    return rows.groupBy("sku_id", "sku_name", "fiscal_year", "fiscal_month").agg(
+    out = rows.groupBy("sku_id", "sku_name", "fiscal_year", "fiscal_month").agg(
         F.sum("total_forecast_units").alias("forecast_units"),
         F.count_distinct("key_account_id").alias("account_count"),
     )
+    if limit is not None:
+        out = out.orderBy("fiscal_month", "sku_id").limit(limit)
+    return out
 
 
 def supply_risk(
