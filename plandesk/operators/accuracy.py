@@ -415,3 +415,37 @@ def version_accuracy(plan: DataFrame, versions=None) -> DataFrame:
         (F.col("abs_error") / F.col("actual_units")).alias("wape"),
         ((F.col("actual_units") - F.col("forecast_units")) / F.col("actual_units")).alias("bias"),
     )
+
+
+def forecast_bias_trend(scored: DataFrame, quarters: int = 4) -> DataFrame:
+    """Signed error per lag version, division and fiscal quarter, with a trailing trend.
+
+    ``scored`` is :func:`scored_rows` output.  ``rolling_bias`` is the
+    row-weighted mean error over the trailing ``quarters`` quarters of the
+    same version and division, so a bias that keeps its sign there is
+    persistent rather than noise.  The window runs over quarterly partial
+    sums only.
+    """
+    quarter = ((F.col("fiscal_month") - 1) / 3).cast("int") + 1
+    q_index = F.col("fiscal_year") * 4 + F.col("quarter")
+    sums = (
+        scored.withColumn("quarter", quarter.cast("bigint"))
+        .groupBy("version_id", "lag_months", "division_id", "fiscal_year", "quarter")
+        .agg(F.count("*").alias("snapshots"), F.sum(_err()).alias("_error_sum"))
+        .withColumn("_q", q_index)
+    )
+    trailing = (
+        Window.partitionBy("version_id", "division_id").orderBy("_q").rangeBetween(-(quarters - 1), 0)
+    )
+    return sums.select(
+        "version_id",
+        "lag_months",
+        "division_id",
+        "fiscal_year",
+        "quarter",
+        "snapshots",
+        (F.col("_error_sum") / F.col("snapshots")).alias("mean_bias"),
+        (F.sum("_error_sum").over(trailing) / F.sum("snapshots").over(trailing)).alias(
+            "rolling_bias"
+        ),
+    )

@@ -277,3 +277,47 @@ def recommendation_backtest(
             (F.col("actual_avg_units") - F.col("recommended_units")) / F.col("recommended_units"),
         ).alias("error_pct"),
     )
+
+
+def launch_curve_benchmark(
+    plan: DataFrame, sku: DataFrame, months: int = 12, version_id: str = "LATEST_EST"
+) -> DataFrame:
+    """Each new SKU's sell-in by month of age beside its comparables' curves.
+
+    ``comparable_units`` is the mean, over existing SKUs of the same
+    subcategory that sold at that age, of their sell-in at that age (from
+    :func:`comparable_launch_curves`); ``ratio`` is the new SKU's units over
+    it, NULL unless it is above 0.  The comparables' curves are aggregated to
+    one row per subcategory and age before the join.
+    """
+    new = sku.where(is_new() & F.col("launch_date").isNotNull()).select(
+        "sku_id", "subcategory_id", "launch_date"
+    )
+    age = (F.col("fiscal_year") * 12 + F.col("fiscal_month")) - (
+        F.year("launch_date") * 12 + F.month("launch_date")
+    )
+    own = (
+        plan.where(F.col("version_id") == version_id)
+        .join(new, "sku_id")
+        .withColumn("age", age.cast("bigint"))
+        .where((F.col("age") >= 0) & (F.col("age") < months))
+        .groupBy("sku_id", "subcategory_id", "age")
+        .agg(F.sum("sell_in_units").alias("units"))
+    )
+    curves = (
+        comparable_launch_curves(plan, sku, months, version_id)
+        .where(F.col("units").isNotNull())
+        .groupBy("subcategory_id", "age")
+        .agg(F.avg("units").alias("comparable_units"), F.count("*").alias("comparables"))
+    )
+    return own.join(curves, ["subcategory_id", "age"], "left").select(
+        "sku_id",
+        "subcategory_id",
+        "age",
+        "units",
+        "comparable_units",
+        F.coalesce(F.col("comparables"), F.lit(0)).cast("bigint").alias("comparables"),
+        F.when(F.col("comparable_units") > 0, F.col("units") / F.col("comparable_units")).alias(
+            "ratio"
+        ),
+    )

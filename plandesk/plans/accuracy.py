@@ -250,3 +250,30 @@ g AS (
 SELECT *, abs_error / actual_units AS wape, (actual_units - forecast_units) / actual_units AS bias
 FROM g
 """
+
+
+def forecast_bias_trend(spark: SparkSession, root: str, quarters: int = 4) -> DataFrame:
+    """Signed error per lag, division and fiscal quarter, with a trailing four-quarter bias."""
+    wh = Warehouse(spark, root)
+    scored = ops.scored_rows(wh.snapshots, wh.version, wh.sku)
+    return ops.forecast_bias_trend(scored, quarters)
+
+
+FORECAST_BIAS_TREND_SQL = f"""WITH {DISTINCT_SNAPSHOTS},
+q AS (
+  SELECT snap.version_id, v.lag_months, s.division_id, snap.fiscal_year,
+         ((snap.fiscal_month - 1) // 3 + 1)::BIGINT AS quarter, count(*) AS snapshots,
+         sum(forecast_error_pct) AS error_sum
+  FROM snap JOIN dim_version v ON snap.version_id = v.version_id
+  JOIN dim_sku s ON snap.sku_id = s.sku_id
+  WHERE v.version_type = 'ForecastAccuracy' AND snap.actual_units > 0
+    AND snap.forecast_error_pct IS NOT NULL
+  GROUP BY ALL)
+SELECT a.version_id, a.lag_months, a.division_id, a.fiscal_year, a.quarter, a.snapshots,
+  a.error_sum / a.snapshots AS mean_bias,
+  (SELECT sum(b.error_sum) / sum(b.snapshots) FROM q b
+   WHERE b.version_id = a.version_id AND b.division_id IS NOT DISTINCT FROM a.division_id
+     AND b.fiscal_year * 4 + b.quarter BETWEEN a.fiscal_year * 4 + a.quarter - 3
+                                            AND a.fiscal_year * 4 + a.quarter) AS rolling_bias
+FROM q a
+"""

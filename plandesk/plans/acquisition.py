@@ -208,3 +208,32 @@ SELECT rec.sku_id, rec.subcategory_id, rec.recommended_units, sold.actual_avg_un
          AS error_pct
 FROM rec LEFT JOIN sold ON rec.sku_id = sold.sku_id
 """
+
+
+def launch_curve_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """New SKUs' first-year sell-in by age beside their comparables' launch curves."""
+    wh = Warehouse(spark, root)
+    return ops.launch_curve_benchmark(wh.current_plan, wh.sku)
+
+
+LAUNCH_CURVE_BENCHMARK_SQL = f"""WITH {CURRENT_PLAN},
+aged AS (
+  SELECT p.sku_id, s.subcategory_id, s.is_new_sku, p.sell_in_units, p.key_account_id,
+    ((p.fiscal_year * 12 + p.fiscal_month) - (year(s.launch_date) * 12 + month(s.launch_date)))::BIGINT
+      AS age
+  FROM current_plan p JOIN dim_sku s ON p.sku_id = s.sku_id
+  WHERE p.version_id = 'LATEST_EST' AND s.launch_date IS NOT NULL),
+own AS (
+  SELECT sku_id, subcategory_id, age, sum(sell_in_units) AS units FROM aged
+  WHERE is_new_sku AND age BETWEEN 0 AND 11 GROUP BY ALL),
+per_sku AS (
+  SELECT sku_id, subcategory_id, age, sum(sell_in_units) AS units FROM aged
+  WHERE is_new_sku = false AND age BETWEEN 0 AND 11 GROUP BY ALL),
+curves AS (
+  SELECT subcategory_id, age, avg(units) AS comparable_units, count(*) AS comparables
+  FROM per_sku WHERE units IS NOT NULL GROUP BY ALL)
+SELECT o.sku_id, o.subcategory_id, o.age, o.units, c.comparable_units,
+       coalesce(c.comparables, 0) AS comparables,
+       CASE WHEN c.comparable_units > 0 THEN o.units / c.comparable_units END AS ratio
+FROM own o LEFT JOIN curves c ON o.subcategory_id = c.subcategory_id AND o.age = c.age
+"""
