@@ -203,3 +203,22 @@ SELECT '{table}' AS table_name, c.check, c.rows FROM (
 PLAN_INTEGRITY_REPORT_SQL = " UNION ALL ".join(
     _integrity_sql(t, ", ".join(GRAINS[t]), audit.UNITS_COLUMN[t]) for t in FACTS
 )
+
+
+WAREHOUSE_REFRESH_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows_written, 'ok' AS status FROM {t}"
+    for t in (
+        "dim_division",
+        "dim_brand",
+        "dim_category",
+        "dim_channel_type",
+        "dim_market",
+        "dim_key_account",
+        "dim_version",
+        "dim_sku",
+        "dim_promotion",
+        "fact_financial_plan",
+        "fact_pos_weekly",
+        "fact_forecast_snapshot",
+    )
+)
