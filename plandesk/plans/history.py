@@ -132,3 +132,47 @@ def demand_baseline(
         division_growth=growth,
         base_year=base_year,
     )
+
+
+DEMAND_BASELINE_SQL = f"""WITH {CURRENT_PLAN},
+act AS (
+  SELECT * FROM current_plan WHERE version_id = 'LATEST_EST' AND sell_in_units IS NOT NULL
+    AND key_account_id IS NOT NULL),
+pairs AS (SELECT DISTINCT sku_id, key_account_id FROM act),
+base AS (
+  SELECT key_account_id, avg(sell_in_units) AS base_units FROM act WHERE fiscal_year = 2020
+  GROUP BY ALL),
+cm AS (
+  SELECT s.category_id, a.fiscal_month AS month, sum(sell_in_units) AS units
+  FROM act a JOIN dim_sku s ON a.sku_id = s.sku_id WHERE a.fiscal_year BETWEEN 2020 AND 2025
+  GROUP BY ALL),
+ct AS (SELECT category_id, sum(units) AS total FROM cm GROUP BY ALL HAVING sum(units) > 0),
+season AS (
+  SELECT ct.category_id, m.range AS month, coalesce(cm.units, 0) / ct.total * 12 AS multiplier
+  FROM ct CROSS JOIN range(1, 13) m
+  LEFT JOIN cm ON cm.category_id = ct.category_id AND cm.month = m.range),
+dy AS (
+  SELECT s.division_id,
+    sum(sell_in_units) FILTER (WHERE a.fiscal_year = 2020) AS first_units,
+    sum(sell_in_units) FILTER (WHERE a.fiscal_year = 2025) AS last_units
+  FROM act a JOIN dim_sku s ON a.sku_id = s.sku_id WHERE a.fiscal_year IN (2020, 2025)
+  GROUP BY ALL),
+growth AS (
+  SELECT division_id, pow(last_units / first_units, 1.0 / 5) - 1 AS growth FROM dy
+  WHERE first_units > 0 AND last_units > 0),
+grid AS (
+  SELECT p.sku_id, p.key_account_id, s.division_id, s.category_id, s.launch_date, t.range AS t,
+    ((t.range - 1) // 12)::BIGINT AS fiscal_year, ((t.range - 1) % 12 + 1)::BIGINT AS fiscal_month
+  FROM pairs p JOIN dim_sku s ON p.sku_id = s.sku_id
+  JOIN dim_key_account a ON p.key_account_id = a.key_account_id
+  CROSS JOIN range(2020 * 12 + 1, 2026 * 12 + 13) t)
+SELECT g.sku_id, g.key_account_id, g.fiscal_year, g.fiscal_month,
+  CASE WHEN g.launch_date IS NULL OR g.t >= year(g.launch_date) * 12 + month(g.launch_date)
+    THEN greatest(0, coalesce(b.base_units, 200.0) * coalesce(se.multiplier, 1.0)
+                     * pow(1 + coalesce(gr.growth, 0.09), greatest(g.fiscal_year - 2020, 0)))
+    ELSE 0 END AS baseline_units
+FROM grid g
+LEFT JOIN base b ON g.key_account_id = b.key_account_id
+LEFT JOIN season se ON g.category_id = se.category_id AND g.fiscal_month = se.month
+LEFT JOIN growth gr ON g.division_id = gr.division_id
+"""
