@@ -44,6 +44,7 @@ def test_dimension_csv_keeps_text_and_empty_strings(spark, scratch):
 
 
 def test_bad_fact_line_is_not_kept(spark, scratch):
+    # Made-up lines for the test; the second one carries a deliberately broken date.
     os.makedirs(f"{scratch}/bad")
     with open(f"{scratch}/bad/part.csv", "w") as f:
         f.write("record_id,sku_id,key_account_id,date_id,fiscal_year,fiscal_week,is_partial_week,"
