@@ -68,21 +68,35 @@ def comparable_skus(sku: DataFrame, averages: DataFrame, limit: int | None = 50)
     )
 
 
-def _exact_median(values: DataFrame, group: str, value: str) -> DataFrame:
-    """Exact median of ``value`` per ``group``: the middle value or the mean of two.
-
-    Rows are numbered within each group by a sort-based window, which streams
-    and spills, so a very large group needs no in-memory value list; the
-    group sizes come from a separate partial aggregate.
+def _exact_median(values: DataFrame, group: str, value: str, accuracy: int = 100_000) -> DataFrame:
+    """Exact median of ``value`` per ``group``: the middle value, or the mean of two.
+
+    No group is sorted whole in one task.  A mergeable quantile sketch
+    (``percentile_approx``, rank error at most n / ``accuracy``) brackets the
+    middle ranks between two values; rows below the bracket are only
+    counted, and only rows inside it (about 4n / ``accuracy`` of a group,
+    plus ties) are numbered by a window to find the exact middle ranks.
     """
-    counts = values.groupBy(group).agg(F.count("*").alias("_n"))
-    numbered = values.withColumn(
+    margin = 2.0 / accuracy
+    stats = values.where(F.col(value).isNotNull()).groupBy(group).agg(
+        F.count("*").alias("_n"),
+        F.percentile_approx(value, [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_b"),
+    )
+    marked = values.where(F.col(value).isNotNull()).join(
+        stats.select(group, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi")), group
+    )
+    below = (
+        marked.groupBy(group)
+        .agg(F.count(F.when(F.col(value) < F.col("_lo"), 1)).alias("_below"))
+    )
+    inside = marked.where(F.col(value).between(F.col("_lo"), F.col("_hi"))).withColumn(
         "_pos", F.row_number().over(Window.partitionBy(group).orderBy(value))
-    ).join(counts, group)
+    )
+    ranked = inside.join(below, group).withColumn("_rank", F.col("_below") + F.col("_pos"))
     lower = F.floor((F.col("_n") + 1) / 2)
     upper = F.floor((F.col("_n") + 2) / 2)
     return (
-        numbered.where((F.col("_pos") == lower) | (F.col("_pos") == upper))
+        ranked.where((F.col("_rank") == lower) | (F.col("_rank") == upper))
         .groupBy(group)
         .agg(F.avg(value).alias("_median"))
     )

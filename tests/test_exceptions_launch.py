@@ -114,3 +114,20 @@ def test_unknown_new_flag_is_neither(spark):
     sku = skus(spark, "E1").unionByName(skus(spark, "U1", is_new_sku=None, launch_date=dt.date(2024, 1, 1)))
     assert launch.new_skus(sku).count() == 0
     assert [r.sku_id for r in launch.comparable_pool(sku, _averages(spark, {"E1": 1.0, "U1": 2.0})).collect()] == ["E1"]
+
+
+def test_exact_median_matches_brute_force(spark):
+    import random
+    import statistics
+
+    rng = random.Random(7)
+    sizes = {"big": 60000, "even": 10, "odd": 7, "one": 1, "ties": 999}
+    rows = [
+        (g, float(rng.randint(0, 20)) if g == "ties" else rng.random() * 1000)
+        for g, n in sizes.items()
+        for _ in range(n)
+    ]
+    df = spark.createDataFrame(rows, "g STRING, v DOUBLE")
+    got = {r.g: r._median for r in launch._exact_median(df, "g", "v").collect()}
+    for g in sizes:
+        assert abs(got[g] - statistics.median(v for gg, v in rows if gg == g)) < 1e-9, g
