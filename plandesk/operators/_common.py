@@ -6,7 +6,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from plandesk.sources.workspace import ensure_checkpoint_dir
 
 
 def given(value) -> bool:
@@ -32,20 +33,34 @@ def ranked_top(df: DataFrame, order: Iterable[Column], limit: int | None, rank:
 
     The cut is a distributed top-k (``TakeOrderedAndProject``); only the
     ``limit`` surviving rows are numbered, so no unbounded data meets the
-    single-partition window.  ``limit=None`` numbers every row: Spark
-    range-partitions the sort and ``zipWithIndex`` numbers each sorted
-    partition from the counts of the ones before it, so no task holds more
-    than its own partition.
+    single-partition window.  ``limit=None`` numbers every row without
+    leaving the JVM: Spark range-partitions the sort, the sorted partitions
+    are checkpointed to the shared checkpoint folder (so every later read
+    sees the same partitions), and a row's rank is the number of rows in
+    the partitions before its own plus its index within its own.  Only the
+    per-partition counts, one row per partition, are broadcast.
     """
     order = list(order)
     if limit is not None:
         df = df.orderBy(*order).limit(limit)
         return df.withColumn(rank, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    ordered = df.orderBy(*order)
-    fields = ordered.schema.fields
-    numbered = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + 1))
-    schema = T.StructType([*fields, T.StructField(rank, T.LongType(), False)])
-    return df.sparkSession.createDataFrame(numbered, schema)
+    ensure_checkpoint_dir(df.sparkSession)
+    sorted_rows = df.orderBy(*order).checkpoint()
+    tagged = sorted_rows.select(
+        "*",
+        F.spark_partition_id().alias("_part"),
+        # The id holds the partition in its upper bits and the row's index
+        # within the partition in its lower 33 bits.
+        (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))).alias("_index"),
+    )
+    counts = tagged.groupBy("_part").agg(F.count("*").alias("_rows"))
+    offsets = counts.select(
+        "_part", (F.sum("_rows").over(Window.orderBy("_part")) - F.col("_rows")).alias("_offset")
+    )
+    return tagged.join(F.broadcast(offsets), "_part").select(
+        *[F.col(c) for c in df.columns],
+        (F.col("_offset") + F.col("_index") + 1).cast("bigint").alias(rank),
+    )
 
 
 def sum_when(condition: Column, value: Column) -> Column:
