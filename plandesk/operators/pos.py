@@ -240,6 +240,131 @@ def pos_vs_sell_in(pos_by_month: DataFrame, plan: DataFrame, version_id: str = "
     return summed.withColumn("ratio", ratio_or_null(F.col("pos_units"), F.col("sell_in_units")))
 
 
+def sell_through_by_account(
+    pos: DataFrame, plan: DataFrame, version_id: str = "LATEST_EST"
+) -> DataFrame:
+    """Sell-through and quarter-end weeks of supply per account and calendar quarter.
+
+    ``pos`` and ``plan`` are current rows.  Per key account (NULL is a
+    group), calendar year and quarter:
+
+    * ``pos_units`` -- POS with each week shared among its months by days
+      (as :func:`pos_monthly_by_day`), 0 when none;
+    * ``sell_in_units`` -- non-null sell-in of ``version_id``, the plan's
+      year and month read as calendar ones, 0 when none;
+    * ``skus`` -- SKUs with POS or sell-in in the quarter;
+    * ``sell_through_rate`` -- ``pos_units / sell_in_units`` (NULL unless
+      sell-in is positive);
+    * ``end_inventory_units`` -- over the SKUs counted in ``skus``, the
+      inventory of each SKU's last week (by Monday) in the quarter that
+      reports one, NULL when none does;
+    * ``weeks_of_supply`` -- that inventory over the quarter's mean weekly
+      POS (``pos_units`` over the quarter's days / 7), NULL unless POS is
+      positive.
+
+    The current POS is read once; each side is reduced per SKU, account and
+    quarter first (partial aggregates; the last inventory is a ``max_by``),
+    the sides are stacked and combined per SKU, and only then summed per
+    account, so an account holding most of the rows is combined map-side at
+    every step.
+    """
+    sku_quarter = ["sku_id", "key_account_id", "year", "quarter"]
+
+    def quarter_of(month):
+        return (F.floor((month - 1) / 3) + 1).cast("bigint")
+
+    def side(df, pos_units=None, sell_in=None, inventory=None):
+        return df.select(
+            *sku_quarter,
+            (pos_units if pos_units is not None else F.lit(None)).cast("double").alias("_pos"),
+            (sell_in if sell_in is not None else F.lit(None)).cast("double").alias("_sell_in"),
+            (inventory if inventory is not None else F.lit(None)).cast("double").alias("_inv"),
+        )
+
+    # One pass over the current POS: a week's units are shared among the
+    # months of its days, and its inventory rides on the first share, which
+    # is always the month of its Monday.
+    shares = pos.select(
+        "sku_id",
+        "key_account_id",
+        "date_id",
+        "pos_units",
+        "inventory_on_hand_units",
+        F.posexplode(month_shares(F.col("date_id"))).alias("_i", "_share"),
+    )
+    monday_inventory = (F.col("_i") == 0) & F.col("inventory_on_hand_units").isNotNull()
+    pos_side = (
+        shares.select(
+            "sku_id",
+            "key_account_id",
+            F.col("_share.y").cast("bigint").alias("year"),
+            quarter_of(F.col("_share.m")).alias("quarter"),
+            (F.col("pos_units") * F.col("_share.d") / F.lit(7.0)).alias("_units"),
+            F.when(monday_inventory, F.col("inventory_on_hand_units")).alias("_inventory"),
+            F.when(monday_inventory, F.col("date_id")).alias("_inventory_date"),
+        )
+        .groupBy(*sku_quarter)
+        .agg(
+            F.sum("_units").alias("_units"),
+            F.max_by("_inventory", "_inventory_date").alias("_last"),
+        )
+    )
+    pos_side = side(pos_side, pos_units=F.col("_units"), inventory=F.col("_last"))
+    sell_in = (
+        plan.where(
+            (F.col("version_id") == version_id)
+            & F.col("sell_in_units").isNotNull()
+            & F.col("fiscal_month").between(1, 12)
+        )
+        .select(
+            "sku_id",
+            "key_account_id",
+            F.col("fiscal_year").alias("year"),
+            quarter_of(F.col("fiscal_month")).alias("quarter"),
+            "sell_in_units",
+        )
+        .groupBy(*sku_quarter)
+        .agg(F.sum("sell_in_units").alias("sell_in_units"))
+    )
+    plan_side = side(sell_in, sell_in=F.col("sell_in_units"))
+    per_sku = (
+        pos_side.unionByName(plan_side)
+        .groupBy(*sku_quarter)
+        .agg(
+            F.sum("_pos").alias("_pos"),
+            F.sum("_sell_in").alias("_sell_in"),
+            F.sum("_inv").alias("_inv"),
+            F.count("_pos").alias("_has_pos"),
+            F.count("_sell_in").alias("_has_sell_in"),
+        )
+    )
+    per_account = (
+        per_sku.where((F.col("_has_pos") > 0) | (F.col("_has_sell_in") > 0))
+        .groupBy("key_account_id", "year", "quarter")
+        .agg(
+            F.count("*").alias("skus"),
+            F.coalesce(F.sum("_pos"), F.lit(0.0)).alias("pos_units"),
+            F.coalesce(F.sum("_sell_in"), F.lit(0.0)).alias("sell_in_units"),
+            F.sum("_inv").alias("end_inventory_units"),
+        )
+    )
+    start = F.make_date(F.col("year"), F.col("quarter") * 3 - 2, F.lit(1))
+    weeks = F.datediff(F.add_months(start, 3), start) / F.lit(7.0)
+    return per_account.select(
+        "key_account_id",
+        "year",
+        "quarter",
+        "skus",
+        "pos_units",
+        "sell_in_units",
+        ratio_or_null(F.col("pos_units"), F.col("sell_in_units")).alias("sell_through_rate"),
+        "end_inventory_units",
+        F.when(
+            F.col("pos_units") > 0, F.col("end_inventory_units") / (F.col("pos_units") / weeks)
+        ).alias("weeks_of_supply"),
+    )
+
+
 def _days_since_epoch_utc(ts: F.Column) -> F.Column:
     return F.floor(F.unix_seconds(ts) / F.lit(86400))
 

@@ -156,6 +156,45 @@ SELECT *, CASE WHEN sell_in_units > 0 THEN pos_units / sell_in_units END AS rati
 """
 
 
+def sell_through_by_account(spark: SparkSession, root: str) -> DataFrame:
+    """Sell-through rate and quarter-end weeks of supply per account and quarter."""
+    wh = Warehouse(spark, root)
+    return ops.sell_through_by_account(wh.current_pos, wh.current_plan)
+
+
+SELL_THROUGH_BY_ACCOUNT_SQL = f"""WITH {_BY_DAY}, {CURRENT_PLAN},
+stacked AS (
+  SELECT sku_id, key_account_id, calendar_year AS year, (calendar_month - 1) // 3 + 1 AS quarter,
+         pos_units AS pos, NULL::DOUBLE AS sell_in, NULL::DOUBLE AS inv FROM by_day
+  UNION ALL
+  SELECT sku_id, key_account_id, fiscal_year, (fiscal_month - 1) // 3 + 1, NULL, sell_in_units, NULL
+  FROM current_plan
+  WHERE version_id = 'LATEST_EST' AND sell_in_units IS NOT NULL AND fiscal_month BETWEEN 1 AND 12
+  UNION ALL
+  SELECT sku_id, key_account_id, year(date_id), quarter(date_id), NULL, NULL,
+         arg_max(inventory_on_hand_units, date_id)
+  FROM current_pos WHERE inventory_on_hand_units IS NOT NULL AND date_id IS NOT NULL
+  GROUP BY sku_id, key_account_id, year(date_id), quarter(date_id)),
+per_sku AS (
+  SELECT sku_id, key_account_id, year, quarter, sum(pos) AS pos, sum(sell_in) AS sell_in,
+         sum(inv) AS inv
+  FROM stacked GROUP BY ALL),
+per_account AS (
+  SELECT key_account_id, year::BIGINT AS year, quarter::BIGINT AS quarter, count(*) AS skus,
+         coalesce(sum(pos), 0) AS pos_units, coalesce(sum(sell_in), 0) AS sell_in_units,
+         sum(inv) AS end_inventory_units
+  FROM per_sku WHERE pos IS NOT NULL OR sell_in IS NOT NULL
+  GROUP BY key_account_id, year, quarter)
+SELECT key_account_id, year, quarter, skus, pos_units, sell_in_units,
+       CASE WHEN sell_in_units > 0 THEN pos_units / sell_in_units END AS sell_through_rate,
+       end_inventory_units,
+       CASE WHEN pos_units > 0 THEN end_inventory_units / (pos_units / (
+         ((make_date(year, quarter * 3 - 2, 1) + INTERVAL 3 MONTH)::DATE
+          - make_date(year, quarter * 3 - 2, 1)) / 7.0)) END AS weeks_of_supply
+FROM per_account
+"""
+
+
 def pos_late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     """Per POS week: rows, late rows, resent rows and the longest delay."""
     return ops.pos_late_arrival_report(Warehouse(spark, root).pos)

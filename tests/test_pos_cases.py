@@ -115,3 +115,54 @@ def test_promotion_lift(spark):
     assert len(out) == 1
     row = out[0]
     assert (row.promo_weeks, row.base_weeks, row.observed_lift) == (2, 8, 1.0)
+
+
+def test_sell_through_by_account_quarters(spark):
+    weeks = _pos(
+        spark,
+        [
+            {"date_id": dt.date(2024, 3, 25), "pos_units": 70.0, "inventory_on_hand_units": 100.0},
+            # Two days in April and five in May: all of it stays in the second quarter.
+            {"date_id": dt.date(2024, 4, 29), "pos_units": 70.0, "inventory_on_hand_units": 40.0},
+            # The last week reports no inventory, so the week before it counts.
+            {"date_id": dt.date(2024, 6, 24), "pos_units": 14.0},
+            # One day in September, six in October; its inventory belongs to its Monday's quarter.
+            {"sku_id": "S2", "date_id": dt.date(2024, 9, 30), "pos_units": 70.0, "inventory_on_hand_units": 7.0},
+            {"sku_id": "S3", "key_account_id": None, "date_id": dt.date(2024, 1, 1), "pos_units": 7.0,
+             "inventory_on_hand_units": 5.0},
+        ],
+    )
+    plan_base = {"sku_id": "S1", "key_account_id": "A1", "fiscal_year": 2024, "version_id": "LATEST_EST"}
+    plan = table(
+        spark,
+        "fact_financial_plan",
+        [
+            {**plan_base, "fiscal_month": 5, "sell_in_units": 100.0},
+            {**plan_base, "fiscal_month": 6, "sell_in_units": 50.0},
+            {**plan_base, "fiscal_month": 4, "sell_in_units": 999.0, "version_id": "BUDGET"},
+            {**plan_base, "fiscal_month": 4, "sell_in_units": None},
+            {**plan_base, "sku_id": "S4", "fiscal_month": 2, "sell_in_units": 30.0},
+        ],
+    )
+    out = {(r.key_account_id, r.quarter): r for r in pos.sell_through_by_account(weeks, plan).collect()}
+    assert set(out) == {("A1", 1), ("A1", 2), ("A1", 3), ("A1", 4), (None, 1)}
+
+    q1 = out[("A1", 1)]
+    assert (q1.year, q1.skus, q1.pos_units, q1.sell_in_units) == (2024, 2, 70.0, 30.0)
+    assert abs(q1.sell_through_rate - 70.0 / 30.0) < 1e-12
+    assert q1.end_inventory_units == 100.0
+    assert abs(q1.weeks_of_supply - 100.0 / (70.0 / 13.0)) < 1e-9  # 91 days in 2024's first quarter
+
+    q2 = out[("A1", 2)]
+    assert (q2.skus, q2.end_inventory_units) == (1, 40.0)
+    assert abs(q2.pos_units - 84.0) < 1e-9 and q2.sell_in_units == 150.0
+    assert abs(q2.sell_through_rate - 0.56) < 1e-12
+
+    q3, q4 = out[("A1", 3)], out[("A1", 4)]
+    assert abs(q3.pos_units - 10.0) < 1e-9 and q3.sell_in_units == 0.0 and q3.sell_through_rate is None
+    assert abs(q3.weeks_of_supply - 9.2) < 1e-9  # 7 units over 10 sold in 92 / 7 weeks
+    assert abs(q4.pos_units - 60.0) < 1e-9
+    assert q4.end_inventory_units is None and q4.weeks_of_supply is None
+
+    unknown = out[(None, 1)]
+    assert (unknown.skus, unknown.pos_units, unknown.end_inventory_units) == (1, 7.0, 5.0)
