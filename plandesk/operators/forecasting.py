@@ -153,3 +153,81 @@ def seasonal_naive(actuals: DataFrame, targets: DataFrame) -> DataFrame:
     return targets.withColumn("_t", t).join(year_ago, [*PAIR, "_t"], "left").select(
         *targets.columns, F.coalesce("_x", F.lit(0.0)).alias("naive_units")
     )
+
+
+def corrected_history(
+    actuals: DataFrame, mad_multiplier: float = 3.0, min_months: int = 6
+) -> DataFrame:
+    """Sell-in history cleaned of promotion lift and outliers, per pair and month.
+
+    The cleaning a planner applies before fitting a statistical forecast:
+
+    * ``baseline_units`` -- sell-in less the recorded promotion uplift
+      (``promo_uplift_units``, NULL read as 0), never below 0;
+    * ``lower_bound`` / ``upper_bound`` -- the pair's median baseline plus or
+      minus ``mad_multiplier`` times the scaled median absolute deviation
+      (1.4826 MAD, which estimates a standard deviation), the lower bound
+      floored at 0.  Pairs with fewer than ``min_months`` months, or a MAD of
+      0 (flat or mostly-zero series, where any other month would count as an
+      outlier), get no bounds;
+    * ``corrected_units`` -- the baseline clipped to the bounds, and
+      ``outlier_flag`` when clipping changed it;
+    * ``stored_corrected_units`` -- the table's own corrected history, beside
+      it for comparison.
+
+    ``actuals`` holds one row per pair and month, so the median windows over
+    a pair see at most one row per month of its history: their size is set
+    by the calendar, not by the volume of the facts.  Both windows share one
+    partitioning, so the report shuffles once.
+    """
+    rows = actuals.where(F.col("key_account_id").isNotNull()).select(
+        *PAIR,
+        "fiscal_year",
+        "fiscal_month",
+        "sell_in_units",
+        "promo_uplift_units",
+        F.greatest(
+            F.col("sell_in_units") - F.coalesce(F.col("promo_uplift_units"), F.lit(0.0)),
+            F.lit(0.0),
+        ).alias("baseline_units"),
+        F.col("corrected_history_units").alias("stored_corrected_units"),
+    )
+    pair = Window.partitionBy(*PAIR)
+    with_median = rows.withColumn("_median", F.median("baseline_units").over(pair)).withColumn(
+        "_months", F.count("*").over(pair)
+    )
+    with_mad = with_median.withColumn(
+        "_mad", F.median(F.abs(F.col("baseline_units") - F.col("_median"))).over(pair)
+    )
+    bounded = (F.col("_months") >= min_months) & (F.col("_mad") > 0)
+    spread = F.lit(mad_multiplier * 1.4826) * F.col("_mad")
+    lower = F.when(bounded, F.greatest(F.col("_median") - spread, F.lit(0.0)))
+    upper = F.when(bounded, F.col("_median") + spread)
+    out = with_mad.select(
+        *PAIR,
+        "fiscal_year",
+        "fiscal_month",
+        "sell_in_units",
+        "promo_uplift_units",
+        "baseline_units",
+        lower.alias("lower_bound"),
+        upper.alias("upper_bound"),
+        "stored_corrected_units",
+    )
+    corrected = F.when(
+        F.col("lower_bound").isNotNull(),
+        F.least(F.greatest(F.col("baseline_units"), F.col("lower_bound")), F.col("upper_bound")),
+    ).otherwise(F.col("baseline_units"))
+    return out.select(
+        *PAIR,
+        "fiscal_year",
+        "fiscal_month",
+        "sell_in_units",
+        "promo_uplift_units",
+        "baseline_units",
+        "lower_bound",
+        "upper_bound",
+        corrected.alias("corrected_units"),
+        (corrected != F.col("baseline_units")).alias("outlier_flag"),
+        "stored_corrected_units",
+    )

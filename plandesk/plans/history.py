@@ -69,6 +69,46 @@ def stat_forecast_fit(
     return forecasting.stat_forecast(_actuals(wh), wh.sku, train_end, first_target, last_target)
 
 
+def corrected_history(
+    spark: SparkSession, root: str, mad_multiplier: float = 3.0, min_months: int = 6
+) -> DataFrame:
+    """Sell-in history per pair and month without promotion lift, outliers clipped."""
+    return forecasting.corrected_history(
+        _actuals(Warehouse(spark, root)), mad_multiplier, min_months
+    )
+
+
+CORRECTED_HISTORY_SQL = f"""WITH {CURRENT_PLAN},
+a AS (
+  SELECT sku_id, key_account_id, fiscal_year, fiscal_month, sell_in_units, promo_uplift_units,
+         greatest(sell_in_units - coalesce(promo_uplift_units, 0), 0) AS baseline_units,
+         corrected_history_units AS stored_corrected_units
+  FROM current_plan WHERE version_id = 'LATEST_EST' AND sell_in_units IS NOT NULL
+    AND key_account_id IS NOT NULL),
+m AS (
+  SELECT *, median(baseline_units) OVER (PARTITION BY sku_id, key_account_id) AS med,
+         count(*) OVER (PARTITION BY sku_id, key_account_id) AS months
+  FROM a),
+d AS (
+  SELECT *, median(abs(baseline_units - med)) OVER (PARTITION BY sku_id, key_account_id) AS mad
+  FROM m),
+b AS (
+  SELECT *,
+    CASE WHEN months >= 6 AND mad > 0 THEN greatest(med - 3.0 * 1.4826 * mad, 0) END AS lower_bound,
+    CASE WHEN months >= 6 AND mad > 0 THEN med + 3.0 * 1.4826 * mad END AS upper_bound
+  FROM d),
+c AS (
+  SELECT *, CASE WHEN lower_bound IS NOT NULL
+                 THEN least(greatest(baseline_units, lower_bound), upper_bound)
+                 ELSE baseline_units END AS corrected_units
+  FROM b)
+SELECT sku_id, key_account_id, fiscal_year, fiscal_month, sell_in_units, promo_uplift_units,
+       baseline_units, lower_bound, upper_bound, corrected_units,
+       corrected_units <> baseline_units AS outlier_flag, stored_corrected_units
+FROM c
+"""
+
+
 def baseline_drivers(wh: Warehouse, base_year: int, last_year: int):
     """Demand drivers measured from the plan's actuals, with Spark.
 

@@ -52,3 +52,63 @@ def test_forecast_beats_seasonal_naive_on_held_out_months(spark, data_dir):
     for scale in ("sf0.01", "sf0.1", "odd"):
         row = _wape(spark, os.path.join(data_dir, scale))
         assert row.n > 0 and row.model <= row.naive, (scale, row)
+
+
+def _history(spark, series):
+    rows = []
+    for (sku, account), values in series.items():
+        for i, (units, uplift) in enumerate(values):
+            rows.append((sku, account, 2024, i + 1, units, uplift, units))
+    return spark.createDataFrame(
+        rows,
+        "sku_id STRING, key_account_id STRING, fiscal_year BIGINT, fiscal_month BIGINT, "
+        "sell_in_units DOUBLE, promo_uplift_units DOUBLE, corrected_history_units DOUBLE",
+    )
+
+
+def test_corrected_history_removes_lift_and_clips_outliers(spark):
+    df = _history(
+        spark,
+        {
+            # Month 2 carried 5 units of promotion lift; month 6 is a spike.
+            ("S1", "A1"): [(10.0, 0.0), (15.0, 5.0), (12.0, None), (11.0, 0.0), (9.0, 0.0), (100.0, 0.0), (10.0, 0.0)],
+            # Too short for bounds: nothing is clipped.
+            ("S2", "A1"): [(1.0, 0.0), (50.0, 0.0), (2.0, 0.0)],
+            # Flat with one spike: the MAD is 0, so no bounds either.
+            ("S3", "A1"): [(5.0, 0.0)] * 6 + [(50.0, 0.0)],
+            # Lift above the sale: the baseline stops at 0.
+            ("S4", "A1"): [(3.0, 4.0)],
+            ("S5", None): [(7.0, 0.0)] * 7,
+        },
+    )
+    out = {(r.sku_id, r.fiscal_month): r for r in forecasting.corrected_history(df).collect()}
+    assert {k[0] for k in out} == {"S1", "S2", "S3", "S4"}
+
+    # S1 baselines 10 10 12 11 9 100 10: median 10, MAD 1.
+    spread = 3.0 * 1.4826
+    s1 = [out[("S1", m)] for m in range(1, 8)]
+    assert s1[1].baseline_units == 10.0
+    assert all(abs(r.upper_bound - (10 + spread)) < 1e-12 for r in s1)
+    assert all(abs(r.lower_bound - (10 - spread)) < 1e-12 for r in s1)
+    assert abs(s1[5].corrected_units - (10 + spread)) < 1e-12 and s1[5].outlier_flag
+    assert [r.corrected_units for i, r in enumerate(s1) if i != 5] == [10.0, 10.0, 12.0, 11.0, 9.0, 10.0]
+    assert not any(r.outlier_flag for i, r in enumerate(s1) if i != 5)
+
+    for sku in ("S2", "S3"):
+        rows = [r for k, r in out.items() if k[0] == sku]
+        assert all(r.lower_bound is None and r.upper_bound is None for r in rows)
+        assert all(r.corrected_units == r.sell_in_units and not r.outlier_flag for r in rows)
+    assert out[("S4", 1)].baseline_units == 0.0
+
+
+def test_corrected_history_never_adds_or_drops_months(spark, root):
+    actuals = derive.monthly_actuals(Warehouse(spark, root).current_plan).where(
+        F.col("key_account_id").isNotNull()
+    )
+    out = forecasting.corrected_history(actuals)
+    assert out.count() == actuals.count()
+    assert out.where(F.col("corrected_units") < 0).count() == 0
+    clipped = out.where("outlier_flag")
+    assert clipped.where(
+        (F.col("corrected_units") != F.col("lower_bound")) & (F.col("corrected_units") != F.col("upper_bound"))
+    ).count() == 0
