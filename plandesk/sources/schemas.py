@@ -86,18 +86,6 @@ DIMENSIONS = (
 FACTS = ("fact_financial_plan", "fact_pos_weekly", "fact_forecast_snapshot")
 TABLES = DIMENSIONS + FACTS
 
-# Dimensions whose size is fixed by the business (hierarchy, accounts, versions):
-# they do not grow with the facts, so broadcasting them is always safe.
-FIXED_DIMENSIONS = (
-    "dim_division",
-    "dim_brand",
-    "dim_category",
-    "dim_channel_type",
-    "dim_market",
-    "dim_key_account",
-    "dim_version",
-)
-
 # Grain of each fact: the columns that identify one business row.  A later
 # load of the same grain restates it.
 PLAN_GRAIN = ("sku_id", "key_account_id", "fiscal_year", "fiscal_month", "version_id")

@@ -11,10 +11,9 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plandesk.operators.current import current_rows, distinct_records
-from plandesk.sources.schemas import FIXED_DIMENSIONS, GRAINS, TABLES, schema
+from plandesk.sources.schemas import GRAINS, TABLES, schema
 
 
 def table_path(root: str, table: str, path_format: str = "{root}/{table}.parquet") -> str:
@@ -39,10 +38,13 @@ def read_table(
 class Warehouse:
     """The planning tables under one root, with their merged current views.
 
-    ``fixed`` dimensions (hierarchy, accounts, versions) come back wrapped in a
-    broadcast hint: their size is set by the business, not by the data volume.
-    ``dim_sku`` and ``dim_promotion`` grow with the catalogue and are left to
-    the optimizer, which broadcasts them only below its size threshold.
+    No table carries a broadcast hint.  The optimizer broadcasts a dimension
+    only when its estimated size (from the files, after column pruning) is
+    under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution
+    re-checks the real size at run time; a dimension above the threshold is
+    joined by a sort-merge join instead.  Hierarchy, account and version
+    tables stay far below it, while ``dim_sku`` and ``dim_promotion``, which
+    grow with the catalogue, fall back safely when they outgrow it.
     """
 
     spark: SparkSession
@@ -50,8 +52,7 @@ class Warehouse:
     path_format: str = "{root}/{table}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        df = read_table(self.spark, self.root, name, self.path_format)
-        return F.broadcast(df) if name in FIXED_DIMENSIONS else df
+        return read_table(self.spark, self.root, name, self.path_format)
 
     # Facts as loaded.
     @cached_property

@@ -26,9 +26,7 @@ def accuracy_sums(snapshots: DataFrame, version: DataFrame) -> DataFrame:
         "version_id", "lag_months"
     )
     err = F.col("forecast_error_pct")
-    rows = snapshots.where((F.col("actual_units") > 0) & err.isNotNull()).join(
-        F.broadcast(lagged), "version_id"
-    )
+    rows = snapshots.where((F.col("actual_units") > 0) & err.isNotNull()).join(lagged, "version_id")
     return rows.groupBy("version_id", "lag_months").agg(
         F.count("*").alias("snapshots"),
         F.sum(F.abs(err)).alias("abs_error_sum"),

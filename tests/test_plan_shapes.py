@@ -43,7 +43,23 @@ def test_year_and_version_filters_reach_the_scan(spark, root):
     assert "sell_through_units" not in scan
 
 
-def test_fixed_dimensions_are_broadcast(spark, root):
+def test_small_dimensions_are_broadcast_by_their_size(spark, root):
     wh = Warehouse(spark, root)
     rows = plan_ops.filter_plan(wh.current_plan, wh.sku, wh.account)
     assert "BroadcastHashJoin" in _plan_text(rows)
+
+
+def test_dimensions_above_the_threshold_are_not_forced_into_a_broadcast(spark, root):
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")
+    saved = {k: spark.conf.get(k) for k in keys}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        wh = Warehouse(spark, root)
+        rows = plan_ops.filter_plan(wh.current_plan, wh.sku, wh.account)
+        text = _plan_text(rows)
+        assert "BroadcastHashJoin" not in text and "SortMergeJoin" in text
+        assert rows.count() > 0
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
