@@ -99,6 +99,7 @@ def stat_forecast(
     last_target: tuple[int, int],
     min_history: int = 12,
     index_years: int = 4,
+    clean_history: bool = True,
 ) -> DataFrame:
     """Level times seasonal index: a forecast per pair for the target months.
 
@@ -109,16 +110,35 @@ def stat_forecast(
     copies one noisy month from a year earlier, both parts average many
     months.  Forecasts are never negative.  Pairs need ``min_history``
     training months.
+
+    With ``clean_history`` the model is fitted on :func:`corrected_history`
+    of the training months alone (promotion lift removed, outliers clipped),
+    so nothing from the forecast months leaks into the bounds.
     """
     end = train_end[0] * 12 + train_end[1]
     lo = first_target[0] * 12 + first_target[1]
     hi = last_target[0] * 12 + last_target[1]
     t = month_index(F.col("fiscal_year"), F.col("fiscal_month"))
-    history = (
-        actuals.where(F.col("key_account_id").isNotNull() & F.col("sell_in_units").isNotNull())
-        .select(*PAIR, t.alias("t"), F.col("sell_in_units").alias("x"))
-        .where(F.col("t") <= end)
-    )
+    training = actuals.where(
+        F.col("key_account_id").isNotNull() & F.col("sell_in_units").isNotNull() & (t <= end)
+    )
+    units = F.col("sell_in_units")
+    if clean_history:
+        uplift = (
+            F.col("promo_uplift_units") if "promo_uplift_units" in training.columns else F.lit(None)
+        )
+        training = corrected_history(
+            training.select(
+                *PAIR,
+                "fiscal_year",
+                "fiscal_month",
+                "sell_in_units",
+                uplift.cast("double").alias("promo_uplift_units"),
+                F.lit(None).cast("double").alias("corrected_history_units"),
+            )
+        )
+        units = F.col("corrected_units")
+    history = training.select(*PAIR, t.alias("t"), units.alias("x"))
     stats = history.groupBy(*PAIR).agg(
         F.count("*").alias("_months"),
         F.avg(F.when(F.col("t") > end - 12, F.col("x"))).alias("_recent"),

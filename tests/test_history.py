@@ -112,3 +112,21 @@ def test_corrected_history_never_adds_or_drops_months(spark, root):
     assert clipped.where(
         (F.col("corrected_units") != F.col("lower_bound")) & (F.col("corrected_units") != F.col("upper_bound"))
     ).count() == 0
+
+
+def test_cleaned_fit_ignores_the_forecast_months(spark, root):
+    actuals = derive.monthly_actuals(Warehouse(spark, root).current_plan).where(
+        F.col("key_account_id").isNotNull()
+    )
+    # Inflate every actual after the training end: a fit that looked at them would move.
+    inflated = actuals.withColumn(
+        "sell_in_units",
+        F.when(F.col("fiscal_year") >= 2026, F.col("sell_in_units") * 1000).otherwise(F.col("sell_in_units")),
+    )
+    keys = ["sku_id", "key_account_id", "fiscal_year", "fiscal_month"]
+    sku = Warehouse(spark, root).sku
+    a = forecasting.stat_forecast(actuals, sku, (2025, 12), (2026, 1), (2026, 5))
+    b = forecasting.stat_forecast(inflated, sku, (2025, 12), (2026, 1), (2026, 5))
+    joined = a.join(b.withColumnRenamed("forecast_units", "other"), keys, "full")
+    assert joined.count() == a.count() > 0
+    assert joined.where(F.abs(F.col("forecast_units") - F.col("other")) > 1e-9).count() == 0
