@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plandesk.operators import plan as ops
+from plandesk.operators import segments
 from plandesk.operators.current import current_rows
 from plandesk.plans._sql import CURRENT_PLAN
 from plandesk.sources.schemas import GRAINS
@@ -203,6 +204,39 @@ GROUP BY ALL
 """
 
 
+def sku_abc_xyz(
+    spark: SparkSession, root: str, as_of: tuple[int, int] = (2025, 12), months: int = 12
+) -> DataFrame:
+    """ABC class by volume share and XYZ class by demand variability for each SKU, 2025."""
+    return segments.abc_xyz_segments(Warehouse(spark, root).current_plan, as_of, months)
+
+
+SKU_ABC_XYZ_SQL = f"""WITH {CURRENT_PLAN},
+m AS (
+  SELECT sku_id, fiscal_year, fiscal_month, sum(sell_in_units) AS u FROM current_plan
+  WHERE version_id = 'LATEST_EST' AND sell_in_units IS NOT NULL AND fiscal_month BETWEEN 1 AND 12
+    AND fiscal_year * 12 + fiscal_month BETWEEN 2025 * 12 + 1 AND 2025 * 12 + 12
+  GROUP BY ALL),
+s AS (SELECT sku_id, sum(u) AS units, sum(u * u) AS sq FROM m GROUP BY sku_id HAVING sum(u) > 0),
+c AS (
+  SELECT sku_id, units,
+         sqrt(greatest(sq / 12.0 - (units / 12.0) * (units / 12.0), 0)) / (units / 12.0) AS cv
+  FROM s),
+r AS (
+  SELECT *, units / sum(units) OVER () AS share,
+         row_number() OVER (ORDER BY units DESC, sku_id) AS rank,
+         sum(units) OVER (ORDER BY units DESC, sku_id ROWS UNBOUNDED PRECEDING)
+           / sum(units) OVER () AS cumulative_share
+  FROM c)
+SELECT sku_id, units, share, rank, cumulative_share,
+       CASE WHEN cumulative_share - share < 0.8 THEN 'A'
+            WHEN cumulative_share - share < 0.95 THEN 'B' ELSE 'C' END AS abc_class,
+       cv,
+       CASE WHEN cv <= 0.5 THEN 'X' WHEN cv <= 1.0 THEN 'Y' ELSE 'Z' END AS xyz_class
+FROM r
+"""
+
+
 def plan_kpis(
     spark: SparkSession,
     root: str,

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from plandesk.operators._common import ranked_top
+from plandesk.operators._common import ranked_top, running_total
 
 
 def _brute_ranks(rows):
@@ -40,3 +40,17 @@ def test_cut_and_full_numbering_agree(spark):
     full = {r["sku_id"]: r["rank"] for r in ranked_top(df, order, None).collect()}
     cut = {r["sku_id"]: r["rank"] for r in ranked_top(df, order, 10).collect()}
     assert cut == {k: v for k, v in full.items() if v <= 10}
+
+
+def test_running_total_matches_brute_force(spark):
+    rows = [(f"S{i:03d}", float((i * 31) % 17) if i % 13 else None) for i in range(300)]
+    df = spark.createDataFrame(rows, "sku_id string, units double").repartition(7)
+    order = [F.col("units").desc_nulls_last(), F.col("sku_id")]
+    got = {r["sku_id"]: (r["rank"], r["running_total"]) for r in running_total(df, order, "units").collect()}
+    ranks = _brute_ranks(rows)
+    by_rank = sorted(rows, key=lambda r: ranks[r[0]])
+    total = 0.0
+    for sku, units in by_rank:
+        total += units or 0.0
+        assert got[sku][0] == ranks[sku]
+        assert abs(got[sku][1] - total) < 1e-9
