@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plandesk.functions.fiscal import fiscal_fields
 from plandesk.functions.numeric import round_half_up
+from plandesk.operators._common import ranked_top
 from plandesk.sources.schemas import FINANCIAL_VERSIONS
 
 # Budget bias on seeded statistical forecasts: 20 % over actuals in a SKU's
@@ -415,28 +416,24 @@ def expand_promotions(
     ``templates``: template_order, name, promotion_type, key_account_id,
     start_month, end_month, expected_lift_pct.  ``template_skus``:
     template_order, sku_order, sku_id.  Rows are numbered in year, template,
-    SKU order as ``PROMO-0001`` ...; each number is computed from per-template
-    offsets (a window over the template counts, one row per template), so no
-    global sort of the output is needed.  A promotion runs from day 1 of the
-    first month to day 30 of the last (capped at month 12), or day 28 when
-    that month is February.
+    SKU order as ``PROMO-0001`` ...: a SKU's number within a year is its
+    position among all template SKUs in (template, SKU order, SKU) order, a
+    distributed ranking (see :func:`ranked_top`), so a template that lists
+    most of the catalogue is never numbered in one task.  A promotion runs
+    from day 1 of the first month to day 30 of the last (capped at month 12),
+    or day 28 when that month is February.
     """
-    counts = template_skus.groupBy("template_order").agg(F.count("*").alias("_n"))
-    offsets = counts.select(
-        "template_order",
-        (F.sum("_n").over(Window.orderBy("template_order")) - F.col("_n")).alias("_offset"),
-    )
     per_year = template_skus.agg(F.count("*")).scalar()
-    numbered = template_skus.withColumn(
-        "_pos",
-        F.row_number().over(Window.partitionBy("template_order").orderBy("sku_order", "sku_id")),
+    numbered = ranked_top(
+        template_skus,
+        [F.col("template_order"), F.col("sku_order"), F.col("sku_id")],
+        None,
+        rank="_pos",
     )
-    rows = (
-        numbered.join(offsets, "template_order")
-        .join(templates, "template_order")
-        .select("*", F.posexplode(F.array(*[F.lit(int(y)) for y in years])).alias("_y_idx", "year"))
+    rows = numbered.join(templates, "template_order").select(
+        "*", F.posexplode(F.array(*[F.lit(int(y)) for y in years])).alias("_y_idx", "year")
     )
-    number = F.col("_y_idx") * per_year + F.col("_offset") + F.col("_pos")
+    number = F.col("_y_idx") * per_year + F.col("_pos")
     end_month = F.least(F.col("end_month"), F.lit(12))
     end_day = F.when(end_month == 2, F.lit(28)).otherwise(F.lit(30))
     return rows.select(
