@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plandesk.functions.numeric import month_index, round_half_up
+from plandesk.functions.numeric import month_index, ratio_or_null, round_half_up
 from plandesk.operators._common import where_equal
 from plandesk.operators.current import distinct_records
 from plandesk.sources.schemas import FINANCIAL_VERSIONS
@@ -449,3 +449,51 @@ def forecast_bias_trend(scored: DataFrame, quarters: int = 4) -> DataFrame:
             "rolling_bias"
         ),
     )
+
+
+def accuracy_by_account(
+    snapshots: DataFrame, version: DataFrame, sku: DataFrame, fiscal_year: int | None = None
+) -> DataFrame:
+    """Forecast accuracy per key account and lag, for the account teams.
+
+    Scorable snapshots as :func:`scored_rows` (copies once, a known lag
+    version and SKU, actual > 0, an error), grouped by account (NULL is a
+    group), version and lag: ``snapshots``; ``wape``, the volume-weighted
+    error sum |actual - forecast| / sum actual over the rows with a
+    forecast; ``mape`` and ``mean_bias`` from the recorded error fractions;
+    and the total actual and forecast units.  One grouped aggregation,
+    combined map-side, so an account holding a large share of the rows
+    costs no more than the others.
+    """
+    rows = _once(
+        where_equal(snapshots, fiscal_year=fiscal_year).where(
+            (F.col("actual_units") > 0) & _err().isNotNull()
+        ),
+        "sku_id", "key_account_id", "version_id", "actual_units", "forecast_units",
+        "forecast_error_pct",
+    )
+    versions = version.where(F.col("version_type") == "ForecastAccuracy").select(
+        "version_id", "lag_months"
+    )
+    scored = rows.join(versions, "version_id").join(sku.select("sku_id"), "sku_id")
+    has_forecast = F.col("forecast_units").isNotNull()
+    sums = scored.groupBy("key_account_id", "version_id", "lag_months").agg(
+        F.count("*").alias("snapshots"),
+        F.sum(F.abs(F.col("actual_units") - F.col("forecast_units"))).alias("_abs_error"),
+        F.sum(F.when(has_forecast, F.col("actual_units"))).alias("_actual_with_forecast"),
+        F.avg(F.abs(_err())).alias("mape"),
+        F.avg(_err()).alias("mean_bias"),
+        F.sum("actual_units").alias("total_actual_units"),
+        F.sum("forecast_units").alias("total_forecast_units"),
+    )
+    return sums.select(
+        "key_account_id",
+        "version_id",
+        "lag_months",
+        "snapshots",
+        ratio_or_null(F.col("_abs_error"), F.col("_actual_with_forecast")).alias("wape"),
+        "mape",
+        "mean_bias",
+        "total_actual_units",
+        "total_forecast_units",
+    )

@@ -60,6 +60,29 @@ FROM scored GROUP BY version_id, lag_months
 """
 
 
+def accuracy_by_account(spark: SparkSession, root: str, fiscal_year: int = 2024) -> DataFrame:
+    """Forecast accuracy per key account and lag for one year."""
+    wh = Warehouse(spark, root)
+    return ops.accuracy_by_account(wh.snapshots, wh.version, wh.sku, fiscal_year)
+
+
+ACCURACY_BY_ACCOUNT_SQL = f"""WITH {DISTINCT_SNAPSHOTS},
+scored AS (
+  SELECT snap.*, v.lag_months FROM snap
+  JOIN dim_version v ON snap.version_id = v.version_id
+  JOIN dim_sku s ON snap.sku_id = s.sku_id
+  WHERE v.version_type = 'ForecastAccuracy' AND snap.fiscal_year = 2024
+    AND snap.actual_units > 0 AND snap.forecast_error_pct IS NOT NULL)
+SELECT key_account_id, version_id, lag_months, count(*) AS snapshots,
+       CASE WHEN sum(actual_units) FILTER (WHERE forecast_units IS NOT NULL) > 0
+            THEN sum(abs(actual_units - forecast_units))
+                 / sum(actual_units) FILTER (WHERE forecast_units IS NOT NULL) END AS wape,
+       avg(abs(forecast_error_pct)) AS mape, avg(forecast_error_pct) AS mean_bias,
+       sum(actual_units) AS total_actual_units, sum(forecast_units) AS total_forecast_units
+FROM scored GROUP BY key_account_id, version_id, lag_months
+"""
+
+
 def bias_by_division(
     spark: SparkSession, root: str, fiscal_year: int = 2024, division: str | None = None
 ) -> DataFrame:

@@ -79,3 +79,39 @@ def test_quantiles_are_within_rank_bound(spark):
         target = -(-q * 1000 // 1)
         lo, hi = bisect.bisect_left(values, got) + 1, bisect.bisect_right(values, got)
         assert lo - 10 <= target <= hi + 10
+
+
+def test_accuracy_by_account(spark):
+    df = _snaps(
+        spark,
+        [
+            {"record_id": "a", "actual_units": 100.0, "forecast_units": 120.0, "forecast_error_pct": -0.2},
+            # An exact copy of a counts once.
+            {"record_id": "a", "actual_units": 100.0, "forecast_units": 120.0, "forecast_error_pct": -0.2},
+            {"record_id": "b", "fiscal_month": 2, "actual_units": 50.0, "forecast_units": 45.0,
+             "forecast_error_pct": 0.1},
+            # No forecast: counted, but left out of the volume-weighted error.
+            {"record_id": "c", "fiscal_month": 3, "actual_units": 30.0, "forecast_units": None,
+             "forecast_error_pct": 0.5},
+            {"record_id": "d", "fiscal_month": 4, "actual_units": 0.0, "forecast_units": 5.0},
+            {"record_id": "e", "sku_id": "UNKNOWN", "actual_units": 10.0, "forecast_units": 1.0,
+             "forecast_error_pct": 0.9},
+            {"record_id": "f", "key_account_id": None, "actual_units": 10.0, "forecast_units": 8.0,
+             "forecast_error_pct": 0.2},
+            {"record_id": "g", "fiscal_year": 2023, "actual_units": 10.0, "forecast_units": 1.0,
+             "forecast_error_pct": 0.9},
+            {"record_id": "h", "version_id": "LATEST_EST", "actual_units": 10.0, "forecast_units": 1.0,
+             "forecast_error_pct": 0.9},
+        ],
+    )
+    out = {
+        (r.key_account_id, r.version_id): r
+        for r in accuracy.accuracy_by_account(df, versions(spark), skus(spark, "S1"), 2024).collect()
+    }
+    assert set(out) == {("A1", "LAG1"), (None, "LAG1")}
+    a1 = out[("A1", "LAG1")]
+    assert (a1.snapshots, a1.lag_months, a1.total_actual_units, a1.total_forecast_units) == (3, 1, 180.0, 165.0)
+    assert abs(a1.wape - 25.0 / 150.0) < 1e-12
+    assert abs(a1.mape - 0.8 / 3) < 1e-12 and abs(a1.mean_bias - 0.4 / 3) < 1e-12
+    unknown = out[(None, "LAG1")]
+    assert unknown.snapshots == 1 and abs(unknown.wape - 0.2) < 1e-12
