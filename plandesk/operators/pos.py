@@ -18,7 +18,7 @@ Weekly to monthly has three modes, one operator each:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plandesk.functions.fiscal import fiscal_fields, proration_factor, split_week_fields
@@ -365,6 +365,49 @@ def sell_through_by_account(
     )
 
 
+def pos_demand_spikes(
+    pos: DataFrame, weeks: int = 8, min_weeks: int = 4, threshold: float = 3.0
+) -> DataFrame:
+    """POS weeks far from the pair's recent norm: demand shifts or feed errors.
+
+    ``pos`` holds current rows.  For each SKU-account pair (a NULL account is
+    a pair of its own) the weeks with known units are taken in date order;
+    a week's norm is the mean and sample standard deviation of the pair's
+    previous ``weeks`` such weeks.  With at least ``min_weeks`` of them and a
+    positive deviation, ``z_score`` = (units - mean) / deviation, and weeks
+    with ``|z_score| > threshold`` are returned as a 'spike' or a 'drop'.
+
+    The window runs per pair over one row per week, so its size is set by
+    the calendar; a large account spreads over its many pairs.
+    """
+    pair = Window.partitionBy("sku_id", "key_account_id").orderBy("date_id")
+    before = pair.rowsBetween(-weeks, -1)
+    rows = pos.where(F.col("pos_units").isNotNull() & F.col("date_id").isNotNull()).select(
+        "sku_id",
+        "key_account_id",
+        "date_id",
+        "pos_units",
+        F.count("pos_units").over(before).alias("prior_weeks"),
+        F.avg("pos_units").over(before).alias("trailing_mean"),
+        F.stddev_samp("pos_units").over(before).alias("trailing_std"),
+    )
+    z = (F.col("pos_units") - F.col("trailing_mean")) / F.col("trailing_std")
+    scored = rows.where(
+        (F.col("prior_weeks") >= min_weeks) & (F.col("trailing_std") > 0)
+    ).withColumn("z_score", z)
+    return scored.where(F.abs(F.col("z_score")) > threshold).select(
+        "sku_id",
+        "key_account_id",
+        "date_id",
+        "pos_units",
+        "prior_weeks",
+        "trailing_mean",
+        "trailing_std",
+        "z_score",
+        F.when(F.col("z_score") > 0, F.lit("spike")).otherwise(F.lit("drop")).alias("direction"),
+    )
+
+
 def _days_since_epoch_utc(ts: F.Column) -> F.Column:
     return F.floor(F.unix_seconds(ts) / F.lit(86400))
 

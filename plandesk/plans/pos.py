@@ -195,6 +195,28 @@ FROM per_account
 """
 
 
+def pos_demand_spikes(spark: SparkSession, root: str) -> DataFrame:
+    """POS weeks more than three deviations from the pair's previous eight weeks."""
+    return ops.pos_demand_spikes(Warehouse(spark, root).current_pos)
+
+
+POS_DEMAND_SPIKES_SQL = f"""WITH {CURRENT_POS},
+w AS (
+  SELECT sku_id, key_account_id, date_id, pos_units,
+    count(pos_units) OVER p AS prior_weeks,
+    avg(pos_units) OVER p AS trailing_mean,
+    stddev_samp(pos_units) OVER p AS trailing_std
+  FROM current_pos WHERE pos_units IS NOT NULL AND date_id IS NOT NULL
+  WINDOW p AS (PARTITION BY sku_id, key_account_id ORDER BY date_id
+               ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING)),
+z AS (
+  SELECT *, (pos_units - trailing_mean) / trailing_std AS z_score FROM w
+  WHERE prior_weeks >= 4 AND trailing_std > 0)
+SELECT *, CASE WHEN z_score > 0 THEN 'spike' ELSE 'drop' END AS direction
+FROM z WHERE abs(z_score) > 3
+"""
+
+
 def pos_late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     """Per POS week: rows, late rows, resent rows and the longest delay."""
     return ops.pos_late_arrival_report(Warehouse(spark, root).pos)

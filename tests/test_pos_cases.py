@@ -166,3 +166,27 @@ def test_sell_through_by_account_quarters(spark):
 
     unknown = out[(None, 1)]
     assert (unknown.skus, unknown.pos_units, unknown.end_inventory_units) == (1, 7.0, 5.0)
+
+
+def test_demand_spikes_and_drops(spark):
+    start = dt.date(2024, 1, 1)
+    rows = []
+    for i, units in enumerate([10.0, 12.0, 10.0, None, 12.0, 10.0, 12.0, 10.0, 12.0, 100.0]):
+        rows.append({"date_id": start + dt.timedelta(weeks=i), "pos_units": units})
+    for i, units in enumerate([100.0, 102.0, 100.0, 102.0, 100.0, 102.0, 0.0]):
+        rows.append({"sku_id": "S2", "date_id": start + dt.timedelta(weeks=i), "pos_units": units})
+    # Flat demand has no spread to measure against, and three weeks are too few.
+    for i, units in enumerate([5.0] * 6 + [50.0]):
+        rows.append({"sku_id": "S3", "date_id": start + dt.timedelta(weeks=i), "pos_units": units})
+    for i, units in enumerate([1.0, 2.0, 1.0, 90.0]):
+        rows.append({"sku_id": "S4", "date_id": start + dt.timedelta(weeks=i), "pos_units": units})
+    out = {r.sku_id: r for r in pos.pos_demand_spikes(_pos(spark, rows)).collect()}
+    assert set(out) == {"S1", "S2"}
+    spike = out["S1"]
+    # The null week is skipped: the eight weeks before are 10, 12 alternating.
+    assert (spike.date_id, spike.prior_weeks, spike.direction) == (dt.date(2024, 3, 4), 8, "spike")
+    assert spike.trailing_mean == 11.0 and abs(spike.trailing_std - (8 / 7) ** 0.5) < 1e-12
+    assert abs(spike.z_score - 89.0 / (8 / 7) ** 0.5) < 1e-9
+    drop = out["S2"]
+    assert (drop.prior_weeks, drop.direction) == (6, "drop")
+    assert abs(drop.z_score + 101.0 / (6 / 5) ** 0.5) < 1e-9
