@@ -211,3 +211,79 @@ def yoy_growth_by_division(
     return with_prior.withColumn(
         "growth", ratio_or_null(F.col("forecast_units"), F.col("prior_units")) - 1
     )
+
+
+def price_volume_mix(
+    plan: DataFrame,
+    sku: DataFrame,
+    fiscal_year: int,
+    base_version: str = "BUDGET",
+    compare_version: str = "LATEST_EST",
+    division: str | None = None,
+) -> DataFrame:
+    """Bridge of forecast dollars from one version to another per division.
+
+    Per SKU and version, units and dollars are the year's sums of
+    ``total_forecast_units`` and ``total_forecast_dollars`` (NULL read as 0)
+    and the price is dollars over units; a SKU is *in* a version when its
+    units are positive.  Over the SKUs in both versions, with base units u_a
+    at price p_a, compared units u_b at price p_b, and the base mean price
+    P = sum(u_a p_a) / sum(u_a):
+
+    * ``volume_effect`` = (sum u_b - sum u_a) * P -- more or fewer units;
+    * ``mix_effect`` = sum(u_b p_a) - sum(u_b) * P -- units shifting to
+      dearer or cheaper SKUs;
+    * ``price_effect`` = sum(u_b (p_b - p_a)) -- price changes;
+    * ``new_sku_effect`` -- the dollar change of SKUs without base units
+      (their compared dollars, as a rule);
+    * ``lost_sku_effect`` -- the dollar change of SKUs with base units but
+      none compared (minus their base dollars, as a rule).
+
+    The five effects add up to ``compare_dollars - base_dollars``.  Versions
+    are compared with a conditional aggregation per SKU (one shuffle of the
+    plan), then summed per division.
+    """
+    rows = _version_rows(plan, sku, fiscal_year, [base_version, compare_version], division)
+    units = F.coalesce(F.col("total_forecast_units"), F.lit(0.0))
+    dollars = F.coalesce(F.col("total_forecast_dollars"), F.lit(0.0))
+    is_base = F.col("version_id") == base_version
+    is_compare = F.col("version_id") == compare_version
+    per_sku = rows.groupBy("division_id", "sku_id").agg(
+        F.coalesce(sum_when(is_base, units), F.lit(0.0)).alias("_ua"),
+        F.coalesce(sum_when(is_base, dollars), F.lit(0.0)).alias("_da"),
+        F.coalesce(sum_when(is_compare, units), F.lit(0.0)).alias("_ub"),
+        F.coalesce(sum_when(is_compare, dollars), F.lit(0.0)).alias("_db"),
+    )
+    in_a = F.col("_ua") > 0
+    in_b = F.col("_ub") > 0
+    both = in_a & in_b
+    price_a = F.col("_da") / F.col("_ua")
+    price_b = F.col("_db") / F.col("_ub")
+    sums = per_sku.groupBy("division_id").agg(
+        F.sum("_da").alias("base_dollars"),
+        F.sum("_db").alias("compare_dollars"),
+        F.coalesce(sum_when(both, F.col("_ua")), F.lit(0.0)).alias("_common_ua"),
+        F.coalesce(sum_when(both, F.col("_ub")), F.lit(0.0)).alias("_common_ub"),
+        F.coalesce(sum_when(both, F.col("_da")), F.lit(0.0)).alias("_common_da"),
+        F.coalesce(sum_when(both, F.col("_ub") * price_a), F.lit(0.0)).alias("_ub_at_pa"),
+        F.coalesce(sum_when(both, F.col("_ub") * (price_b - price_a)), F.lit(0.0)).alias("price_effect"),
+        F.coalesce(sum_when(~in_a, F.col("_db") - F.col("_da")), F.lit(0.0)).alias("new_sku_effect"),
+        F.coalesce(sum_when(in_a & ~in_b, F.col("_db") - F.col("_da")), F.lit(0.0)).alias(
+            "lost_sku_effect"
+        ),
+    )
+    mean_price = F.when(
+        F.col("_common_ua") > 0, F.col("_common_da") / F.col("_common_ua")
+    ).otherwise(F.lit(0.0))
+    return sums.select(
+        "division_id",
+        F.lit(base_version).alias("base_version"),
+        F.lit(compare_version).alias("compare_version"),
+        "base_dollars",
+        "compare_dollars",
+        ((F.col("_common_ub") - F.col("_common_ua")) * mean_price).alias("volume_effect"),
+        (F.col("_ub_at_pa") - F.col("_common_ub") * mean_price).alias("mix_effect"),
+        "price_effect",
+        "new_sku_effect",
+        "lost_sku_effect",
+    )

@@ -175,3 +175,46 @@ SELECT a.division_id, a.fiscal_year, a.forecast_units, a.sell_in_units,
 FROM y a LEFT JOIN y b
   ON a.division_id IS NOT DISTINCT FROM b.division_id AND b.fiscal_year = a.fiscal_year - 1
 """
+
+
+def price_volume_mix(
+    spark: SparkSession,
+    root: str,
+    fiscal_year: int = 2024,
+    base_version: str = "BUDGET",
+    compare_version: str = "LATEST_EST",
+    division: str | None = None,
+) -> DataFrame:
+    """Budget-to-latest-estimate dollar bridge per division: volume, mix, price, new, lost."""
+    wh = Warehouse(spark, root)
+    return ops.price_volume_mix(
+        wh.current_plan, wh.sku, fiscal_year, base_version, compare_version, division
+    )
+
+
+PRICE_VOLUME_MIX_SQL = f"""WITH {CURRENT_PLAN},
+k AS (
+  SELECT s.division_id, p.sku_id,
+    coalesce(sum(coalesce(total_forecast_units, 0)) FILTER (WHERE version_id = 'BUDGET'), 0) AS ua,
+    coalesce(sum(coalesce(total_forecast_dollars, 0)) FILTER (WHERE version_id = 'BUDGET'), 0) AS da,
+    coalesce(sum(coalesce(total_forecast_units, 0)) FILTER (WHERE version_id = 'LATEST_EST'), 0) AS ub,
+    coalesce(sum(coalesce(total_forecast_dollars, 0)) FILTER (WHERE version_id = 'LATEST_EST'), 0) AS db
+  FROM current_plan p JOIN dim_sku s ON p.sku_id = s.sku_id
+  WHERE p.fiscal_year = 2024 AND p.version_id IN ('BUDGET', 'LATEST_EST')
+  GROUP BY s.division_id, p.sku_id),
+d AS (
+  SELECT division_id, sum(da) AS base_dollars, sum(db) AS compare_dollars,
+    coalesce(sum(ua) FILTER (WHERE ua > 0 AND ub > 0), 0) AS cua,
+    coalesce(sum(ub) FILTER (WHERE ua > 0 AND ub > 0), 0) AS cub,
+    coalesce(sum(da) FILTER (WHERE ua > 0 AND ub > 0), 0) AS cda,
+    coalesce(sum(ub * da / ua) FILTER (WHERE ua > 0 AND ub > 0), 0) AS ub_at_pa,
+    coalesce(sum(ub * (db / ub - da / ua)) FILTER (WHERE ua > 0 AND ub > 0), 0) AS price_effect,
+    coalesce(sum(db - da) FILTER (WHERE NOT ua > 0), 0) AS new_sku_effect,
+    coalesce(sum(db - da) FILTER (WHERE ua > 0 AND NOT ub > 0), 0) AS lost_sku_effect
+  FROM k GROUP BY division_id),
+m AS (SELECT *, CASE WHEN cua > 0 THEN cda / cua ELSE 0 END AS mean_price FROM d)
+SELECT division_id, 'BUDGET' AS base_version, 'LATEST_EST' AS compare_version,
+       base_dollars, compare_dollars, (cub - cua) * mean_price AS volume_effect,
+       ub_at_pa - cub * mean_price AS mix_effect, price_effect, new_sku_effect, lost_sku_effect
+FROM m
+"""

@@ -1,6 +1,7 @@
 """Plan summaries, rankings and version reconciliation on hand-worked cases."""
 
 from plandesk.operators import plan, reconcile
+from plandesk.sources.warehouse import Warehouse
 from tests.builders import accounts, skus, table, versions
 
 
@@ -112,3 +113,46 @@ def test_filters_are_exact_and_empty_means_none(spark):
     assert plan.filter_plan(df, sku, acct, division="DIV-01").count() == 1
     assert plan.filter_plan(df, sku, acct, division="", version_id=None).count() == 2
     assert plan.filter_plan(df, sku, acct, version_id="latest_est").count() == 0
+
+
+def _bridge_rows(spark):
+    def row(sku, version, units, dollars, **extra):
+        return {"sku_id": sku, "version_id": version, "total_forecast_units": units,
+                "total_forecast_dollars": dollars, **extra}
+
+    return _rows(
+        spark,
+        [
+            row("S1", "BUDGET", 100.0, 1000.0),
+            row("S1", "LATEST_EST", 60.0, 660.0),
+            row("S1", "LATEST_EST", 60.0, 660.0, fiscal_month=2),
+            row("S2", "BUDGET", 100.0, 500.0),
+            row("S2", "LATEST_EST", 80.0, 400.0),
+            row("S3", "LATEST_EST", 10.0, 300.0),
+            row("S4", "BUDGET", 50.0, 250.0),
+            row("S1", "LE1", 999.0, 9999.0),
+            row("S1", "BUDGET", 999.0, 9999.0, fiscal_year=2023),
+        ],
+    )
+
+
+def test_price_volume_mix_bridge(spark):
+    out = reconcile.price_volume_mix(_bridge_rows(spark), skus(spark, "S1", "S2", "S3", "S4"), 2024).collect()
+    assert len(out) == 1
+    r = out[0]
+    assert (r.division_id, r.base_version, r.compare_version) == ("DIV-01", "BUDGET", "LATEST_EST")
+    assert (r.base_dollars, r.compare_dollars) == (1750.0, 2020.0)
+    # Common SKUs S1 and S2: 200 units either way at a base mean price of 7.5.
+    assert r.volume_effect == 0.0
+    assert abs(r.mix_effect - 100.0) < 1e-9  # 120 * 10 + 80 * 5 - 200 * 7.5
+    assert abs(r.price_effect - 120.0) < 1e-9  # S1 rose from 10 to 11
+    assert (r.new_sku_effect, r.lost_sku_effect) == (300.0, -250.0)
+
+
+def test_price_volume_mix_adds_up_on_real_rows(spark, root):
+    wh = Warehouse(spark, root)
+    rows = reconcile.price_volume_mix(wh.current_plan, wh.sku, 2024).collect()
+    assert rows
+    for r in rows:
+        effects = r.volume_effect + r.mix_effect + r.price_effect + r.new_sku_effect + r.lost_sku_effect
+        assert abs(effects - (r.compare_dollars - r.base_dollars)) <= 1e-6 * max(1.0, abs(r.base_dollars))
