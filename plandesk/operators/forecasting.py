@@ -1,6 +1,6 @@
-"""Demand history: seasonal profiles, smoothed levels and a statistical forecast.
+"""Demand history: seasonal profiles, smoothed levels, corrected history and a statistical forecast.
 
-All three work on monthly actuals per SKU-account pair (see
+All of them work on monthly actuals per SKU-account pair (see
 :func:`plandesk.operators.derive.monthly_actuals`) and stay in built-in
 expressions: a pair's history is never gathered into one Python object.
 """
