@@ -1,4 +1,4 @@
-"""Demand history: seasonal profiles, smoothed levels, corrected history and a statistical forecast.
+"""Demand history: seasonal profiles, smoothed levels, cleaned history, forecasts.
 
 All of them work on monthly actuals per SKU-account pair (see
 :func:`plandesk.operators.derive.monthly_actuals`) and stay in built-in
