@@ -408,6 +408,120 @@ def pos_demand_spikes(
     )
 
 
+def inventory_projection(
+    pos: DataFrame,
+    plan: DataFrame,
+    weeks_ahead: int = 13,
+    rate_weeks: int = 8,
+    version_id: str = "LATEST_EST",
+) -> DataFrame:
+    """Projected on-hand units per SKU-account for the weeks after the last report.
+
+    ``pos`` and ``plan`` are current rows; pairs need a SKU and an account.
+    A pair starts from its latest POS week with a reported inventory
+    (``start_date``, that inventory).  Each following week (Mondays
+    ``start_date`` + 7, + 14, ... for ``weeks_ahead`` weeks):
+
+    * ``receipts_units`` -- the pair's planned monthly sell-in of
+      ``version_id`` (sell-in where known, else total forecast units, NULL
+      read as 0) spread evenly over the days of its month, summed over the
+      week's seven days;
+    * ``expected_pos_units`` -- the mean POS units of the pair's last
+      ``rate_weeks`` weeks with known units up to ``start_date``, never
+      below 0 (0 without such weeks);
+    * ``projected_on_hand`` -- the start inventory plus receipts less
+      expected POS through that week, and ``stockout`` when it is below 0.
+
+    The current POS is read once and shuffled once by pair; its windows see
+    one row per week of a pair, so their size is set by the calendar.  The
+    running balance is a window over at most ``weeks_ahead`` rows of a pair.
+    """
+    pair = ["sku_id", "key_account_id"]
+    inventory = F.col("inventory_on_hand_units")
+    known = pos.where(
+        F.col("sku_id").isNotNull() & F.col("key_account_id").isNotNull() & F.col("date_id").isNotNull()
+    ).select(*pair, "date_id", "pos_units", "inventory_on_hand_units")
+    # One pass per pair: the latest week with an inventory is the start, and
+    # weeks with known units on or before it are numbered latest first.
+    whole_pair = Window.partitionBy(*pair)
+    latest_first = (
+        Window.partitionBy(*pair)
+        .orderBy(F.col("date_id").desc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    marked = known.withColumn(
+        "_start", F.max(F.when(inventory.isNotNull(), F.col("date_id"))).over(whole_pair)
+    )
+    counted = F.col("pos_units").isNotNull() & (F.col("date_id") <= F.col("_start"))
+    marked = marked.withColumn(
+        "_recent", F.sum(F.when(counted, F.lit(1)).otherwise(F.lit(0))).over(latest_first)
+    )
+    starts = (
+        marked.where(F.col("_start").isNotNull())
+        .groupBy(*pair)
+        .agg(
+            F.max("_start").alias("start_date"),
+            F.max_by("inventory_on_hand_units", F.when(inventory.isNotNull(), F.col("date_id"))).alias(
+                "start_on_hand"
+            ),
+            F.avg(F.when(counted & (F.col("_recent") <= rate_weeks), F.col("pos_units"))).alias("_rate"),
+        )
+    )
+    weeks = starts.select(
+        *pair,
+        "start_date",
+        "start_on_hand",
+        F.coalesce(F.greatest(F.col("_rate"), F.lit(0.0)), F.lit(0.0)).alias("expected_pos_units"),
+        F.explode(F.sequence(F.lit(1), F.lit(weeks_ahead))).alias("week_index"),
+    ).withColumn("week_start", F.date_add(F.col("start_date"), F.col("week_index") * 7))
+    monthly = plan.where(
+        (F.col("version_id") == version_id) & F.col("fiscal_month").between(1, 12)
+    ).select(
+        *pair,
+        F.col("fiscal_year").alias("_y"),
+        F.col("fiscal_month").alias("_m"),
+        F.coalesce(F.col("sell_in_units"), F.col("total_forecast_units"), F.lit(0.0)).alias("_units"),
+    )
+    week_columns = [*pair, "week_index", "start_date", "week_start", "start_on_hand", "expected_pos_units"]
+    shares = weeks.select(
+        *week_columns, F.explode(month_shares(F.col("week_start"))).alias("_share")
+    ).select(
+        *week_columns,
+        F.col("_share.y").cast("bigint").alias("_y"),
+        F.col("_share.m").cast("bigint").alias("_m"),
+        F.col("_share.d").alias("_days"),
+    )
+    month_days = F.dayofmonth(F.last_day(F.make_date(F.col("_y"), F.col("_m"), F.lit(1))))
+    # The week's own columns ride along in the grouping; each is fixed by the pair and week.
+    receipts = (
+        shares.join(monthly, [*pair, "_y", "_m"], "left")
+        .groupBy(*week_columns)
+        .agg(
+            F.coalesce(
+                F.sum(F.col("_units") * F.col("_days") / month_days), F.lit(0.0)
+            ).alias("receipts_units")
+        )
+    )
+    through = (
+        Window.partitionBy(*pair)
+        .orderBy("week_index")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    balance = F.col("start_on_hand") + F.sum(
+        F.col("receipts_units") - F.col("expected_pos_units")
+    ).over(through)
+    return receipts.withColumn("projected_on_hand", balance).select(
+        *pair,
+        "start_date",
+        F.col("week_index").cast("int").alias("week_index"),
+        "week_start",
+        "receipts_units",
+        "expected_pos_units",
+        "projected_on_hand",
+        (F.col("projected_on_hand") < 0).alias("stockout"),
+    )
+
+
 def _days_since_epoch_utc(ts: F.Column) -> F.Column:
     return F.floor(F.unix_seconds(ts) / F.lit(86400))
 

@@ -217,6 +217,59 @@ FROM z WHERE abs(z_score) > 3
 """
 
 
+def inventory_projection(spark: SparkSession, root: str) -> DataFrame:
+    """Thirteen weeks of projected on-hand per SKU-account after its last inventory report."""
+    wh = Warehouse(spark, root)
+    return ops.inventory_projection(wh.current_pos, wh.current_plan)
+
+
+INVENTORY_PROJECTION_SQL = f"""WITH {CURRENT_POS}, {CURRENT_PLAN},
+known AS (
+  SELECT * FROM current_pos
+  WHERE sku_id IS NOT NULL AND key_account_id IS NOT NULL AND date_id IS NOT NULL),
+st AS (
+  SELECT sku_id, key_account_id, max(date_id) AS start_date,
+         arg_max(inventory_on_hand_units, date_id) AS start_on_hand
+  FROM known WHERE inventory_on_hand_units IS NOT NULL GROUP BY ALL),
+lastw AS (
+  SELECT k.sku_id, k.key_account_id, k.pos_units,
+         row_number() OVER (PARTITION BY k.sku_id, k.key_account_id ORDER BY k.date_id DESC) AS rn
+  FROM known k JOIN st USING (sku_id, key_account_id)
+  WHERE k.pos_units IS NOT NULL AND k.date_id <= st.start_date),
+rate AS (SELECT sku_id, key_account_id, avg(pos_units) AS r FROM lastw WHERE rn <= 8 GROUP BY ALL),
+wk AS (
+  SELECT st.*, coalesce(greatest(rate.r, 0), 0) AS expected_pos_units, h AS week_index,
+         (st.start_date + (7 * h)::INT)::DATE AS week_start
+  FROM st LEFT JOIN rate USING (sku_id, key_account_id), range(1, 14) t(h)),
+sh AS (
+  SELECT *, least(last_day(week_start) - week_start + 1, 7) AS first_days FROM wk),
+parts AS (
+  SELECT sku_id, key_account_id, week_index, year(week_start) AS y, month(week_start) AS m,
+         first_days AS days FROM sh
+  UNION ALL
+  SELECT sku_id, key_account_id, week_index, year(week_start + 6), month(week_start + 6),
+         7 - first_days FROM sh WHERE first_days < 7),
+mp AS (
+  SELECT sku_id, key_account_id, fiscal_year AS y, fiscal_month AS m,
+         coalesce(sell_in_units, total_forecast_units, 0) AS units
+  FROM current_plan WHERE version_id = 'LATEST_EST' AND fiscal_month BETWEEN 1 AND 12),
+rc AS (
+  SELECT p.sku_id, p.key_account_id, p.week_index,
+         coalesce(sum(mp.units * p.days / day(last_day(make_date(p.y, p.m, 1)))), 0) AS receipts_units
+  FROM parts p LEFT JOIN mp ON p.sku_id = mp.sku_id AND p.key_account_id = mp.key_account_id
+    AND p.y = mp.y AND p.m = mp.m
+  GROUP BY ALL),
+j AS (
+  SELECT wk.sku_id, wk.key_account_id, wk.start_date, wk.week_index::INT AS week_index,
+         wk.week_start, rc.receipts_units, wk.expected_pos_units,
+         wk.start_on_hand + sum(rc.receipts_units - wk.expected_pos_units) OVER (
+           PARTITION BY wk.sku_id, wk.key_account_id ORDER BY wk.week_index
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS projected_on_hand
+  FROM wk JOIN rc USING (sku_id, key_account_id, week_index))
+SELECT *, projected_on_hand < 0 AS stockout FROM j
+"""
+
+
 def pos_late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     """Per POS week: rows, late rows, resent rows and the longest delay."""
     return ops.pos_late_arrival_report(Warehouse(spark, root).pos)

@@ -190,3 +190,47 @@ def test_demand_spikes_and_drops(spark):
     drop = out["S2"]
     assert (drop.prior_weeks, drop.direction) == (6, "drop")
     assert abs(drop.z_score + 101.0 / (6 / 5) ** 0.5) < 1e-9
+
+
+def test_inventory_projection(spark):
+    weeks = _pos(
+        spark,
+        [
+            {"date_id": dt.date(2024, 1, 1), "pos_units": 10.0, "inventory_on_hand_units": 100.0},
+            {"date_id": dt.date(2024, 1, 8), "pos_units": 20.0, "inventory_on_hand_units": 90.0},
+            # Later weeks without inventory neither start the projection nor set its rate.
+            {"date_id": dt.date(2024, 1, 15), "pos_units": 30.0},
+            {"date_id": dt.date(2024, 1, 22)},
+            {"sku_id": "S2", "date_id": dt.date(2024, 1, 1), "pos_units": 50.0, "inventory_on_hand_units": 20.0},
+            {"sku_id": "S3", "key_account_id": None, "date_id": dt.date(2024, 1, 1), "pos_units": 5.0,
+             "inventory_on_hand_units": 5.0},
+            {"sku_id": "S4", "date_id": dt.date(2024, 1, 1), "inventory_on_hand_units": 7.0},
+        ],
+    )
+    base = {"sku_id": "S1", "key_account_id": "A1", "fiscal_year": 2024, "version_id": "LATEST_EST"}
+    plan = table(
+        spark,
+        "fact_financial_plan",
+        [
+            {**base, "fiscal_month": 1, "sell_in_units": 31.0, "total_forecast_units": 999.0},
+            # No sell-in yet: the forecast is the planned receipt (29 days in February 2024).
+            {**base, "fiscal_month": 2, "sell_in_units": None, "total_forecast_units": 290.0},
+            {**base, "fiscal_month": 2, "version_id": "BUDGET", "sell_in_units": 9999.0},
+        ],
+    )
+    out = pos.inventory_projection(weeks, plan, weeks_ahead=5).collect()
+    by_pair = {}
+    for r in out:
+        by_pair.setdefault(r.sku_id, []).append(r)
+    assert set(by_pair) == {"S1", "S2", "S4"}
+    s1 = sorted(by_pair["S1"], key=lambda r: r.week_index)
+    assert [r.week_start for r in s1] == [dt.date(2024, 1, 15) + dt.timedelta(weeks=i) for i in range(5)]
+    assert all(r.start_date == dt.date(2024, 1, 8) and r.expected_pos_units == 15.0 for r in s1)
+    receipts = [7.0, 7.0, 43.0, 70.0, 70.0]  # the third week has three January and four February days
+    assert all(abs(r.receipts_units - x) < 1e-9 for r, x in zip(s1, receipts))
+    assert all(abs(r.projected_on_hand - x) < 1e-9 for r, x in zip(s1, [82.0, 74.0, 102.0, 157.0, 212.0]))
+    assert not any(r.stockout for r in s1)
+    s2 = sorted(by_pair["S2"], key=lambda r: r.week_index)
+    assert [r.projected_on_hand for r in s2] == [-30.0, -80.0, -130.0, -180.0, -230.0]
+    assert all(r.stockout and r.receipts_units == 0.0 for r in s2)
+    assert all(r.expected_pos_units == 0.0 and r.projected_on_hand == 7.0 for r in by_pair["S4"])
