@@ -522,6 +522,53 @@ def inventory_projection(
     )
 
 
+def promotion_overlap(promotion: DataFrame, first_day, last_day) -> DataFrame:
+    """Days each promotion shares with other promotions of the same SKU and account.
+
+    Promotions need a SKU, an account, and an end date on or after the
+    start; their windows are clipped to [``first_day``, ``last_day``] (dates
+    or date columns, such as scalar subqueries over the plan's span), so a
+    far-off end date cannot expand beyond the planning calendar.  Per
+    promotion id, SKU and account (repeated rows count once): ``days`` in
+    its clipped window, ``overlap_days`` on which at least one other
+    promotion id of the same SKU and account is active, and
+    ``max_concurrent``, the most promotion ids active on one of its days
+    (1 when it never overlaps).  Every such promotion is returned, so the
+    report doubles as a calendar check; filter ``overlap_days > 0`` for the
+    conflicts.
+
+    Each promotion expands into its days, active promotions are counted per
+    SKU, account and day, and the days join back on that equi-key: the work
+    is linear in promotion-days, and no pair of promotions is ever formed.
+    """
+    pair = ["sku_id", "key_account_id"]
+    start = F.greatest(F.col("start_date"), F.lit(first_day).cast("date"))
+    end = F.least(F.col("end_date"), F.lit(last_day).cast("date"))
+    days = (
+        promotion.where(
+            F.col("promotion_id").isNotNull()
+            & F.col("sku_id").isNotNull()
+            & F.col("key_account_id").isNotNull()
+            & F.col("end_date").isNotNull()
+            & (F.col("end_date") >= F.col("start_date"))
+        )
+        .select("promotion_id", *pair, start.alias("_start"), end.alias("_end"))
+        .where(F.col("_start") <= F.col("_end"))
+        .select("promotion_id", *pair, F.explode(F.sequence("_start", "_end")).alias("day"))
+        .distinct()
+    )
+    active = days.groupBy(*pair, "day").agg(F.count("*").alias("_active"))
+    return (
+        days.join(active, [*pair, "day"])
+        .groupBy("promotion_id", *pair)
+        .agg(
+            F.count("*").alias("days"),
+            F.count(F.when(F.col("_active") >= 2, 1)).alias("overlap_days"),
+            F.max("_active").alias("max_concurrent"),
+        )
+    )
+
+
 def _days_since_epoch_utc(ts: F.Column) -> F.Column:
     return F.floor(F.unix_seconds(ts) / F.lit(86400))
 

@@ -234,3 +234,33 @@ def test_inventory_projection(spark):
     assert [r.projected_on_hand for r in s2] == [-30.0, -80.0, -130.0, -180.0, -230.0]
     assert all(r.stockout and r.receipts_units == 0.0 for r in s2)
     assert all(r.expected_pos_units == 0.0 and r.projected_on_hand == 7.0 for r in by_pair["S4"])
+
+
+def test_promotion_overlap(spark):
+    def promo(pid, start, end, sku="S1", account="A1"):
+        return {"promotion_id": pid, "sku_id": sku, "key_account_id": account,
+                "start_date": start, "end_date": end}
+
+    d = dt.date
+    promos = table(
+        spark,
+        "dim_promotion",
+        [
+            promo("P1", d(2024, 3, 1), d(2024, 3, 10)),
+            promo("P1", d(2024, 3, 1), d(2024, 3, 10)),  # a repeated row counts once
+            promo("P2", d(2024, 3, 8), d(2024, 3, 20)),
+            promo("P3", d(2024, 3, 9), d(2024, 3, 9)),
+            promo("P4", d(2024, 3, 1), d(2024, 3, 31), account="A2"),  # another account
+            promo("P5", d(2024, 12, 20), d(2099, 1, 1)),  # clipped to the last day
+            promo("P6", d(2024, 3, 5), d(2024, 3, 1)),  # ends before it starts
+            promo("P7", d(2024, 3, 5), d(2024, 3, 6), account=None),
+        ],
+    )
+    out = {r.promotion_id: r for r in pos.promotion_overlap(promos, d(2024, 1, 1), d(2024, 12, 31)).collect()}
+    assert set(out) == {"P1", "P2", "P3", "P4", "P5"}
+    # P1 and P2 share 8-10 March; P3 adds a third promotion on the 9th.
+    assert (out["P1"].days, out["P1"].overlap_days, out["P1"].max_concurrent) == (10, 3, 3)
+    assert (out["P2"].days, out["P2"].overlap_days, out["P2"].max_concurrent) == (13, 3, 3)
+    assert (out["P3"].days, out["P3"].overlap_days, out["P3"].max_concurrent) == (1, 1, 3)
+    assert (out["P4"].days, out["P4"].overlap_days, out["P4"].max_concurrent) == (31, 0, 1)
+    assert (out["P5"].days, out["P5"].overlap_days) == (12, 0)
