@@ -63,3 +63,26 @@ def test_dimensions_above_the_threshold_are_not_forced_into_a_broadcast(spark, r
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+# A column only that fact has marks its scan (the location text may be cut short).
+FACT_COLUMN = {"fact_pos_weekly": "date_id#", "fact_financial_plan": "sell_in_units#"}
+
+
+@pytest.mark.parametrize(
+    "name,fact",
+    [
+        ("sell_through_by_account", "fact_pos_weekly"),
+        ("inventory_projection", "fact_pos_weekly"),
+        ("sell_through_by_account", "fact_financial_plan"),
+        ("inventory_projection", "fact_financial_plan"),
+    ],
+)
+def test_reports_read_each_fact_once(spark, root, name, fact):
+    df = getattr(importlib.import_module("plandesk.plans.pos"), name)(spark, root)
+    scans = [
+        line
+        for line in _plan_text(df).splitlines()
+        if "FileScan" in line and FACT_COLUMN[fact] in line
+    ]
+    assert len(scans) == 1, scans
