@@ -24,6 +24,8 @@ SHINGLE_WORDS = 5
 #: probability 0.9996.
 BANDS, BAND_ROWS = 20, 5
 COMPONENTS = BANDS * BAND_ROWS
+#: Components of the finer signatures, of which one bit each is kept.
+FINE = 1024
 #: Texts are hashed together up to so many bytes.
 CHUNK = 2_000_000
 
@@ -80,7 +82,7 @@ def weighted_shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndar
     return text, keys & np.uint64((1 << 48) - 1), n / np.bincount(text, n, len(texts))[text]
 
 
-def signatures(texts: list[str]) -> np.ndarray:
+def signatures(texts: list[str], components: int = COMPONENTS) -> np.ndarray:
     """ProbMinHash signatures, one row of 32-bit components per text; 0 for texts without words.
 
     A shingle's arrivals are a Poisson process with its weight as rate; each
@@ -88,7 +90,7 @@ def signatures(texts: list[str]) -> np.ndarray:
     A shingle stops once it comes later than all its text's components.
     """
     text, shingle, weight = weighted_shingles(texts)
-    first = np.full(len(texts) * COMPONENTS, np.inf)
+    first = np.full(len(texts) * components, np.inf)
     winner = np.zeros(len(first), "uint64")
     time = np.zeros(len(text))
     arrival = 0
@@ -96,14 +98,14 @@ def signatures(texts: list[str]) -> np.ndarray:
         arrival += 1
         draw = _mix(shingle + np.uint64(arrival * int(_ODD) % (1 << 64)))
         time = time - np.log1p((draw >> np.uint64(11)) * -(2.0**-53)) / weight
-        place = text * COMPONENTS + (_mix(draw) % np.uint64(COMPONENTS)).astype("int64")
+        place = text * components + (_mix(draw) % np.uint64(components)).astype("int64")
         np.minimum.at(first, place, time)
         won = first[place] == time
         winner[place[won]] = shingle[won]
-        latest = first.reshape(-1, COMPONENTS).max(axis=1)
+        latest = first.reshape(-1, components).max(axis=1)
         going = time < latest[text]
         text, shingle, weight, time = text[going], shingle[going], weight[going], time[going]
-    return _mix(winner).astype("uint32").view("int32").reshape(-1, COMPONENTS)
+    return _mix(winner).astype("uint32").view("int32").reshape(-1, components)
 
 
 def similarity(a: str, b: str) -> float:
@@ -127,23 +129,31 @@ def similarity(a: str, b: str) -> float:
     return float((1 / (from_here[both] / p[both] + before[both] / q[both])).sum())
 
 
-def sketch(docs: DataFrame) -> DataFrame:
-    """``signature`` of every ``text``, beside its ``node``."""
+def sketch(texts: DataFrame, fine: bool = False) -> DataFrame:
+    """``node`` and ``signature`` of every ``text``; a fine one is an array of 64-bit sets."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sizes = batch["text"].str.len().cumsum() // CHUNK
             for _, part in batch.groupby(sizes):
-                yield part[["node"]].assign(signature=list(signatures(part["text"].tolist())))
+                found = signatures(part["text"].tolist(), FINE if fine else COMPONENTS)
+                if fine:
+                    found = np.packbits(found & 1, axis=1).view("int64")
+                yield part[["node"]].assign(signature=list(found))
 
-    return docs.select("node", "text").mapInPandas(run, "node long, signature array<int>")
+    kind = "long" if fine else "int"
+    return texts.select("node", "text").mapInPandas(run, f"node long, signature array<{kind}>")
+
+
+def texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node`` and ``text`` of each of ``nodes``, once."""
+    texts = texts.join(nodes.select("node").distinct(), "node", "leftsemi")
+    return kept(texts.groupBy("node").agg(F.first("text").alias("text")))
 
 
 def verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose texts are at least ``threshold`` similar."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = texts.join(ends, "node", "leftsemi").groupBy("node").agg(F.first("text").alias("text"))
-    texts = kept(texts)
+    texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), texts)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -166,9 +176,10 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     if they are equal; a null text is a class of its own, named by its id.
 
     Two passes find the links without forming all pairs of a bucket.  First every
-    text is compared with the smallest one in each of its buckets, which joins
+    text is compared with the most central one in each of its buckets, which joins
     large groups of near copies.  Then only those that are still apart from that
-    text are compared with the others in the bucket whose signatures agree.
+    text are compared with the others in the bucket, by signatures fine enough to
+    leave few pairs for the exact comparison.
     """
     texts = docs.where("text IS NOT NULL").select("id", "text", F.xxhash64("text").alias("node"))
     nodes = kept(sketch(texts).groupBy("node").agg(F.first("signature").alias("signature")))
@@ -178,8 +189,12 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         lambda i: F.xxhash64(i, F.slice("signature", i * BAND_ROWS + 1, BAND_ROWS)),
     )
     banded = worded.select("node", F.explode(bands).alias("bucket"))
-    first = banded.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n"))
-    members = kept(banded.join(first.where("n > 1"), "bucket"))
+    sizes = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = kept(banded.join(sizes, "bucket"))
+    # The text that most others were made from lies in the largest buckets.
+    central = members.groupBy("node").agg(F.sum("n").alias("central"))
+    first = members.join(central, "node").groupBy("bucket").agg(F.max_by("node", F.struct("central", "node")).alias("first"))
+    members = kept(members.join(first, "bucket"))
     stars = members.where("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b"))
     links = kept(verified(kept(stars.distinct()), texts, threshold))
     found = kept(components(links))
@@ -189,19 +204,23 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         return df.join(named, node, "left").withColumn(label, F.coalesce(label, node))
 
     apart = kept(labelled(labelled(members.where("n > 2"), "node", "own"), "first", "other"))
-    outside = apart.where("own <> other").join(nodes.select("node", "signature"), "node")
-    buckets = outside.select("bucket").distinct()
-    inside = apart.join(buckets, "bucket", "leftsemi").where("node <> first")
-    inside = inside.join(nodes.select("node", "signature"), "node")
-    agree = F.size(
-        F.filter(F.zip_with("a.signature", "b.signature", lambda x, y: x == y), lambda same: same)
+    outside = apart.where("own <> other")
+    inside = apart.join(outside.select("bucket").distinct(), "bucket", "leftsemi")
+    inside = kept(inside.where("node <> first").select("bucket", "node", "own"))
+    fine = kept(sketch(texts_of(inside, texts), fine=True))
+    # Half of the bits of different components agree.  Allowing for three and a half
+    # deviations passes over a pair at the threshold as rarely as the bands do.
+    differ = sum(
+        F.bit_count(F.get("a.signature", F.lit(i)).bitwiseXOR(F.get("b.signature", F.lit(i))))
+        for i in range(FINE // 64)
     )
-    # Five deviations of the estimate below the threshold.
-    least = COMPONENTS * threshold - 5 * (COMPONENTS * threshold * (1 - threshold)) ** 0.5
+    expected = (1 - threshold) / 2
+    most = FINE * expected + 3.5 * (FINE * expected * (1 - expected)) ** 0.5
     rest = (
-        outside.alias("a")
-        .join(inside.alias("b"), "bucket")
-        .where((F.col("a.own") != F.col("b.own")) & (agree >= least))
+        outside.join(fine, "node")
+        .alias("a")
+        .join(inside.join(fine, "node").alias("b"), "bucket")
+        .where((F.col("a.own") != F.col("b.own")) & (differ <= most))
         .select(F.greatest("a.node", "b.node").alias("a"), F.least("a.node", "b.node").alias("b"))
     )
     more = kept(verified(kept(rest.distinct()), texts, threshold))
