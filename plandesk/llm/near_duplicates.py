@@ -206,7 +206,7 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     apart = kept(labelled(labelled(members.where("n > 2"), "node", "own"), "first", "other"))
     outside = apart.where("own <> other")
     inside = apart.join(outside.select("bucket").distinct(), "bucket", "leftsemi")
-    inside = kept(inside.where("node <> first").select("bucket", "node", "own"))
+    inside = kept(inside.where("node <> first").select("bucket", "node", "own", "other"))
     fine = kept(sketch(texts_of(inside, texts), fine=True))
     # Half of the bits of different components agree.  Allowing for three and a half
     # deviations passes over a pair at the threshold as rarely as the bands do.
@@ -216,11 +216,12 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
     expected = (1 - threshold) / 2
     most = FINE * expected + 3.5 * (FINE * expected * (1 - expected)) ** 0.5
+    once = (F.col("b.own") == F.col("b.other")) | (F.col("a.node") < F.col("b.node"))
     rest = (
         outside.join(fine, "node")
         .alias("a")
         .join(inside.join(fine, "node").alias("b"), "bucket")
-        .where((F.col("a.own") != F.col("b.own")) & (differ <= most))
+        .where((F.col("a.own") != F.col("b.own")) & once & (differ <= most))
         .select(F.greatest("a.node", "b.node").alias("a"), F.least("a.node", "b.node").alias("b"))
     )
     more = kept(verified(kept(rest.distinct()), texts, threshold))
