@@ -39,7 +39,7 @@ def stock_risk(min_wos: float = 4) -> Column:
 
 
 def large_override(tolerance: float = 0.10) -> Column:
-    return F.coalesce((_stat() > 0) & (F.abs(_total() - _stat()) / _stat() > tolerance), F.lit(False))
+    return F.coalesce((_stat() > 0) & (F.try_divide(F.abs(_total() - _stat()), _stat()) > tolerance), F.lit(False))
 
 
 def _any(condition: Column) -> Column:
@@ -117,7 +117,7 @@ def exception_detail(
     row per SKU, so the left join adds no rows.
     """
     low, high = band
-    ratio = _total() / _stat()
+    ratio = F.try_divide(_total(), _stat())
     rows = plan.join(sku.select("sku_id", "sku_name", "is_new_sku"), "sku_id").join(
         high_error.select("sku_id", F.lit(True).alias("high_error_flag")), "sku_id", "left"
     )

@@ -37,7 +37,9 @@ def seasonal_profile_by_category(
     )
     units = F.coalesce(F.col("_units"), F.lit(0.0))
     # One row per category and month: bounded by the category dimension.
-    return grid.join(F.broadcast(by_month), ["category_id", "month"], "left").select(
+    of = by_month.select(F.col("category_id").alias("_category"), F.col("month").alias("_month"), "_units")
+    same = F.col("category_id").eqNullSafe(F.col("_category")) & (F.col("month") == F.col("_month"))
+    return grid.join(F.broadcast(of), same, "left").select(
         "category_id", "month", units.alias("units"), (units / F.col("_total")).alias("share")
     )
 

@@ -522,49 +522,62 @@ def inventory_projection(
     )
 
 
-def promotion_overlap(promotion: DataFrame, first_day, last_day) -> DataFrame:
+def promotion_overlap(promotion: DataFrame) -> DataFrame:
     """Days each promotion shares with other promotions of the same SKU and account.
 
-    Promotions need a SKU, an account, and an end date on or after the
-    start; their windows are clipped to [``first_day``, ``last_day``] (dates
-    or date columns, such as scalar subqueries over the plan's span), so a
-    far-off end date cannot expand beyond the planning calendar.  Per
-    promotion id, SKU and account (repeated rows count once): ``days`` in
-    its clipped window, ``overlap_days`` on which at least one other
-    promotion id of the same SKU and account is active, and
-    ``max_concurrent``, the most promotion ids active on one of its days
-    (1 when it never overlaps).  Every such promotion is returned, so the
-    report doubles as a calendar check; filter ``overlap_days > 0`` for the
-    conflicts.
-
-    Each promotion expands into its days, active promotions are counted per
-    SKU, account and day, and the days join back on that equi-key: the work
-    is linear in promotion-days, and no pair of promotions is ever formed.
+    Promotions need a SKU, an account, and an end date on or after the start.
+    Per promotion id, SKU and account: ``days`` it runs (windows of one id that
+    overlap count once), ``overlap_days`` on which at least one other promotion
+    of the same SKU and account is active, and ``active_at_start``, the number
+    active on its first day, itself included.  Every such promotion is returned,
+    whenever it runs; filter ``overlap_days > 0`` for the conflicts.
+
+    A promotion is two events, its first day and the day after its last.  One
+    window per pair turns events into a running count of active promotions and
+    of days with several, and the overlap is the difference of the latter
+    between a promotion's two events.
     """
     pair = ["sku_id", "key_account_id"]
-    start = F.greatest(F.col("start_date"), F.lit(first_day).cast("date"))
-    end = F.least(F.col("end_date"), F.lit(last_day).cast("date"))
-    days = (
+    own = Window.partitionBy("promotion_id", *pair).orderBy("_from", "_until")
+    earlier = F.max("_until").over(own.rowsBetween(Window.unboundedPreceding, -1))
+    runs = (
         promotion.where(
             F.col("promotion_id").isNotNull()
             & F.col("sku_id").isNotNull()
             & F.col("key_account_id").isNotNull()
-            & F.col("end_date").isNotNull()
             & (F.col("end_date") >= F.col("start_date"))
         )
-        .select("promotion_id", *pair, start.alias("_start"), end.alias("_end"))
-        .where(F.col("_start") <= F.col("_end"))
-        .select("promotion_id", *pair, F.explode(F.sequence("_start", "_end")).alias("day"))
-        .distinct()
-    )
-    active = days.groupBy(*pair, "day").agg(F.count("*").alias("_active"))
+        .select(
+            "promotion_id", *pair, F.col("start_date").alias("_from"),
+            F.date_add("end_date", 1).alias("_until"),
+        )
+        .withColumn("_new", F.coalesce(F.col("_from") > earlier, F.lit(True)).cast("int"))
+        .withColumn("_run", F.sum("_new").over(own))
+        .groupBy("promotion_id", *pair, "_run")
+        .agg(F.min("_from").alias("_from"), F.max("_until").alias("_until"))
+    )
+    events = runs.select(
+        *pair, F.explode(F.create_map("_from", F.lit(1), "_until", F.lit(-1))).alias("_day", "_change")
+    )
+    by_day = Window.partitionBy(*pair).orderBy("_day")
+    events = (
+        events.groupBy(*pair, "_day")
+        .agg(F.sum("_change").alias("_change"))
+        .withColumn("_active", F.sum("_change").over(by_day))
+        .withColumn("_length", F.datediff(F.lead("_day").over(by_day), "_day"))
+        .withColumn("_shared", F.when(F.col("_active") > 1, F.col("_length")).otherwise(0))
+        .withColumn("_before", F.sum("_shared").over(by_day) - F.col("_shared"))
+    )
+    first = events.select(*pair, F.col("_day").alias("_from"), "_active", F.col("_before").alias("_at_from"))
+    last = events.select(*pair, F.col("_day").alias("_until"), F.col("_before").alias("_at_until"))
     return (
-        days.join(active, [*pair, "day"])
+        runs.join(first, [*pair, "_from"])
+        .join(last, [*pair, "_until"])
         .groupBy("promotion_id", *pair)
         .agg(
-            F.count("*").alias("days"),
-            F.count(F.when(F.col("_active") >= 2, 1)).alias("overlap_days"),
-            F.max("_active").alias("max_concurrent"),
+            F.sum(F.datediff("_until", "_from")).cast("bigint").alias("days"),
+            F.sum(F.col("_at_until") - F.col("_at_from")).cast("bigint").alias("overlap_days"),
+            F.min_by("_active", "_from").alias("active_at_start"),
         )
     )
 

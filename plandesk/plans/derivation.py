@@ -160,8 +160,8 @@ def fiscal_calendar(spark: SparkSession, root: str, week53: str = "reference") -
     """
     wh = Warehouse(spark, root)
     plan_span = wh.plan.agg(
-        F.min(F.make_date("fiscal_year", "fiscal_month", F.lit(1))),
-        F.max(F.last_day(F.make_date("fiscal_year", "fiscal_month", F.lit(1)))),
+        F.min(derive.month_start(F.col("fiscal_year"), F.col("fiscal_month"))),
+        F.max(F.last_day(derive.month_start(F.col("fiscal_year"), F.col("fiscal_month")))),
     ).first()
     pos_span = wh.pos.agg(F.min("date_id"), F.max(F.date_add("date_id", 6))).first()
     starts = [d for d in (plan_span[0], pos_span[0]) if d is not None]

@@ -272,40 +272,20 @@ SELECT *, projected_on_hand < 0 AS stockout FROM j
 
 
 def promotion_overlap(spark: SparkSession, root: str) -> DataFrame:
-    """Days each promotion shares with others of its SKU and account, within the plan's months."""
-    wh = Warehouse(spark, root)
-    months = wh.plan.where(F.col("fiscal_month").between(1, 12)).select(
-        (F.col("fiscal_year") * 12 + F.col("fiscal_month") - 1).alias("_t")
-    )
-    first = months.agg(F.min("_t")).scalar()
-    last = months.agg(F.max("_t")).scalar()
-    first_day = F.make_date(F.floor(first / 12).cast("int"), (first % 12 + 1).cast("int"), F.lit(1))
-    last_day = F.last_day(
-        F.make_date(F.floor(last / 12).cast("int"), (last % 12 + 1).cast("int"), F.lit(1))
-    )
-    return ops.promotion_overlap(wh.promotion, first_day, last_day)
+    """Days each promotion shares with others of its SKU and account."""
+    return ops.promotion_overlap(Warehouse(spark, root).promotion)
 
 
 PROMOTION_OVERLAP_SQL = """WITH
-span AS (
-  SELECT min(fiscal_year * 12 + fiscal_month - 1) AS lo, max(fiscal_year * 12 + fiscal_month - 1) AS hi
-  FROM fact_financial_plan WHERE fiscal_month BETWEEN 1 AND 12),
-bounds AS (
-  SELECT make_date((lo // 12)::INT, (lo % 12 + 1)::INT, 1) AS first_day,
-         last_day(make_date((hi // 12)::INT, (hi % 12 + 1)::INT, 1)) AS last_day FROM span),
-pr AS (
-  SELECT promotion_id, sku_id, key_account_id, greatest(start_date, first_day) AS s,
-         least(end_date, last_day) AS e
-  FROM dim_promotion, bounds
-  WHERE promotion_id IS NOT NULL AND sku_id IS NOT NULL AND key_account_id IS NOT NULL
-    AND end_date IS NOT NULL AND end_date >= start_date),
 days AS (
   SELECT DISTINCT promotion_id, sku_id, key_account_id,
-         unnest(generate_series(s, e, INTERVAL 1 DAY))::DATE AS day
-  FROM pr WHERE s <= e),
+         unnest(generate_series(start_date, end_date, INTERVAL 1 DAY))::DATE AS day
+  FROM dim_promotion
+  WHERE promotion_id IS NOT NULL AND sku_id IS NOT NULL AND key_account_id IS NOT NULL
+    AND end_date >= start_date),
 active AS (SELECT sku_id, key_account_id, day, count(*) AS n FROM days GROUP BY ALL)
 SELECT d.promotion_id, d.sku_id, d.key_account_id, count(*) AS days,
-       count(*) FILTER (WHERE a.n >= 2) AS overlap_days, max(a.n) AS max_concurrent
+       count(*) FILTER (WHERE a.n >= 2) AS overlap_days, min_by(a.n, d.day) AS active_at_start
 FROM days d JOIN active a USING (sku_id, key_account_id, day)
 GROUP BY ALL
 """

@@ -15,8 +15,13 @@ from plandesk.streaming import accuracy_stream, pos_stream
 
 
 def stream_source(root: str, table: str) -> str:
-    """A streaming source path for ``table`` under ``root`` (file or folder)."""
-    return table_path(root, table) + "*"
+    """A streaming source path for ``table`` under ``root`` (file or folder).
+
+    A stream takes a plain file only through a pattern, and this one matches the
+    table's exact name alone.
+    """
+    path = table_path(root, table)
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def pos_monthly_stream(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:

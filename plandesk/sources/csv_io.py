@@ -27,16 +27,17 @@ TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSS] z"
 
 def _utc_text(ts) -> F.Column:
     """A timestamp as its UTC wall time in the dialect's text form."""
-    wall = F.to_utc_timestamp(ts, F.current_timezone())
-    whole = F.date_format(wall, "yyyy-MM-dd HH:mm:ss")
-    fraction = F.date_format(wall, "SSSSSS")
-    return F.when(
-        ts.isNotNull(),
-        F.concat(
-            whole,
-            F.when(fraction == "000000", F.lit("")).otherwise(F.concat(F.lit("."), fraction)),
-            F.lit(" UTC"),
+    # Counting from a wall time without a zone skips no hour when clocks change.
+    micros = F.unix_micros(ts)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    whole = (epoch + F.make_dt_interval(secs=F.floor(micros / 1_000_000).cast("decimal(18,6)"))).cast("string")
+    fraction = F.pmod(micros, F.lit(1_000_000))
+    return F.concat(
+        whole,
+        F.when(fraction == 0, F.lit("")).otherwise(
+            F.concat(F.lit("."), F.lpad(fraction.cast("string"), 6, "0"))
         ),
+        F.lit(" UTC"),
     )
 
 
@@ -49,6 +50,9 @@ def to_dialect_text(df: DataFrame) -> DataFrame:
             c = F.when(c, F.lit("True")).when(~c, F.lit("False"))
         elif isinstance(field.dataType, T.TimestampType):
             c = _utc_text(c)
+        elif isinstance(field.dataType, T.StringType):
+            broken = F.raise_error(F.lit(f"{field.name} holds a line break, which the dialect cannot write"))
+            c = F.when(c.rlike(r"[\r\n]"), broken.cast("string")).otherwise(c)
         cols.append(c.alias(field.name))
     return df.select(*cols)
 
@@ -125,7 +129,8 @@ def load_fact_csv(
         spark.read.options(**_DIALECT)
         .option("timestampFormat", TIMESTAMP_PATTERN)
         .option("dateFormat", "yyyy-MM-dd")
-        .option("nullValue", "")
+        # Only an unquoted empty field is missing; no field can hold this text.
+        .option("nullValue", "\r\n")
     )
     if on_bad_line == "fail":
         return reader.option("mode", "FAILFAST").schema(declared).csv(paths)

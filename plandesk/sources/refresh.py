@@ -14,6 +14,7 @@ after a stop reloads only what is missing.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -29,6 +30,8 @@ from plandesk.sources.tables import read_written, write_table
 
 MANIFEST_SCHEMA = "table_name STRING, run_id STRING, rows_written BIGINT, status STRING, recorded_at TIMESTAMP"
 
+logger = logging.getLogger(__name__)
+
 
 def _manifest(spark: SparkSession, target: str) -> DataFrame | None:
     try:
@@ -86,41 +89,50 @@ def _validated(source: Callable[[str], DataFrame], table: str) -> DataFrame:
 
 
 def publish_views(spark: SparkSession, target: str) -> list[str]:
-    """Register the eight standard views over the current written tables.
+    """Register the standard views whose tables have loaded; return their names.
 
     The loaded definitions take the ``v_`` names; the declared variants take
-    their operator names.
+    their operator names.  A view over a table that never loaded is left as it
+    was, and named in a warning.
     """
-
     versions = current_versions(spark, target)
 
     def t(name: str) -> DataFrame:
         return read_current(spark, target, name, versions)
 
-    cur_plan = current_rows(t("fact_financial_plan"), GRAINS["fact_financial_plan"])
-    cur_pos = current_rows(t("fact_pos_weekly"), GRAINS["fact_pos_weekly"])
-    snaps = t("fact_forecast_snapshot")
-    sku, account, version = t("dim_sku"), t("dim_key_account"), t("dim_version")
+    def current(name: str) -> DataFrame:
+        return current_rows(t(name), GRAINS[name])
+
+    facts = "fact_financial_plan", "fact_pos_weekly", "fact_forecast_snapshot"
     views = {
-        "v_demand_plan_summary": plan.demand_summary(cur_plan, sku, account),
-        "demand_summary_named": plan.demand_summary_named(
-            cur_plan, sku, account, t("dim_division"), t("dim_brand"), t("dim_category"),
-            t("dim_channel_type"),
+        "v_demand_plan_summary": lambda: plan.demand_summary(
+            current(facts[0]), t("dim_sku"), t("dim_key_account")
+        ),
+        "demand_summary_named": lambda: plan.demand_summary_named(
+            current(facts[0]), t("dim_sku"), t("dim_key_account"), t("dim_division"),
+            t("dim_brand"), t("dim_category"), t("dim_channel_type"),
         ),
-        "v_forecast_accuracy": accuracy.accuracy_by_segment(snaps, version, sku),
-        "accuracy_detail": accuracy.accuracy_detail(
-            snaps, sku, t("dim_division"), account, version
+        "v_forecast_accuracy": lambda: accuracy.accuracy_by_segment(
+            t(facts[2]), t("dim_version"), t("dim_sku")
         ),
-        "v_pos_monthly": pos.pos_monthly(cur_pos),
-        "pos_monthly_fiscal": pos.pos_monthly_fiscal(cur_pos),
-        "v_exception_flags": exceptions.sku_exception_flags(cur_plan, sku),
-        "exception_detail": exceptions.exception_detail(
-            cur_plan, sku, accuracy.high_error_skus(snaps)
+        "accuracy_detail": lambda: accuracy.accuracy_detail(
+            t(facts[2]), t("dim_sku"), t("dim_division"), t("dim_key_account"), t("dim_version")
+        ),
+        "v_pos_monthly": lambda: pos.pos_monthly(current(facts[1])),
+        "pos_monthly_fiscal": lambda: pos.pos_monthly_fiscal(current(facts[1])),
+        "v_exception_flags": lambda: exceptions.sku_exception_flags(current(facts[0]), t("dim_sku")),
+        "exception_detail": lambda: exceptions.exception_detail(
+            current(facts[0]), t("dim_sku"), accuracy.high_error_skus(t(facts[2]))
         ),
     }
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return list(views)
+    published = []
+    for name, define in views.items():
+        try:
+            define().createOrReplaceTempView(name)
+            published.append(name)
+        except FileNotFoundError as missing:
+            logger.warning("view %s is not published: %s", name, missing)
+    return published
 
 
 def _load_one(
@@ -176,10 +188,6 @@ def refresh_warehouse(
             ):
                 results[table] = (table, rows, status)
     if views:
-        try:
-            publish_views(spark, target)
-        except FileNotFoundError:
-            # A table has never loaded, so the views cannot be defined yet.
-            pass
+        publish_views(spark, target)
     ordered = [results[t] for t in tables if t in results]
     return spark.createDataFrame(ordered, "table_name STRING, rows_written BIGINT, status STRING")

@@ -14,12 +14,22 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared folder for written tables and checkpoints."""
+    """The session's shared folder for written tables and checkpoints.
+
+    On a cluster without ``spark.checkpoint.dir``, a local warehouse folder is
+    refused: each machine would write to its own disk.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
         configured = spark.conf.get("spark.sql.warehouse.dir")
+        local = configured.startswith(("file:", "/"))
+        if local and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(
+                "set spark.checkpoint.dir to a folder that the driver and all executors share; "
+                f"{configured} is on each machine's own disk"
+            )
     return configured.rstrip("/")
 
 

@@ -251,16 +251,20 @@ def test_promotion_overlap(spark):
             promo("P2", d(2024, 3, 8), d(2024, 3, 20)),
             promo("P3", d(2024, 3, 9), d(2024, 3, 9)),
             promo("P4", d(2024, 3, 1), d(2024, 3, 31), account="A2"),  # another account
-            promo("P5", d(2024, 12, 20), d(2099, 1, 1)),  # clipped to the last day
+            promo("P5", d(2024, 12, 20), d(2099, 1, 1)),  # runs for decades
+            promo("P8", d(2101, 2, 1), d(2101, 2, 10)),  # both after any plan
+            promo("P9", d(2101, 2, 6), d(2101, 2, 20)),
             promo("P6", d(2024, 3, 5), d(2024, 3, 1)),  # ends before it starts
             promo("P7", d(2024, 3, 5), d(2024, 3, 6), account=None),
         ],
     )
-    out = {r.promotion_id: r for r in pos.promotion_overlap(promos, d(2024, 1, 1), d(2024, 12, 31)).collect()}
-    assert set(out) == {"P1", "P2", "P3", "P4", "P5"}
+    out = {r.promotion_id: r for r in pos.promotion_overlap(promos).collect()}
+    assert set(out) == {"P1", "P2", "P3", "P4", "P5", "P8", "P9"}
     # P1 and P2 share 8-10 March; P3 adds a third promotion on the 9th.
-    assert (out["P1"].days, out["P1"].overlap_days, out["P1"].max_concurrent) == (10, 3, 3)
-    assert (out["P2"].days, out["P2"].overlap_days, out["P2"].max_concurrent) == (13, 3, 3)
-    assert (out["P3"].days, out["P3"].overlap_days, out["P3"].max_concurrent) == (1, 1, 3)
-    assert (out["P4"].days, out["P4"].overlap_days, out["P4"].max_concurrent) == (31, 0, 1)
-    assert (out["P5"].days, out["P5"].overlap_days) == (12, 0)
+    assert (out["P1"].days, out["P1"].overlap_days, out["P1"].active_at_start) == (10, 3, 1)
+    assert (out["P2"].days, out["P2"].overlap_days, out["P2"].active_at_start) == (13, 3, 2)
+    assert (out["P3"].days, out["P3"].overlap_days, out["P3"].active_at_start) == (1, 1, 3)
+    assert (out["P4"].days, out["P4"].overlap_days, out["P4"].active_at_start) == (31, 0, 1)
+    assert (out["P5"].days, out["P5"].overlap_days) == ((d(2099, 1, 1) - d(2024, 12, 20)).days + 1, 0)
+    assert (out["P8"].days, out["P8"].overlap_days) == (10, 5)
+    assert (out["P9"].days, out["P9"].overlap_days, out["P9"].active_at_start) == (15, 5, 2)
