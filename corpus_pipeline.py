@@ -44,8 +44,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and thin out documents until sources weigh 5, 2, 1 in turn."""
     weights = source_mixing.repeating_weights(docs, (5, 2, 1))
     size = source_mixing.word_count(F.col("text"))
-    mix = source_mixing.plan_mix(docs, weights, size, [F.col("doc_id"), F.col("text")])
-    copies = F.round(F.try_divide(F.col("mix.taken"), F.col("mix.size"))).cast("int")
+    name = free_name(docs, "mix")
+    mix = source_mixing.plan_mix(docs, weights, size, [F.col("doc_id"), F.col("text")], name=name)
+    copies = F.round(F.try_divide(F.col(name)["taken"], F.col(name)["size"])).cast("int")
     turn = free_name(mix, "_turn")
     taken = mix.where(copies > 0).withColumn(turn, F.explode(F.sequence(F.lit(1), copies)))
     return taken.select(*docs.columns)

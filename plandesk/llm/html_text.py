@@ -98,24 +98,33 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
     yield from flush()
 
 
+def around(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The article that ``path`` lies in, or else the element around it."""
+    for depth in range(len(path) - 1, 0, -1):
+        if path[depth - 1] in ("article", "main"):
+            return path[:depth]
+    return path[:-1]
+
+
 def main_text(html: str | None, threshold: float = 0.15) -> str:
     """The main text of a page: its content blocks in order, joined by spaces.
 
     Text length and punctuation per block are taken for every tag path, and
-    smoothed with those of the whole element around the path, so that headings
-    go with their article.  Their product decides: paths below ``threshold`` of
+    smoothed with those of the article or other element around it, so that
+    headings go with their article.  Their product decides: paths below ``threshold`` of
     the page's best are left out.  Null, empty and textless pages give "".
     """
     found = list(blocks(html or ""))
     sums: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
+    wider: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
     for path, text in found:
         marks = len(PUNCTUATION.findall(text))
-        for key in {path, path[:-1]}:
+        for total in (sums[path], wider[around(path)]):
             for i, value in enumerate((1, len(text), marks)):
-                sums[key][i] += value
+                total[i] += value
 
     def ratio(path: tuple[str, ...]) -> float:
-        n, length, marks = (own + around for own, around in zip(sums[path], sums[path[:-1]]))
+        n, length, marks = (own + more for own, more in zip(sums[path], wider[around(path)]))
         return length / n * (1 + marks / n)
 
     ratios = {path: ratio(path) for path, _ in found}

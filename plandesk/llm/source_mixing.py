@@ -57,12 +57,13 @@ def plan_mix(
     max_epochs: float = 3.0,
     share: float = 1.0,
     seed: int = 17,
+    name: str = "mix",
 ) -> DataFrame:
     """What the mix takes of every row of ``docs``.
 
     ``weights`` has one positive ``weight`` per ``source`` (null is a source of
     its own; sources without a row are left out of the mix).  ``docs`` keeps its
-    columns (none may be called ``mix``) and gains a struct ``mix``: ``size``, ``source_size``, ``target``
+    columns and gains a struct ``name``: ``size``, ``source_size``, ``target``
     (of its source), ``taken`` (size taken, repeats counted).
 
     Rows are drawn by a hash of ``seed`` and ``identity``.  A source's extra,
@@ -131,7 +132,7 @@ def plan_mix(
             of["source_size"].alias("source_size"),
             of["target"].alias("target"),
             (of["whole"] * size + extra).cast("long").alias("taken"),
-        ).alias("mix"),
+        ).alias(name),
     )
 
 
