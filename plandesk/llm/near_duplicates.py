@@ -25,8 +25,8 @@ SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 20, 5
 COMPONENTS = BANDS * BAND_ROWS
 #: Components of the finer signatures, of which one bit each is kept.
-FINE = 1024
-#: Texts are hashed together up to so many bytes.
+FINE = 4096
+#: Texts are hashed together up to so many characters and signature components.
 CHUNK = 2_000_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -132,11 +132,13 @@ def similarity(a: str, b: str) -> float:
 def sketch(texts: DataFrame, fine: bool = False) -> DataFrame:
     """``node`` and ``signature`` of every ``text``; a fine one is an array of 64-bit sets."""
 
+    count = FINE if fine else COMPONENTS
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sizes = batch["text"].str.len().cumsum() // CHUNK
+            sizes = (batch["text"].str.len() + count).cumsum() // CHUNK
             for _, part in batch.groupby(sizes):
-                found = signatures(part["text"].tolist(), FINE if fine else COMPONENTS)
+                found = signatures(part["text"].tolist(), count)
                 if fine:
                     found = np.packbits(found & 1, axis=1).view("int64")
                 yield part[["node"]].assign(signature=list(found))
