@@ -24,8 +24,9 @@ SHINGLE_WORDS = 5
 #: probability 0.9996.
 BANDS, BAND_ROWS = 20, 5
 COMPONENTS = BANDS * BAND_ROWS
-#: Components of the finer signatures, of which one bit each is kept.
-FINE = 4096
+#: Components of the finer signatures, of which one bit each is kept.  Comparing
+#: more than 2000 makes a method too long for the JVM to compile.
+FINE = 1536
 #: Texts are hashed together up to so many characters and signature components.
 CHUNK = 2_000_000
 
