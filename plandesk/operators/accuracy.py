@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plandesk.functions.numeric import month_index, ratio_or_null, round_half_up
@@ -43,15 +43,22 @@ def _once(snapshots: DataFrame, *columns: str) -> DataFrame:
     return distinct_records(snapshots.select("record_id", *columns))
 
 
-def score_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Recompute each snapshot's error in units and as a fraction of the actual.
+def forecast_errors() -> tuple[Column, Column]:
+    """A snapshot's error in units and as a fraction of the actual.
 
-    ``error_units`` is round(actual - forecast, 1); ``error_pct`` is
-    round(error_units / max(actual, 1), 4) and NULL unless actual > 0.
+    The first is round(actual - forecast, 1); the second is that over
+    max(actual, 1), rounded to 4 places, and NULL unless actual > 0.
     """
     actual = F.col("actual_units")
     error_units = round_half_up(actual - F.col("forecast_units"), 1)
-    error_pct = F.when(actual > 0, round_half_up(error_units / F.greatest(actual, F.lit(1.0)), 4))
+    return error_units, F.when(
+        actual > 0, round_half_up(error_units / F.greatest(actual, F.lit(1.0)), 4)
+    )
+
+
+def score_snapshots(snapshots: DataFrame) -> DataFrame:
+    """Recompute each snapshot's ``error_units`` and ``error_pct``."""
+    error_units, error_pct = forecast_errors()
     rows = _once(snapshots, "actual_units", "forecast_units")
     return rows.select("record_id", error_units.alias("error_units"), error_pct.alias("error_pct"))
 

@@ -27,6 +27,9 @@ BUDGET_BIAS = 1.05
 
 # Lagged snapshots without a user forecast: actual x 1.20 in the launch year.
 SNAPSHOT_LAUNCH_YEAR_BIAS = 1.20
+# Events that lift demand above this were missed by forecasts, which then saw this share.
+MISSED_EVENT_LIFT = 2.0
+MISSED_EVENT_BIAS = 0.45
 
 # Life-cycle curves, as age in months since launch -> demand multiplier.
 #   launch_decay:  0 -> 1.8; 1-2 -> 1.4; 3-5 -> 1.0; 6-11 -> 0.75; from 12, 0.70
@@ -183,12 +186,15 @@ def lag_snapshots(
     last_month: tuple[int, int] | None = None,
     launch_year_bias: float = SNAPSHOT_LAUNCH_YEAR_BIAS,
     forecasts: DataFrame | None = None,
+    events: DataFrame | None = None,
 ) -> DataFrame:
     """Lag-1..``lags`` snapshot rows for every non-zero actual month from launch on.
 
     Each snapshot is dated on the first of the month ``k`` months before its
     target.  Without ``forecasts`` the forecast is the actual, times
-    ``launch_year_bias`` in the SKU's launch year.  ``forecasts`` (sku_id,
+    ``launch_year_bias`` in the SKU's launch year.  In other years, months that
+    ``events`` (see :func:`event_uplift`) lifts above ``MISSED_EVENT_LIFT`` were
+    not foreseen and have ``MISSED_EVENT_BIAS`` of the actual.  ``forecasts`` (sku_id,
     key_account_id, snapshot_date, fiscal_year, fiscal_month, forecast_units)
     supplies forecasts actually made on each date instead; a missing one
     gives NULL.
@@ -200,6 +206,10 @@ def lag_snapshots(
         rows = rows.where(t >= first_month[0] * 12 + first_month[1])
     if last_month is not None:
         rows = rows.where(t <= last_month[0] * 12 + last_month[1])
+    bias = F.when(_launch_year_match(F.col("fiscal_year")), F.lit(launch_year_bias))
+    if events is not None:
+        rows = event_uplift(rows, events)
+        bias = bias.when(F.col("multiplier") > MISSED_EVENT_LIFT, F.lit(MISSED_EVENT_BIAS))
     rows = (
         rows.join(sku.select("sku_id", "launch_date"), "sku_id")
         .where(F.col("launch_date").isNull() | (target >= F.col("launch_date")))
@@ -213,12 +223,7 @@ def lag_snapshots(
         F.concat(F.lit("LAG"), F.col("_lag").cast("string")).alias("version_id"),
         F.add_months(target, -F.col("_lag")).alias("snapshot_date"),
         F.col("sell_in_units").alias("actual_units"),
-        (
-            F.col("sell_in_units")
-            * F.when(_launch_year_match(F.col("fiscal_year")), F.lit(launch_year_bias)).otherwise(
-                F.lit(1.0)
-            )
-        ).alias("forecast_units"),
+        (F.col("sell_in_units") * bias.otherwise(F.lit(1.0))).alias("forecast_units"),
     )
     if forecasts is not None:
         keys = ["sku_id", "key_account_id", "fiscal_year", "fiscal_month", "snapshot_date"]

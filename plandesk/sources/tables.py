@@ -13,8 +13,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType, TimestampType
 from pyspark.sql.utils import AnalysisException
 
 from plandesk.operators.current import current_rows
@@ -140,40 +141,67 @@ def upsert_current(
     return read_written(spark, path, table)
 
 
-def conform_table(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """Give raw rows the declared columns and types; split off rows that fail.
+_WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+_UTC_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})? UTC\z"
+
 
-    Text columns turn ``""`` into NULL, then every column is cast with
-    ``try_cast``.  A row is rejected when its required key is missing or a
-    non-empty value fails its cast.  Returns (accepted, rejected); rejected
-    rows keep their raw values as text plus a ``reason``.
+def read_text(text: Column, kind: DataType) -> Column:
+    """``text`` as a value of ``kind``; NULL if it does not read as one.
+
+    Numbers and times must be written plainly: casting alone would also accept
+    ``5d``, ``NaN`` or ``7.0`` as a whole number, and times in the session's zone.
+    """
+    if isinstance(kind, LongType):
+        return F.when(text.rlike(_WHOLE_NUMBER), text).try_cast(kind)
+    if isinstance(kind, DoubleType):
+        number = F.when(text.rlike(_DECIMAL), text).try_cast(kind)
+        return F.when(F.abs(number) < float("inf"), number)
+    if isinstance(kind, TimestampType):
+        return F.when(text.rlike(_UTC_TIME), F.replace(text, F.lit(" UTC"), F.lit("Z"))).try_cast(kind)
+    return text.try_cast(kind)
+
+
+def classify_rows(df: DataFrame, table: str, no_key: str = "missing_key") -> DataFrame:
+    """``df`` with its declared columns typed, a ``reason`` and the ``raw`` values as text.
+
+    Text reads as NULL when it is ``""`` or, for other types than strings, only
+    spaces.  ``reason`` is ``no_key`` without the required key, else
+    ``bad_value`` when a value does not read as its declared type, else NULL.
+    Rows with a reason have no typed values.  Other columns of ``df`` stay.
     """
     declared = schema(table)
     missing = [f.name for f in declared.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"{table} lacks declared columns: {', '.join(missing)}")
-    raw = df.select(*[F.col(f.name) for f in declared.fields])
-    cleaned = {
-        f.name: F.when(F.col(f.name).cast("string") != "", F.col(f.name)) for f in declared.fields
-    }
-    typed = {f.name: cleaned[f.name].try_cast(f.dataType) for f in declared.fields}
-    key = declared.fields[0].name
-    failed = None
+    typed, failed = {}, F.lit(False)
     for f in declared.fields:
-        bad = cleaned[f.name].isNotNull() & typed[f.name].isNull()
-        failed = bad if failed is None else failed | bad
-    reason = (
-        F.when(typed[key].isNull(), F.lit(f"missing_{key}"))
-        .when(failed, F.lit("bad_value"))
-    )
-    marked = raw.select(
-        *[typed[f.name].alias(f.name) for f in declared.fields],
-        reason.alias("_reason"),
-        *[F.col(f.name).cast("string").alias(f"_raw_{f.name}") for f in declared.fields],
-    )
-    accepted = marked.where(F.col("_reason").isNull()).select(*declared.fieldNames())
-    rejected = marked.where(F.col("_reason").isNotNull()).select(
-        *[F.col(f"_raw_{n}").alias(n) for n in declared.fieldNames()],
-        F.col("_reason").alias("reason"),
+        value = F.col(f.name)
+        if isinstance(df.schema[f.name].dataType, StringType):
+            value = value if isinstance(f.dataType, StringType) else F.trim(value)
+            value = F.when(value != "", value)
+            typed[f.name] = read_text(value, f.dataType)
+        else:
+            typed[f.name] = value.try_cast(f.dataType)
+        failed = failed | (value.isNotNull() & typed[f.name].isNull())
+    key = declared.fields[0].name
+    reason = F.when(typed[key].isNull(), F.lit(no_key))
+    reason = reason.when(failed, F.lit("bad_value"))
+    others = [c for c in df.columns if c not in declared.fieldNames()]
+    return df.select(
+        *others,
+        reason.alias("reason"),
+        *[F.when(reason.isNull(), typed[f.name]).alias(f.name) for f in declared.fields],
+        F.struct(*[F.col(f.name).cast("string") for f in declared.fields]).alias("raw"),
     )
-    return accepted, rejected
+
+
+def conform_table(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """Split raw rows into typed rows and rejected ones (see :func:`classify_rows`).
+
+    Returns (accepted, rejected); rejected rows keep their raw values as text
+    plus a ``reason``.
+    """
+    rows = classify_rows(df, table, f"missing_{schema(table).fieldNames()[0]}")
+    accepted = rows.where(F.col("reason").isNull()).select(*schema(table).fieldNames())
+    return accepted, rows.where(F.col("reason").isNotNull()).select("raw.*", "reason")

@@ -20,7 +20,7 @@ def data_root(scale: str = "sf0.01") -> str:
 def duckdb_rows(root: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for table in TABLES:
+    for table in (*TABLES, "raw_plan_feed"):
         path = os.path.join(root, f"{table}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")

@@ -12,6 +12,7 @@ MODULES = (
     "accuracy",
     "acquisition",
     "current_state",
+    "cycle",
     "derivation",
     "exceptions",
     "history",
