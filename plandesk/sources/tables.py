@@ -192,7 +192,7 @@ def classify_rows(df: DataFrame, table: str, no_key: str = "missing_key") -> Dat
         *others,
         reason.alias("reason"),
         *[F.when(reason.isNull(), typed[f.name]).alias(f.name) for f in declared.fields],
-        F.struct(*[F.col(f.name).cast("string") for f in declared.fields]).alias("raw"),
+        F.struct(*[F.col(f.name).cast("string").alias(f.name) for f in declared.fields]).alias("raw"),
     )
 
 
