@@ -27,6 +27,9 @@ COMPONENTS = BANDS * BAND_ROWS
 #: Components of the finer signatures, of which one bit each is kept.  Comparing
 #: more than 2000 makes a method too long for the JVM to compile.
 FINE = 1536
+#: Standard deviations allowed to fine signatures; they then pass over a pair at
+#: the threshold as rarely as the bands do.
+DEVIATIONS = 3.5
 #: Texts are hashed together up to so many characters and signature components.
 CHUNK = 2_000_000
 
@@ -170,6 +173,50 @@ def verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def labelled(df: DataFrame, found: DataFrame, node: str, label: str) -> DataFrame:
+    """``df`` with the component of ``node`` as ``label``; a node without links is its own."""
+    named = found.select(F.col("node").alias(node), F.col("component").alias(label))
+    return df.join(named, node, "left").withColumn(label, F.coalesce(label, node))
+
+
+def still_apart(members: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Texts apart from the most central one of their bucket, and all that they may be linked to.
+
+    ``own`` is a text's component and ``other`` that of the central text.
+    """
+    rows = kept(labelled(labelled(members, found, "node", "own"), found, "first", "other"))
+    outside = rows.where("own <> other")
+    inside = rows.join(outside.select("bucket").distinct(), "bucket", "leftsemi")
+    return outside, kept(inside.where("node <> first").select("bucket", "node", "own", "other"))
+
+
+def likely_pairs(
+    outside: DataFrame, inside: DataFrame, fine: DataFrame, threshold: float, deviations: float
+) -> DataFrame:
+    """Pairs of a bucket in different components whose fine signatures allow for ``threshold``.
+
+    Half of the bits of different components agree.  ``deviations`` is how many
+    standard deviations a pair may seem less similar than ``threshold``.  A pair is
+    formed in one of the buckets that it shares; where one of the two is the central
+    text of that bucket, the pair has been compared before.
+    """
+    differ = sum(
+        F.bit_count(F.get("a.signature", F.lit(i)).bitwiseXOR(F.get("b.signature", F.lit(i))))
+        for i in range(FINE // 64)
+    )
+    expected = (1 - threshold) / 2
+    most = FINE * expected + deviations * (FINE * expected * (1 - expected)) ** 0.5
+    once = (F.col("b.own") == F.col("b.other")) | (F.col("a.node") < F.col("b.node"))
+    shared = F.array_min(F.array_intersect("a.buckets", "b.buckets"))
+    return (
+        outside.join(fine, "node")
+        .alias("a")
+        .join(inside.join(fine, "node").alias("b"), "bucket")
+        .where((F.col("a.own") != F.col("b.own")) & once & (differ <= most) & (F.col("bucket") == shared))
+        .select(F.greatest("a.node", "b.node").alias("a"), F.least("a.node", "b.node").alias("b"))
+    )
+
+
 def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``id``, ``node`` and ``class_id`` for every row of ``docs`` (``id``, ``text``).
 
@@ -178,11 +225,11 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     texts are one node and are compared once.  Texts without words are alike only
     if they are equal; a null text is a class of its own, named by its id.
 
-    Two passes find the links without forming all pairs of a bucket.  First every
+    Three passes find the links without forming all pairs of a bucket.  First every
     text is compared with the most central one in each of its buckets, which joins
-    large groups of near copies.  Then only those that are still apart from that
-    text are compared with the others in the bucket, by signatures fine enough to
-    leave few pairs for the exact comparison.
+    large groups of near copies.  Then those that are still apart from that text are
+    compared with the others in the bucket, by finer signatures: first where these
+    make a link likely, and last, for what is apart even then, where they allow one.
     """
     texts = docs.where("text IS NOT NULL").select("id", "text", F.xxhash64("text").alias("node"))
     nodes = kept(sketch(texts).groupBy("node").agg(F.first("signature").alias("signature")))
@@ -191,7 +238,8 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
         lambda i: F.xxhash64(i, F.slice("signature", i * BAND_ROWS + 1, BAND_ROWS)),
     )
-    banded = worded.select("node", F.explode(bands).alias("bucket"))
+    buckets = worded.select("node", bands.alias("buckets"))
+    banded = buckets.select("node", F.explode("buckets").alias("bucket"))
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = kept(banded.join(sizes, "bucket"))
     # The text that most others were made from lies in the largest buckets.
@@ -201,37 +249,21 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     stars = members.where("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b"))
     links = kept(verified(kept(stars.distinct()), texts, threshold))
     found = kept(components(links))
-
-    def labelled(df: DataFrame, node: str, label: str) -> DataFrame:
-        named = found.select(F.col("node").alias(node), F.col("component").alias(label))
-        return df.join(named, node, "left").withColumn(label, F.coalesce(label, node))
-
-    apart = kept(labelled(labelled(members.where("n > 2"), "node", "own"), "first", "other"))
-    outside = apart.where("own <> other")
-    inside = apart.join(outside.select("bucket").distinct(), "bucket", "leftsemi")
-    inside = kept(inside.where("node <> first").select("bucket", "node", "own", "other"))
-    fine = kept(sketch(texts_of(inside, texts), fine=True))
-    # Half of the bits of different components agree.  Allowing for three and a half
-    # deviations passes over a pair at the threshold as rarely as the bands do.
-    differ = sum(
-        F.bit_count(F.get("a.signature", F.lit(i)).bitwiseXOR(F.get("b.signature", F.lit(i))))
-        for i in range(FINE // 64)
-    )
-    expected = (1 - threshold) / 2
-    most = FINE * expected + 3.5 * (FINE * expected * (1 - expected)) ** 0.5
-    once = (F.col("b.own") == F.col("b.other")) | (F.col("a.node") < F.col("b.node"))
-    rest = (
-        outside.join(fine, "node")
-        .alias("a")
-        .join(inside.join(fine, "node").alias("b"), "bucket")
-        .where((F.col("a.own") != F.col("b.own")) & once & (differ <= most))
-        .select(F.greatest("a.node", "b.node").alias("a"), F.least("a.node", "b.node").alias("b"))
-    )
-    more = kept(verified(kept(rest.distinct()), texts, threshold))
-    if not more.isEmpty():
-        found = components(links.union(more))
+    members = kept(members.where("n > 2").select("bucket", "node", "first"))
+    fine = None
+    # The likely links come first: they join most texts that are still apart, and
+    # with them go the many doubtful pairs that these have in the same component.
+    for deviations in (0.0, DEVIATIONS):
+        outside, inside = still_apart(members, found)
+        if fine is None:
+            fine = kept(sketch(texts_of(inside, texts), fine=True).join(buckets, "node"))
+        pairs = kept(likely_pairs(outside, inside, fine, threshold, deviations))
+        more = kept(verified(pairs, texts, threshold))
+        if not more.isEmpty():
+            links = links.union(more)
+            found = kept(components(links))
     rows = kept(texts.select("id", "node"))
-    smallest = labelled(rows.groupBy("node").agg(F.min("id").alias("id")), "node", "component")
+    smallest = labelled(rows.groupBy("node").agg(F.min("id").alias("id")), found, "node", "component")
     classes = smallest.groupBy("component").agg(F.min("id").alias("class_id"))
     classes = smallest.join(classes, "component").select("node", "class_id")
     return (
