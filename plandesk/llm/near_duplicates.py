@@ -27,8 +27,8 @@ COMPONENTS = BANDS * BAND_ROWS
 #: Components of the finer signatures, of which one bit each is kept.  Comparing
 #: more than 2000 makes a method too long for the JVM to compile.
 FINE = 1536
-#: Standard deviations allowed to fine signatures; they then pass over a pair at
-#: the threshold as rarely as the bands do.
+#: Standard deviations by which a pair may seem less similar than the threshold.
+#: Fine signatures then pass over a pair at the threshold as rarely as the bands do.
 DEVIATIONS = 3.5
 #: Texts are hashed together up to so many characters and signature components.
 CHUNK = 2_000_000
@@ -158,8 +158,10 @@ def texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose texts are at least ``threshold`` similar."""
-    texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), texts)
+    """Those of ``pairs`` (``a``, ``b``) whose texts are at least ``threshold`` similar.
+
+    ``texts`` holds each ``node`` once.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -167,8 +169,8 @@ def verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
             yield batch.loc[alike, ["a", "b"]]
 
     return (
-        pairs.join(texts.toDF("a", "text_a"), "a")
-        .join(texts.toDF("b", "text_b"), "b")
+        pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+        .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
         .mapInPandas(run, "a long, b long")
     )
 
@@ -190,22 +192,19 @@ def still_apart(members: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFr
     return outside, kept(inside.where("node <> first").select("bucket", "node", "own", "other"))
 
 
-def likely_pairs(
-    outside: DataFrame, inside: DataFrame, fine: DataFrame, threshold: float, deviations: float
-) -> DataFrame:
+def likely_pairs(outside: DataFrame, inside: DataFrame, fine: DataFrame, threshold: float) -> DataFrame:
     """Pairs of a bucket in different components whose fine signatures allow for ``threshold``.
 
-    Half of the bits of different components agree.  ``deviations`` is how many
-    standard deviations a pair may seem less similar than ``threshold``.  A pair is
-    formed in one of the buckets that it shares; where one of the two is the central
-    text of that bucket, the pair has been compared before.
+    Half of the bits of different components agree.  A pair is formed in one of the
+    buckets that it shares; where one of the two is the central text of that bucket,
+    the pair has been compared before.
     """
     differ = sum(
         F.bit_count(F.get("a.signature", F.lit(i)).bitwiseXOR(F.get("b.signature", F.lit(i))))
         for i in range(FINE // 64)
     )
     expected = (1 - threshold) / 2
-    most = FINE * expected + deviations * (FINE * expected * (1 - expected)) ** 0.5
+    most = FINE * expected + DEVIATIONS * (FINE * expected * (1 - expected)) ** 0.5
     once = (F.col("b.own") == F.col("b.other")) | (F.col("a.node") < F.col("b.node"))
     shared = F.array_min(F.array_intersect("a.buckets", "b.buckets"))
     return (
@@ -225,11 +224,11 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     texts are one node and are compared once.  Texts without words are alike only
     if they are equal; a null text is a class of its own, named by its id.
 
-    Three passes find the links without forming all pairs of a bucket.  First every
+    Two passes find the links without forming all pairs of a bucket.  First every
     text is compared with the most central one in each of its buckets, which joins
-    large groups of near copies.  Then those that are still apart from that text are
-    compared with the others in the bucket, by finer signatures: first where these
-    make a link likely, and last, for what is apart even then, where they allow one.
+    large groups of near copies.  Then only those that are still apart from that
+    text are compared with the others in the bucket, by signatures fine enough to
+    leave few pairs for the exact comparison.
     """
     texts = docs.where("text IS NOT NULL").select("id", "text", F.xxhash64("text").alias("node"))
     nodes = kept(sketch(texts).groupBy("node").agg(F.first("signature").alias("signature")))
@@ -246,22 +245,16 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     central = members.groupBy("node").agg(F.sum("n").alias("central"))
     first = members.join(central, "node").groupBy("bucket").agg(F.max_by("node", F.struct("central", "node")).alias("first"))
     members = kept(members.join(first, "bucket"))
+    worth = texts_of(members, texts)
     stars = members.where("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b"))
-    links = kept(verified(kept(stars.distinct()), texts, threshold))
+    links = kept(verified(kept(stars.distinct()), worth, threshold))
     found = kept(components(links))
-    members = kept(members.where("n > 2").select("bucket", "node", "first"))
-    fine = None
-    # The likely links come first: they join most texts that are still apart, and
-    # with them go the many doubtful pairs that these have in the same component.
-    for deviations in (0.0, DEVIATIONS):
-        outside, inside = still_apart(members, found)
-        if fine is None:
-            fine = kept(sketch(texts_of(inside, texts), fine=True).join(buckets, "node"))
-        pairs = kept(likely_pairs(outside, inside, fine, threshold, deviations))
-        more = kept(verified(pairs, texts, threshold))
-        if not more.isEmpty():
-            links = links.union(more)
-            found = kept(components(links))
+    outside, inside = still_apart(members.where("n > 2").select("bucket", "node", "first"), found)
+    some = worth.join(inside.select("node").distinct(), "node", "leftsemi")
+    fine = kept(sketch(some, fine=True).join(buckets, "node"))
+    more = kept(verified(kept(likely_pairs(outside, inside, fine, threshold)), worth, threshold))
+    if not more.isEmpty():
+        found = components(links.union(more))
     rows = kept(texts.select("id", "node"))
     smallest = labelled(rows.groupBy("node").agg(F.min("id").alias("id")), found, "node", "component")
     classes = smallest.groupBy("component").agg(F.min("id").alias("class_id"))
