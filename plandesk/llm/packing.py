@@ -12,7 +12,6 @@ import json
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -114,15 +113,16 @@ def pack(
     """One row per piece: where it begins in its document and where it is packed.
 
     Columns: ``doc_id``; ``piece`` (from 0), ``start`` (tokens before it in its
-    document), ``length``, ``ids_crc32`` (of its ids as little-endian unsigned
-    32-bit numbers), ``sequence_id`` and ``offset`` there.  A null or empty text
-    is one piece that holds the separator alone.  Strings that look like special
-    tokens are ordinary text.  Repeated rows are packed once each.
-
-    Texts are tokenized where they are read; only the small rows of pieces are
-    shuffled, by a hash that spreads any group of documents, and each partition
-    fills bins of its own.  Sorting by that hash makes reruns agree.  Within an
-    Arrow batch long pieces arrive first, so that short ones fill what is left.
+    document), ``length``, ``ids`` (its token ids), ``sequence_id`` and ``offset``
+    there.  The ids of a sequence's pieces, in order of ``offset``, are the
+    sequence.  A null or empty text is one piece that holds the separator alone.
+    Strings that look like special tokens are ordinary text.  Repeated rows are
+    packed once each.
+
+    Texts are tokenized where they are read; the pieces are shuffled by a hash
+    that spreads any group of documents, and each partition fills bins of its
+    own.  Sorting by that hash makes reruns agree.  Within an Arrow batch long
+    pieces arrive first, so that short ones fill what is left.
     """
     vocabulary = vocabulary or default_vocabulary()
 
@@ -131,13 +131,13 @@ def pack(
         for batch in batches:
             rows = []
             for row, content in enumerate(batch["text"]):
-                ids = np.array([*encode(content or ""), separator], dtype="<u4")
+                ids = np.array([*encode(content or ""), separator], dtype="int32")
                 edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 rows += [
-                    (row, piece, start, end - start, crc32(ids[start:end].tobytes()))
+                    (row, piece, start, end - start, ids[start:end])
                     for piece, (start, end) in enumerate(zip(edges, edges[1:]))
                 ]
-            out = pd.DataFrame(rows, columns=["row", "piece", "start", "length", "ids_crc32"])
+            out = pd.DataFrame(rows, columns=["row", "piece", "start", "length", "ids"])
             out.insert(0, "doc_id", batch["doc_id"].to_numpy()[out.pop("row").to_numpy(dtype=int)])
             yield out
 
@@ -152,11 +152,11 @@ def pack(
 
     source = docs.select(doc_id.alias("doc_id"), text.alias("text"))
     kind = dict(source.dtypes)["doc_id"]
-    cut = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"
-    arrival = [F.xxhash64("doc_id", "piece", "ids_crc32"), "doc_id", "piece", "ids_crc32"]
+    cut = f"doc_id {kind}, piece int, start long, length long, ids array<int>"
+    arrival = [F.xxhash64("doc_id", "piece", "ids"), "doc_id", "piece", "ids"]
     return (
         source.mapInPandas(pieces, cut)
-        .repartition("doc_id", "piece", "ids_crc32")
+        .repartition("doc_id", "piece", "ids")
         .sortWithinPartitions(*arrival)
         .mapInPandas(fill, cut + ", sequence_id long, offset long")
     )

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from zlib import crc32
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,5 +136,17 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """Every document packed into sequences of at most 1024 tokens."""
-    return packing.pack(read(spark, root, "documents"), F.col("doc_id"), F.col("text"))
+    """Every document packed into sequences of at most 1024 tokens.
+
+    ``ids_crc32`` is taken of a piece's ids as little-endian unsigned 32-bit numbers.
+    """
+
+    @F.pandas_udf("long")
+    def digest(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield batch.map(lambda ids: crc32(ids.astype("<u4").tobytes())).astype("int64")
+
+    packed = packing.pack(read(spark, root, "documents"), F.col("doc_id"), F.col("text"))
+    return packed.select(
+        "doc_id", "piece", "start", "length", digest("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )

@@ -5,13 +5,14 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from plandesk.llm import license_scan, near_duplicates, vectors
 from plandesk.llm.components import components
 from plandesk.llm.exact_topk import top_inner_products
 from plandesk.llm.html_text import main_text
-from plandesk.llm.packing import OpenBins
+from plandesk.llm.packing import OpenBins, default_vocabulary
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -135,6 +136,9 @@ def test_pipeline_stages_keep_what_they_should(spark):
     assert [r.text for r in masked.collect() if r.doc_id == 9] == [prose[6] + " [secret] end"]
     assert {r.doc_id for r in mixed.collect()} <= {*ids}
     assert packed.select("sequence_id").distinct().count() >= 1
+    vocabulary = Tokenizer.from_file(default_vocabulary())
+    pieces = {(r.doc_id, vocabulary.decode(r.ids[:-1])) for r in packed.collect() if r.ids[-1] == 2}
+    assert pieces == {(r.doc_id, r.text) for r in mixed.collect()}
 
 
 def test_pipeline_of_no_documents(spark):
