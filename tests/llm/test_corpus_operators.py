@@ -1,6 +1,7 @@
 """Operators and pipeline stages on small rows built here."""
 
 import random
+import textwrap
 from collections import Counter
 from itertools import combinations
 
@@ -79,7 +80,7 @@ def test_main_text_of_a_marked_up_page():
 
 
 def test_licenses_in_other_spelling_and_layout(spark):
-    mit = dict(license_scan.KNOWN[:1])["MIT"]
+    mit = (license_scan.TEXTS / "MIT.txt").read_text().split("\n\n", 1)[1]
     texts = {
         1: "Copyright (c) 2001 Somebody\n\n" + mit.replace("sublicense", "sub-license").upper(),
         2: "Some words.\n  licensed under the MIT licence\nMore words.",
@@ -92,6 +93,27 @@ def test_licenses_in_other_spelling_and_layout(spark):
     assert {(r.id, r.license, r.whole) for r in found} == {(1, "MIT", True), (2, "MIT", False)}
 
 
+def test_full_licenses_with_titles_names_and_other_line_breaks(spark):
+    # Owners and years are made up.
+    def filled(name):
+        text = (license_scan.TEXTS / f"{name}.txt").read_text()
+        text = text.replace("Copyright (c) <year> <", "Copyright (c) 2001 <").replace("[yyyy]", "2001")
+        return text.replace("the University nor", "Some Body Inc. nor").replace("THE REGENTS", "SOME BODY")
+
+    def narrow(text):
+        paragraphs = [" ".join(p.split()) for p in text.split("\n\n")]
+        return "\n\n".join(p if p.startswith("Copyright") else textwrap.fill(p, 50) for p in paragraphs)
+
+    names = [*license_scan.TITLES]
+    rows = [(name, f"{license_scan.TITLES[name][0]}\n\n{filled(name)}") for name in names]
+    rows += [(name, filled(name)) for name in names]
+    rows += [(name, narrow(filled(name))) for name in ("MIT", "ISC", "BSD-2-Clause", "MPL-2.0", "Unlicense")]
+    rows.append((None, filled("MIT").replace("free of charge", "for a fee")))
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "id long, text string")
+    found = license_scan.find_licenses(docs, license_scan.known_licenses(spark)).where("whole").collect()
+    assert {(r.id, r.license) for r in found} == {(i, name) for i, (name, _) in enumerate(rows) if name}
+
+
 def test_open_bins_are_bounded_and_never_overflow():
     draw, bins, used = random.Random(2), OpenBins(100, 5), Counter()
     for _ in range(5000):
