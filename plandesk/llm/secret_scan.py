@@ -7,6 +7,8 @@ column expression, so each text is scanned where it is read.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +25,26 @@ PATTERNS = {
 KINDS = list(PATTERNS)
 SPAN = "struct<start:int,kind:int,end:int,found:string>"
 
+LOWER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+UPPER = LOWER.upper()
+#: Alphabets of random keys, by the characters that may be in them; the first that fits counts.
+ALPHABETS = {
+    "[0-9a-f]+|[0-9A-F]+": "0123456789abcdef",
+    "[a-z]+": LOWER,
+    "[A-Z2-7]+": UPPER + "234567",
+    "[0-9a-z]+|[0-9A-Z]+": DIGITS + LOWER,
+    "[A-Za-z]+": UPPER + LOWER,
+    "[0-9A-Za-z]+": DIGITS + UPPER + LOWER,
+    ".*": UPPER + LOWER + DIGITS + "+/",
+}
+#: Alphabets in which case does not count.
+CASELESS = (16, 36)
+
 #: How often neighbouring characters of ordinary names, words and paths change
 #: between lower case, upper case, digits and signs.
 CHANGE_RATE = 0.15
+#: Letters from a to z in a thousand of ordinary text in languages of Latin script.
+LETTERS = [78, 15, 31, 41, 150, 14, 17, 35, 73, 3, 8, 45, 27, 80, 60, 22, 5, 67, 70, 72, 45, 12, 9, 3, 9, 9]
 
 
 def matches(text: Column, kind: str) -> Column:
@@ -62,23 +81,24 @@ def _upper_tail(z: Column) -> Column:
     return 1 / (1 + F.exp(F.least(F.lit(0.07056) * z * z * z + F.lit(1.5976) * z, F.lit(700.0))))
 
 
+def alphabet_of(found: Column) -> Column:
+    """The first of :data:`ALPHABETS` that fits the characters of ``found``."""
+    fits = [F.when(found.rlike(f"^(?:{chars})$"), F.lit(symbols)) for chars, symbols in ALPHABETS.items()]
+    return F.coalesce(*fits)
+
+
 def looks_random(found: Column) -> Column:
     """Smallest of three p-values, times three, that ``found`` is drawn evenly from its alphabet.
 
-    The alphabet is that of the encoding inferred from the characters: hex,
-    base32 or base64.  The tests are chi-squared for even use of the alphabet,
-    the number of runs above and below its middle, and the correlation of
-    neighbouring characters.
+    The alphabet is the first of :data:`ALPHABETS` that fits the characters.  The
+    tests are chi-squared for even use of the alphabet, the number of runs above
+    and below its middle, and the correlation of neighbouring characters.
     """
     n = F.length(found).cast("double")
-    chars = F.filter(F.split(found, ""), lambda c: c != "")
-    alphabet = (
-        F.when(found.rlike("^([0-9a-f]+|[0-9A-F]+)$"), F.lit("0123456789abcdef"))
-        .when(found.rlike("^[A-Z2-7]+$"), F.lit("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"))
-        .otherwise(F.lit("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"))
-    )
+    alphabet = alphabet_of(found)
     k = F.length(alphabet).cast("double")
-    plain = F.when(k == 16, F.lower(found)).otherwise(F.translate(found, "-_", "+/"))
+    plain = F.when(k.isin(*CASELESS), F.lower(found)).otherwise(F.translate(found, "-_", "+/"))
+    chars = F.filter(F.split(plain, ""), lambda c: c != "")
     used = F.aggregate(
         F.array_distinct(F.split(plain, "")),
         F.lit(0.0),
@@ -101,23 +121,33 @@ def looks_random(found: Column) -> Column:
 
 
 def ordinary_chance(found: Column) -> Column:
-    """Upper bound (Chernoff's) on the chance that an ordinary string mixes characters as much.
+    """Upper bound on the chance that an ordinary string looks as random as ``found``.
 
+    Ordinary strings rarely change between kinds of characters and use common
+    letters.  The bound is how much likelier ``found`` is among them than among
+    even draws from its alphabet (Markov's inequality, for any of the alphabets).
     The longer a random string, the smaller the bound.
     """
-    classes = F.translate(
-        F.regexp_replace(
-            F.regexp_replace(F.regexp_replace(found, "[a-z]", "a"), "[A-Z]", "b"), "[0-9]", "c"
-        ),
-        "+/_-",
-        "dddd",
-    )
+    kinds = F.translate(found, LOWER + UPPER + DIGITS + "+/_-", "a" * 26 + "b" * 26 + "c" * 10 + "dddd")
+    changes = F.length(F.regexp_replace(kinds, r"(.)(?=\1)", "")) - 1
     steps = F.length(found) - 1
-    same = F.length(F.regexp_replace(classes, r"(.)(?=\1)", ""))
-    rate = F.least((same - 1) / steps, F.lit(1 - 1e-9))
-    q = F.lit(CHANGE_RATE)
-    distance = rate * F.log(rate / q) + (1 - rate) * F.log((1 - rate) / (1 - q))
-    return F.when(rate > q, F.exp(-steps * distance)).otherwise(F.lit(1.0))
+    signs = F.length(F.regexp_replace(kinds, "[^d]", ""))
+    digits = F.length(F.regexp_replace(kinds, "[^c]", ""))
+    shares = F.array(*[F.lit(math.log(n / sum(LETTERS))) for n in LETTERS])
+    letters = F.aggregate(
+        F.split(F.lower(F.regexp_replace(found, "[^A-Za-z]", "")), ""),
+        F.lit(0.0),
+        lambda total, c: total + F.when(c == "", 0.0).otherwise(F.get(shares, F.ascii(c) - ord("a"))),
+    )
+    ordinary = (
+        changes * math.log(CHANGE_RATE / 3)
+        + (steps - changes) * math.log(1 - CHANGE_RATE)
+        + letters
+        - digits * math.log(10)
+        - signs * math.log(4)
+    )
+    even = F.length(found) * F.log(F.length(alphabet_of(found)).cast("double"))
+    return F.exp(F.least(ordinary + even + math.log(len(ALPHABETS)), F.lit(0.0)))
 
 
 def random_strings(text: Column, false_share: float = 0.01, least: float = 0.001) -> Column:
@@ -127,7 +157,7 @@ def random_strings(text: Column, false_share: float = 0.01, least: float = 0.001
     the Benjamini-Hochberg rule keeps those too mixed to be ordinary ones; each
     p-value is divided by the string's length relative to the text's mean.
     """
-    candidates = F.filter(matches(text, "random"), lambda s: s["found"].rlike("[0-9]"))
+    candidates = matches(text, "random")
     mean = F.aggregate(candidates, F.lit(0.0), lambda t, s: t + F.length(s["found"])) / F.size(candidates)
     scored = F.transform(
         candidates,

@@ -1,15 +1,17 @@
 """Operators and pipeline stages on small rows built here."""
 
 import random
+import string
 import textwrap
 from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from plandesk.llm import license_scan, near_duplicates, vectors
+from plandesk.llm import license_scan, near_duplicates, secret_scan, vectors
 from plandesk.llm.components import components
 from plandesk.llm.exact_topk import top_inner_products
 from plandesk.llm.html_text import main_text
@@ -114,6 +116,38 @@ def test_full_licenses_with_titles_names_and_other_line_breaks(spark):
     assert {(r.id, r.license) for r in found} == {(i, name) for i, (name, _) in enumerate(rows) if name}
 
 
+def test_share_of_random_keys_found_by_alphabet_and_length(spark):
+    # Keys are drawn at random for this test.
+    draw, lower, digits = random.Random(8), string.ascii_lowercase, string.digits
+    alphabets = {
+        "base32": lower.upper() + "234567",
+        "lower": lower,
+        "base36": lower + digits,
+        "upper base36": lower.upper() + digits,
+        "base52": string.ascii_letters,
+        "base62": string.ascii_letters + digits,
+        "base64": string.ascii_letters + digits + "+/",
+    }
+    rows = [
+        (name, n, f"the key {''.join(draw.choices(symbols, k=n))} is new")
+        for name, symbols in alphabets.items()
+        for n in (24, 32, 40, 64)
+        for _ in range(200)
+    ]
+    docs = spark.createDataFrame(rows, "name string, n int, text string")
+    found = secret_scan.scan(docs, F.col("text")).groupBy("name", "n").agg(F.avg((F.size("secrets") > 0).cast("int")))
+    shares = {(r[0], r[1]): r[2] for r in found.collect()}
+    assert len(shares) == 28
+    assert {key: share for key, share in shares.items() if share < (0.9 if key[1] < 32 else 0.97)} == {}
+
+
+def test_ordinary_long_strings_are_no_secrets(spark):
+    texts = ["src/main/java/org/example/StringUtilities", "Donaudampfschifffahrtsgesellschaft", "a-well-known-matter-of-fact"]
+    texts += ["internationalization_of_names", "getElementsByClassNameAndIndex2", "https://example.org/news/2021/05/the-long-road-home"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [r.text for r in secret_scan.scan(docs, F.col("text")).where(F.size("secrets") > 0).collect()] == []
+
+
 def test_open_bins_are_bounded_and_never_overflow():
     draw, bins, used = random.Random(2), OpenBins(100, 5), Counter()
     for _ in range(5000):
