@@ -144,7 +144,9 @@ def sketch(texts: DataFrame, fine: bool = False) -> DataFrame:
             for _, part in batch.groupby(sizes):
                 found = signatures(part["text"].tolist(), count)
                 if fine:
-                    found = np.packbits(found & 1, axis=1).view("int64")
+                    # A shingle that wins several components gives each a bit of its own.
+                    own = _mix(found.view("uint32") + np.arange(1, count + 1, dtype="uint64") * _ODD)
+                    found = np.packbits((own & np.uint64(1)).astype("uint8"), axis=1).view("int64")
                 yield part[["node"]].assign(signature=list(found))
 
     kind = "long" if fine else "int"

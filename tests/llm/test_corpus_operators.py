@@ -63,6 +63,20 @@ def test_near_duplicate_classes_are_linked_texts(spark, near_texts):
     assert found == expected
 
 
+def test_fine_signatures_keep_short_texts_at_the_threshold(spark):
+    # Invented texts of nine shingles, of which a pair shares eight: 0.8 similar.
+    draw, n = random.Random(6), 1000
+    texts = [[f"w{draw.randrange(10**6)}" for _ in range(13)] for _ in range(n)]
+    rows = [(i, " ".join(t), [i]) for i, t in enumerate(texts)]
+    rows += [(n + i, " ".join([*t[:12], "other"]), [i]) for i, t in enumerate(texts)]
+    assert all(alike(rows[i][1], rows[n + i][1]) > 0.799 for i in range(n))
+    docs = spark.createDataFrame(rows, "node long, text string, buckets array<long>")
+    fine = near_duplicates.sketch(docs, fine=True).join(docs.select("node", "buckets"), "node")
+    members = docs.select(F.col("buckets")[0].alias("bucket"), "node", F.col("node").alias("own"), F.lit(-1).alias("other"))
+    pairs = near_duplicates.likely_pairs(members.where(F.col("node") < n), members.where(F.col("node") >= n), fine, 0.8)
+    assert pairs.count() >= 0.995 * n
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, 90), (95, 90), (7, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
