@@ -16,15 +16,24 @@ from plandesk.llm.frames import free_name, read
 from plandesk.sources.workspace import new_location
 
 
+#: From this score on, a predicted language counts more than the given label.
+SURE = 0.95
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are in no language, and name the language of those without a label."""
+    """Drop texts that are in no language, and name the language of the others.
+
+    A given label stays only where the prediction is not sure.
+    """
     model = language_id.train(docs.select(F.col("doc_id").alias("id"), "text", "lang"))
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = free_name(docs, "_found")
     docs = docs.withColumn(found, language_id.predictor(docs, model)("text"))
     known = docs.where(F.col(found)["lang"] != language_id.UNKNOWN)
-    return known.withColumn("lang", F.coalesce("lang", F.col(found)["lang"])).drop(found)
+    predicted = F.col(found)["lang"]
+    sure = F.when(F.col(found)["score"] >= SURE, predicted)
+    return known.withColumn("lang", F.coalesce(sure, "lang", predicted)).drop(found)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -211,5 +211,15 @@ def test_pipeline_stages_keep_what_they_should(spark):
     assert pieces == {(r.doc_id, r.text) for r in mixed.collect()}
 
 
+def test_a_sure_prediction_replaces_a_wrong_label(spark):
+    # Invented prose; document 0 has the wrong label.
+    draw = random.Random(3)
+    words = {"en": "the of and to in that is was for it", "de": "der die und in den von zu das mit sich"}
+    rows = [(i, " ".join(draw.choices(words[lang].split(), k=60)), lang, "a", 1) for i, lang in enumerate(["en", "de"] * 30)]
+    rows[0] = (*rows[0][:2], "de", "a", 1)
+    found = corpus_pipeline.identify_languages(spark, spark.createDataFrame(rows, DOCS), "")
+    assert {r.doc_id: r.lang for r in found.collect()} == {i: ("en", "de")[i % 2] for i in range(60)}
+
+
 def test_pipeline_of_no_documents(spark):
     assert [df.count() for df in stages(spark, [])] == [0] * 5
