@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plandesk.llm.frames import free_name, kept
+from plandesk.llm.frames import free_name, joinable, kept
 
 #: A place on a dimension: 16 bits of value, 20 of the group's hash, 12 of the
 #: row's.  Rows of equal value thus still have a median, and groups stay whole.
@@ -21,10 +21,17 @@ VALUE_BITS, GROUP_BITS, ROW_BITS = 16, 20, 12
 STEP_BITS = 16
 
 
-def text_position(column: Column) -> Column:
-    """A number that orders strings by their first six bytes; null comes first."""
-    head = F.rpad(F.hex(F.substring(F.encode(column, "UTF-8"), 1, 6)), 12, "0")
-    return F.coalesce(F.conv(head, 16, 10).cast("double"), F.lit(-1.0))
+def with_rank(docs: DataFrame, column: str, name: str) -> DataFrame:
+    """Add as ``name`` the rank of ``column`` among its distinct values; null has rank 0.
+
+    Ranks keep values apart however alike their names are.  ``column`` should have
+    few values, such as sources or languages: they are ordered in one task.
+    """
+    value = free_name(docs, "_value")
+    values = docs.where(F.col(column).isNotNull()).select(F.col(column).alias(value)).distinct()
+    ranks = kept(values.withColumn(name, F.row_number().over(Window.orderBy(value))))
+    found = docs.join(joinable(ranks), F.col(column) == F.col(value), "left").drop(value)
+    return found.withColumn(name, F.coalesce(name, F.lit(0)))
 
 
 def shard_by_kd_tree(

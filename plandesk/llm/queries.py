@@ -111,11 +111,9 @@ def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
         "source",
         "lang",
     )
-    dimensions = [
-        kd_sharding.text_position(F.col("source")),
-        kd_sharding.text_position(F.col("lang")),
-        F.log("size"),
-    ]
+    docs = kd_sharding.with_rank(docs, "source", "source_rank")
+    docs = kd_sharding.with_rank(docs, "lang", "lang_rank")
+    dimensions = [F.col("source_rank"), F.col("lang_rank"), F.log("size")]
     shards = kd_sharding.shard_by_kd_tree(docs, dimensions, F.col("size"), F.col("text_hash"), shards=8)
     numbered = number_rows(shards, "shard", [F.col("doc_id"), F.col("text_hash")], "slot")
     return numbered.select(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from plandesk.llm import license_scan, near_duplicates, secret_scan, vectors
+from plandesk.llm import kd_sharding, license_scan, near_duplicates, secret_scan, vectors
 from plandesk.llm.components import components
 from plandesk.llm.exact_topk import top_inner_products
 from plandesk.llm.html_text import main_text
@@ -77,6 +77,16 @@ def test_fine_signatures_keep_short_texts_at_the_threshold(spark):
     assert pairs.count() >= 0.995 * n
 
 
+def test_shards_hold_few_sources_though_one_is_null(spark):
+    sources = [None, *(f"source{i:02}" for i in range(19))]
+    rows = [(20 * i + n, source) for n, source in enumerate(sources) for i in range(50)]
+    docs = kd_sharding.with_rank(spark.createDataFrame(rows, "id long, source string"), "source", "rank")
+    assert {(r.source, r["rank"]) for r in docs.collect()} == {(s, n) for n, s in enumerate(sources)}
+    shards = kd_sharding.shard_by_kd_tree(docs, [F.col("rank")], F.lit(1), F.xxhash64("id"), shards=4)
+    held = shards.groupBy("shard").agg(F.countDistinct("rank").alias("n"), F.count("*").alias("rows")).collect()
+    assert len(held) == 4 and all(r.n <= 6 and 240 <= r.rows <= 260 for r in held)
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, 90), (95, 90), (7, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
