@@ -46,7 +46,7 @@ CLOSED_BY = {
     "th": frozenset(["td", "th", "tr"]),
     "option": frozenset(["option"]),
 }
-#: Elements that never hold the article's text.
+#: Elements that do not hold the article's text; a form may, if it holds most of the page's.
 APART = frozenset("head nav footer aside form button select dialog menu".split())
 #: Words in a class, id or role that set an element apart from the article.
 APART_NAME = re.compile(
@@ -56,21 +56,42 @@ APART_NAME = re.compile(
     r"|contentinfo|search|login|signup|pagination|pager|toolbar|widget|skip)(?:$|[\s_-])",
     re.I,
 )
+#: Names that speak of the page's layout, or of an article's own header.
+LAYOUT_NAME = re.compile(r"(?:has|no|with|without)[_-]|(?:entry|post|article|story|content)[_-]+header$", re.I)
+#: Elements that hold the article, and those that are never set apart.
+ARTICLE = frozenset(["article", "main"])
+WHOLE = ARTICLE | {"html", "body"}
 PUNCTUATION = re.compile(r"[.,;:!?…。，！？]")
 
 
-def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
-    """Tag path and text of each block of ``html`` that no element sets apart."""
+def set_apart(tag: str, attributes: str, path: list[str]) -> int:
+    """2 if an element never holds the article, 1 if it does only when it holds most of the page, else 0."""
+    inside = bool(ARTICLE & {*path})
+    if tag in WHOLE or (tag == "header" and inside):
+        return 0
+    if tag == "form":
+        return 1
+    if tag in APART or tag == "header":
+        return 2
+    names = " ".join(filter(None, (x for m in NAMED.findall(attributes) for x in m)))
+    return int(any(APART_NAME.search(name) for name in names.split() if not LAYOUT_NAME.match(name)))
+
+
+def blocks(html: str) -> list[tuple[tuple[str, ...], tuple[int, ...], str]]:
+    """Tag path, numbers of the elements on it and text of each block that no element sets apart."""
     path: list[str] = []
-    apart: list[bool] = []
+    numbers: list[int] = []
+    apart: list[int] = []
     text: list[str] = []
-    last = 0
+    found_blocks = []
+    above: dict[int, set[int]] = {}
+    last = opened = 0
 
-    def flush() -> Iterator[tuple[tuple[str, ...], str]]:
+    def flush() -> None:
         content = " ".join(unescape("".join(text)).split())
         text.clear()
-        if content and not any(apart):
-            yield tuple(path), content
+        if content and 2 not in apart:
+            found_blocks.append((tuple(path), tuple(numbers), content))
 
     for found in MARKUP.finditer(html):
         text.append(html[last : found.start()])
@@ -81,21 +102,41 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
         if tag == "br":
             text.append(" ")
             continue
-        yield from flush()
+        flush()
         if found["end"]:
             if tag in path:
                 keep = len(path) - 1 - path[::-1].index(tag)
-                del path[keep:], apart[keep:]
+                del path[keep:], numbers[keep:], apart[keep:]
         elif tag not in VOID:
             if path and tag in CLOSED_BY.get(path[-1], ()):
                 path.pop()
+                numbers.pop()
                 apart.pop()
-            name = " ".join(filter(None, (x for m in NAMED.findall(found["attributes"]) for x in m)))
-            page_header = tag == "header" and not {"article", "main"} & {*path}
+            apart.append(set_apart(tag, found["attributes"], path))
             path.append(tag)
-            apart.append(tag in APART or page_header or bool(name and APART_NAME.search(name)))
+            opened += 1
+            numbers.append(opened)
+            if apart[-1] == 1:
+                above[opened] = {*numbers}
     text.append(html[last:])
-    yield from flush()
+    flush()
+
+    held: dict[int, int] = defaultdict(int)
+    articles: dict[int, set[int]] = {}
+    for tags, elements, content in found_blocks:
+        for element in elements:
+            held[element] += len(content)
+        for tag, element in zip(tags, elements):
+            if tag in ARTICLE:
+                articles[element] = {*elements[: elements.index(element)]}
+    half = sum(len(content) for *_, content in found_blocks) / 2
+    # Long comments beside an article stay apart, though they may hold most of the text.
+    dropped = {
+        element
+        for element, around_it in above.items()
+        if held[element] <= half or any(a not in around_it and element not in outer for a, outer in articles.items())
+    }
+    return [block for block in found_blocks if dropped.isdisjoint(block[1])]
 
 
 def around(path: tuple[str, ...]) -> tuple[str, ...]:
@@ -114,7 +155,7 @@ def main_text(html: str | None, threshold: float = 0.15) -> str:
     headings go with their article.  Their product decides: paths below ``threshold`` of
     the page's best are left out.  Null, empty and textless pages give "".
     """
-    found = list(blocks(html or ""))
+    found = [(path, text) for path, _, text in blocks(html or "")]
     sums: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
     wider: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
     for path, text in found:

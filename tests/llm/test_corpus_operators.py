@@ -105,6 +105,19 @@ def test_main_text_of_a_marked_up_page():
     assert [main_text(x) for x in (None, "", "<p>", "plain text", "<nav>x</nav>")] == ["", "", "", "plain text", ""]
 
 
+def test_main_text_in_elements_named_after_the_layout():
+    text = "A long paragraph, with marks, that says what there is to say."
+    pages = [
+        f'<body class="page has-sidebar"><p>{text}</p></body>',
+        f'<body class="sidebar"><div class="search widget"><p>{text}</p></div></body>',
+        f"<body><form id=aspnetForm><nav>Menu</nav><p>{text}</p></form></body>",
+        f'<article><p>{text}</p></article><div class="comments"><p>{text * 3}</p></div>',
+    ]
+    assert [main_text(page) for page in pages] == [text] * 4
+    page = f'<article class="widget"><header class="entry-header"><h1>Title</h1></header><p>{text}</p></article>'
+    assert main_text(page) == f"Title {text}"
+
+
 def test_licenses_in_other_spelling_and_layout(spark):
     mit = (license_scan.TEXTS / "MIT.txt").read_text().split("\n\n", 1)[1]
     texts = {
