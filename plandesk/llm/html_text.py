@@ -147,15 +147,31 @@ def around(path: tuple[str, ...]) -> tuple[str, ...]:
     return path[:-1]
 
 
+def container(good: list[tuple[tuple[str, ...], tuple[int, ...], str]]) -> int | None:
+    """The article around most text of the ``good`` blocks, or else the smallest element around it."""
+    held: dict[int, int] = defaultdict(int)
+    for _, elements, text in good:
+        for element in elements:
+            held[element] += len(text)
+    half = sum(len(text) for *_, text in good) / 2
+    most = [element for element, length in held.items() if length > half]
+    articles = [e for path, elements, _ in good for tag, e in zip(path, elements) if tag in ARTICLE and held[e] > half]
+    # Elements are numbered as they open, so the innermost has the highest number.
+    return max(articles or most, default=None)
+
+
 def main_text(html: str | None, threshold: float = 0.15) -> str:
     """The main text of a page: its content blocks in order, joined by spaces.
 
     Text length and punctuation per block are taken for every tag path, and
     smoothed with those of the article or other element around it, so that
-    headings go with their article.  Their product decides: paths below ``threshold`` of
-    the page's best are left out.  Null, empty and textless pages give "".
+    headings go with their article.  Their product finds the article: the element that
+    holds most text of paths from ``threshold`` of the page's best on.  All its blocks
+    are kept, short ones too; elsewhere, those of other paths are left out.  Null, empty
+    and textless pages give "".
     """
-    found = [(path, text) for path, _, text in blocks(html or "")]
+    page = blocks(html or "")
+    found = [(path, text) for path, _, text in page]
     sums: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
     wider: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
     for path, text in found:
@@ -170,7 +186,9 @@ def main_text(html: str | None, threshold: float = 0.15) -> str:
 
     ratios = {path: ratio(path) for path, _ in found}
     least = threshold * max(ratios.values(), default=0)
-    return " ".join(text for path, text in found if ratios[path] >= least)
+    good = [ratios[path] >= least for path, _ in found]
+    inside = container([block for block, is_good in zip(page, good) if is_good])
+    return " ".join(text for (_, elements, text), is_good in zip(page, good) if is_good or inside in elements)
 
 
 def extract(pages: DataFrame, html: Column, name: str = "text") -> DataFrame:

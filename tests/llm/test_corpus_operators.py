@@ -118,6 +118,16 @@ def test_main_text_in_elements_named_after_the_layout():
     assert main_text(page) == f"Title {text}"
 
 
+@pytest.mark.parametrize("around", ["article", "div"])
+def test_main_text_keeps_short_blocks_of_the_article(around):
+    long = "Words, and more words; then others. " * 11
+    items, cells = [f"item {i} without any mark" for i in range(20)], [f"cell{i}" for i in range(95)]
+    body = "".join(f"<p>{long}</p>" for _ in range(5)) + "<ul>" + "".join(f"<li>{x}</li>" for x in items) + "</ul>"
+    body += "<table><tr>" + "".join(f"<td>{x}</td>" for x in cells) + "</tr></table><blockquote>So it is</blockquote>"
+    page = f"<body><div><ul><li>Home</li><li>News</li></ul></div><{around}>{body}</{around}></body>"
+    assert main_text(page) == " ".join([*[long.strip()] * 5, *items, *cells, "So it is"])
+
+
 def test_licenses_in_other_spelling_and_layout(spark):
     mit = (license_scan.TEXTS / "MIT.txt").read_text().split("\n\n", 1)[1]
     texts = {
