@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plandesk.sources.warehouse import table_path
-from plandesk.sources.workspace import ensure_checkpoint_dir
+from plandesk.sources.workspace import ensure_checkpoint_dir, new_location
 
 #: Groups are numbered through this many hash buckets, so that a group holding
 #: a third of all rows is spread over that many windows.
@@ -25,6 +25,13 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as compressed Parquet in the shared folder, and read again."""
+    path = new_location(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def joinable(df: DataFrame, limit: int = 50_000) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``limit`` (narrow) rows, else as it is."""
     return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df

@@ -8,61 +8,20 @@ bins is fixed: when a piece fits none and all are in use, the fullest closes.
 
 from __future__ import annotations
 
-import json
-import os
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-#: How the vocabulary splits text before merging bytes.
-PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from plandesk.llm.vocabularies import byte_level_encoder, vocabulary_file
 
+#: Bytes of one token id, stored as a little-endian number without sign.
+WIDTH = 4
 
-@lru_cache(maxsize=2)
-def tokenizer(path: str) -> Callable[[str], list[int]]:
-    """Turns text into the token ids of the byte-level vocabulary in ``path``.
-
-    The file is a ``tokenizers`` one; its merges run in ``tiktoken``, which gives
-    the same ids in a sixth of the time.  That library gives up on white space
-    running over some hundred thousand characters, where the first takes over.
-    """
-    import tiktoken
-    from tokenizers import Tokenizer
-
-    with open(path, encoding="utf-8") as file:
-        content = json.load(file)
-    special = {token["content"] for token in content["added_tokens"]}
-    # Vocabulary files write printable bytes as themselves, others from U+0100 on.
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [byte for byte in range(256) if byte not in shown]
-    symbols = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-    ranks = {
-        bytes(symbols[c] for c in token): number
-        for token, number in content["model"]["vocab"].items()
-        if token not in special
-    }
-    fast = tiktoken.Encoding("ranks", pat_str=PIECE, mergeable_ranks=ranks, special_tokens={})
-
-    def encode(text: str) -> list[int]:
-        try:
-            return fast.encode_ordinary(text)
-        except BaseException as error:
-            if type(error).__name__ != "PanicException":
-                raise
-        slow = Tokenizer.from_file(path)
-        slow.encode_special_tokens = True
-        return slow.encode(text, add_special_tokens=False).ids
-
-    return encode
-
-
-def default_vocabulary() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+#: Documents arrive in groups of about this many characters, longest pieces first.
+GROUP = 1_000_000
 
 
 class OpenBins:
@@ -101,6 +60,20 @@ class OpenBins:
         return number
 
 
+def grouped(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[list[tuple[object, str]]]:
+    """Rows of two columns (any value, a text) in lists of about ``size`` characters."""
+    group, held = [], 0
+    for batch in batches:
+        for key, text in zip(*batch.columns):
+            group.append((key.as_py(), text.as_py() or ""))
+            held += len(group[-1][1])
+            if held >= size:
+                yield group
+                group, held = [], 0
+    if group:
+        yield group
+
+
 def pack(
     docs: DataFrame,
     doc_id: Column,
@@ -109,54 +82,51 @@ def pack(
     separator: int = 2,
     open_bins: int = 8192,
     vocabulary: str | None = None,
+    special_tokens: bool = True,
+    least_documents: int = 1024,
 ) -> DataFrame:
     """One row per piece: where it begins in its document and where it is packed.
 
     Columns: ``doc_id``; ``piece`` (from 0), ``start`` (tokens before it in its
-    document), ``length``, ``ids`` (its token ids), ``sequence_id`` and ``offset``
-    there.  The ids of a sequence's pieces, in order of ``offset``, are the
-    sequence.  A null or empty text is one piece that holds the separator alone.
-    Strings that look like special tokens are ordinary text.  Repeated rows are
-    packed once each.
-
-    Texts are tokenized where they are read; the pieces are shuffled by a hash
-    that spreads any group of documents, and each partition fills bins of its
-    own.  Sorting by that hash makes reruns agree.  Within an Arrow batch long
-    pieces arrive first, so that short ones fill what is left.
+    document), ``length``, ``ids`` (its token ids as little-endian 32-bit numbers),
+    ``sequence_id`` and ``offset`` there.  The ids of a sequence's pieces, in order
+    of ``offset``, are the sequence.  A null or empty text is one piece that holds
+    the separator alone.  Repeated rows are packed once each.  Strings of special
+    tokens become those tokens, unless ``special_tokens`` is false; choose that for
+    texts that nobody has vetted.
+
+    Every partition fills bins of its own in one pass where the texts are read, so
+    nothing is shuffled.  Partitions are merged until they hold
+    ``least_documents`` on average, which leaves few bins half empty.
     """
-    vocabulary = vocabulary or default_vocabulary()
-
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = tokenizer(vocabulary)
-        for batch in batches:
-            rows = []
-            for row, content in enumerate(batch["text"]):
-                ids = np.array([*encode(content or ""), separator], dtype="int32")
-                edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
-                rows += [
-                    (row, piece, start, end - start, ids[start:end])
-                    for piece, (start, end) in enumerate(zip(edges, edges[1:]))
+    vocabulary = vocabulary or vocabulary_file("byte_bpe_50k.json")
+    step = capacity * WIDTH
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = byte_level_encoder(vocabulary, special_tokens)
+        bins, first = OpenBins(capacity, open_bins), TaskContext.get().partitionId() << 33
+        for group in grouped(batches, GROUP):
+            pieces = []
+            for key, content in group:
+                ids = np.append(encode(content), separator).astype("<u4").tobytes()
+                edges = [0, *range(len(ids) % step or step, len(ids) + 1, step)]
+                pieces += [
+                    (key, piece, start // WIDTH, (stop - start) // WIDTH, ids[start:stop])
+                    for piece, (start, stop) in enumerate(zip(edges, edges[1:]))
                 ]
-            out = pd.DataFrame(rows, columns=["row", "piece", "start", "length", "ids"])
-            out.insert(0, "doc_id", batch["doc_id"].to_numpy()[out.pop("row").to_numpy(dtype=int)])
-            yield out
-
-    def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bins = OpenBins(capacity, open_bins)
-        first = TaskContext.get().partitionId() << 33
-        for batch in batches:
-            batch = batch.sort_values("length", ascending=False, kind="stable")
-            placed = [bins.place(length) for length in batch["length"].tolist()]
-            numbers = np.array(placed, dtype="int64").reshape(-1, 2)
-            yield batch.assign(sequence_id=numbers[:, 0] + first, offset=numbers[:, 1])
+            pieces.sort(key=lambda piece: -piece[3])
+            placed = [bins.place(piece[3]) for piece in pieces]
+            columns = [*zip(*pieces), [first + number for number, _ in placed], [at for _, at in placed]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, kind) for column, kind in zip(columns, types)], names=names
+            )
 
     source = docs.select(doc_id.alias("doc_id"), text.alias("text"))
     kind = dict(source.dtypes)["doc_id"]
-    cut = f"doc_id {kind}, piece int, start long, length long, ids array<int>"
-    arrival = [F.xxhash64("doc_id", "piece", "ids"), "doc_id", "piece", "ids"]
-    return (
-        source.mapInPandas(pieces, cut)
-        .repartition("doc_id", "piece", "ids")
-        .sortWithinPartitions(*arrival)
-        .mapInPandas(fill, cut + ", sequence_id long, offset long")
+    shape = (
+        f"doc_id {kind}, piece int, start long, length long, ids binary, sequence_id long, offset long"
     )
+    names = ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"]
+    types = [None, pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
+    tasks = max(1, source.count() // least_documents)
+    return source.coalesce(tasks).mapInArrow(fill, shape)

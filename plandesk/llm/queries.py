@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from zlib import crc32
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plandesk.llm import (
+    alignment,
     exact_topk,
     html_text,
     kd_sharding,
@@ -134,17 +131,18 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """Every document packed into sequences of at most 1024 tokens.
-
-    ``ids_crc32`` is taken of a piece's ids as little-endian unsigned 32-bit numbers.
-    """
+    """Every document packed into sequences of at most 1024 tokens."""
+    packed = packing.pack(read(spark, root, "documents"), F.col("doc_id"), F.col("text"))
+    return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
-    @F.pandas_udf("long")
-    def digest(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield batch.map(lambda ids: crc32(ids.astype("<u4").tobytes())).astype("int64")
 
-    packed = packing.pack(read(spark, root, "documents"), F.col("doc_id"), F.col("text"))
-    return packed.select(
-        "doc_id", "piece", "start", "length", digest("ids").alias("ids_crc32"), "sequence_id", "offset"
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of two vocabularies aligned over every document, their links weighed corpus-wide."""
+    docs = read(spark, root, "documents").select(F.col("doc_id").alias("id"), "text")
+    groups = alignment.align(docs)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    weighed = alignment.link_counts(groups.withColumn("groups", digest))
+    return weighed.select(
+        F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+        F.col("groups").alias("groups_sha256"),
     )
