@@ -15,6 +15,7 @@ from plandesk.llm import (
     near_duplicates,
     nearest_neighbours,
     packing,
+    personal_data,
     secret_scan,
     source_mixing,
 )
@@ -136,6 +137,24 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data of every document: counts by strict format, and all spans."""
+    docs = read(spark, root, "documents")
+    found = personal_data.judge_candidates(docs.select("doc_id", personal_data.candidates("text").alias("spans")))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    strict = F.filter("spans", lambda s: s["kind"].isin(*personal_data.STRICT))
+    counts = [
+        F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        for kind in personal_data.STRICT
+    ]
+    return found.select(
+        "doc_id", *counts, F.sha2(listed(strict), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+    )
+
+
 def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of two vocabularies aligned over every document, their links weighed corpus-wide."""
     docs = read(spark, root, "documents").select(F.col("doc_id").alias("id"), "text")

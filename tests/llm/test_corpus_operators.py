@@ -6,6 +6,7 @@ import textwrap
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,7 +16,8 @@ from plandesk.llm import kd_sharding, license_scan, near_duplicates, secret_scan
 from plandesk.llm.components import components
 from plandesk.llm.exact_topk import top_inner_products
 from plandesk.llm.html_text import main_text
-from plandesk.llm.packing import OpenBins, default_vocabulary
+from plandesk.llm.packing import OpenBins
+from plandesk.llm.vocabularies import vocabulary_file
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -239,8 +241,9 @@ def test_pipeline_stages_keep_what_they_should(spark):
     assert [r.text for r in masked.collect() if r.doc_id == 9] == [prose[6] + " [secret] end"]
     assert {r.doc_id for r in mixed.collect()} <= {*ids}
     assert packed.select("sequence_id").distinct().count() >= 1
-    vocabulary = Tokenizer.from_file(default_vocabulary())
-    pieces = {(r.doc_id, vocabulary.decode(r.ids[:-1])) for r in packed.collect() if r.ids[-1] == 2}
+    vocabulary = Tokenizer.from_file(vocabulary_file("byte_bpe_50k.json"))
+    ids = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in packed.collect()}
+    pieces = {(doc_id, vocabulary.decode(tokens[:-1])) for doc_id, tokens in ids.items() if tokens[-1] == 2}
     assert pieces == {(r.doc_id, r.text) for r in mixed.collect()}
 
 

@@ -193,7 +193,6 @@ def test_balanced_shards(spark, odd_root, docs):
 def test_packed_sequences(spark, odd_root, docs):
     found = result(spark, odd_root, queries.packed_sequences).sort_values(["doc_id", "piece"])
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     for i, pieces in found.groupby("doc_id"):
         ids = [*tokenizer.encode(docs["text"][i] or "", add_special_tokens=False).ids, 2]
         assert pieces["piece"].tolist() == [*range(len(pieces))]
