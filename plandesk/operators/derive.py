@@ -463,7 +463,6 @@ DEFAULT_DIVISION_GROWTH = 0.09
 def demand_baseline(
     pairs: DataFrame,
     sku: DataFrame,
-    account: DataFrame,
     first_month: tuple[int, int],
     last_month: tuple[int, int],
     account_base: DataFrame | None = None,
@@ -471,6 +470,7 @@ def demand_baseline(
     division_growth: DataFrame | None = None,
     scale: DataFrame | None = None,
     curves: dict[str, str] | None = None,
+    account: DataFrame | None = None,
     openings: Sequence[tuple[str, str, str]] | None = None,
     events: DataFrame | None = None,
     base_year: int = 2020,
@@ -482,94 +482,74 @@ def demand_baseline(
     x event multiplier), and 0 in months before launch or before the SKU's
     division opens in the account's channel.
 
-    Drivers are DataFrames: ``account_base`` (key_account_id, base_units),
-    ``seasonality`` (category_id, month, multiplier), ``division_growth``
-    (division_id, growth), ``scale`` (sku_id, scale, e.g. from
-    :func:`volume_tier`) and ``events`` (see :func:`event_uplift`); a missing
-    driver takes its default (base 200, seasonality 1, growth 0.09, scale 1,
-    multiplier 1).  ``curves`` maps divisions to life-cycle curves and
-    ``openings`` lists channel openings.  Each pair expands into its months
-    with a bounded ``sequence``; every driver is a left equi-join on a small
-    key, so the grid is never crossed with anything.
+    Drivers are the planners' tables ``account_base`` (key_account_id,
+    base_units), ``seasonality`` (category_id, month_multipliers from January)
+    and ``division_growth`` (division_id, growth_rate), with ``scale`` (sku_id,
+    scale, e.g. from :func:`volume_tier`) and ``events`` (see
+    :func:`event_uplift`).  A driver that is missing or null takes its default
+    (base 200, growth 0.09, scale and multipliers 1).  ``curves`` maps divisions
+    to life-cycle curves; ``openings`` lists channel openings and needs
+    ``account``.  SKUs missing from ``sku`` drop out.
+
+    Every driver joins the pairs before these expand into their months, so the
+    joins carry one row per pair.
     """
-    lo = first_month[0] * 12 + first_month[1]
-    hi = last_month[0] * 12 + last_month[1]
-    grid = (
-        pairs.select("sku_id", "key_account_id")
-        .join(sku.select("sku_id", "division_id", "category_id", "launch_date"), "sku_id")
-        .join(account.select("key_account_id", "channel_type_id"), "key_account_id")
-        .withColumn("_t", F.explode(F.sequence(F.lit(lo), F.lit(hi))))
+    rows = pairs.select("sku_id", "key_account_id").join(
+        sku.select("sku_id", "division_id", "category_id", "launch_date"), "sku_id"
+    )
+    drivers = [
+        (account_base, "key_account_id", "base_units", "double"),
+        (seasonality, "category_id", "month_multipliers", "array<double>"),
+        (division_growth, "division_id", "growth_rate", "double"),
+        (scale, "sku_id", "scale", "double"),
+        (account if openings else None, "key_account_id", "channel_type_id", "string"),
+    ]
+    for driver, key, value, kind in drivers:
+        if driver is None:
+            rows = rows.withColumn(value, F.lit(None).cast(kind))
+        else:
+            rows = rows.join(driver.select(key, value), key, "left")
+    months = F.sequence(*[F.lit(year * 12 + month) for year, month in (first_month, last_month)])
+    rows = (
+        rows.withColumn("_t", F.explode(months))
         .withColumn("fiscal_year", F.floor((F.col("_t") - 1) / 12).cast("bigint"))
         .withColumn("fiscal_month", (((F.col("_t") - 1) % 12) + 1).cast("bigint"))
     )
-    if account_base is not None:
-        grid = grid.join(account_base.select("key_account_id", "base_units"), "key_account_id", "left")
-    else:
-        grid = grid.withColumn("base_units", F.lit(None).cast("double"))
-    if seasonality is not None:
-        grid = grid.join(
-            seasonality.select(
-                "category_id",
-                F.col("month").cast("bigint").alias("fiscal_month"),
-                F.col("multiplier").alias("_season"),
-            ),
-            ["category_id", "fiscal_month"],
-            "left",
-        )
-    else:
-        grid = grid.withColumn("_season", F.lit(None).cast("double"))
-    if division_growth is not None:
-        grid = grid.join(
-            division_growth.select("division_id", F.col("growth").alias("_growth")), "division_id", "left"
-        )
-    else:
-        grid = grid.withColumn("_growth", F.lit(None).cast("double"))
-    if scale is not None:
-        grid = grid.join(scale.select("sku_id", F.col("scale").alias("_scale")), "sku_id", "left")
-    else:
-        grid = grid.withColumn("_scale", F.lit(None).cast("double"))
+    event = F.lit(1.0)
     if events is not None:
-        grid = event_uplift(grid, events).withColumnRenamed("multiplier", "_event")
-    else:
-        grid = grid.withColumn("_event", F.lit(1.0))
+        rows, event = event_uplift(rows, events), F.col("multiplier")
 
     age = F.col("_t") - (F.year("launch_date") * 12 + F.month("launch_date"))
     life = F.lit(1.0)
-    if curves:
-        by_division = None
-        for division, curve in curves.items():
-            value = lifecycle_multiplier(curve, age, F.coalesce(F.col("_scale"), F.lit(0.0)))
-            cond = F.col("division_id") == division
-            by_division = F.when(cond, value) if by_division is None else by_division.when(cond, value)
-        life = by_division.otherwise(F.lit(1.0))
-    launched = F.col("launch_date").isNull() | (age >= 0)
+    for division, curve in (curves or {}).items():
+        value = lifecycle_multiplier(curve, age, F.coalesce("scale", F.lit(0.0)))
+        life = F.when(F.col("division_id") == division, value).otherwise(life)
+    sold = F.col("launch_date").isNull() | (age >= 0)
     first = month_start(F.col("fiscal_year"), F.col("fiscal_month"))
-    is_open = F.lit(True)
     for division, channel, date in openings or ():
         closed = (
             (F.col("division_id") == division)
             & (F.col("channel_type_id") == channel)
             & (first < F.to_date(F.lit(date)))
         )
-        is_open = is_open & ~closed
+        sold = sold & ~F.coalesce(closed, F.lit(False))
+    season = F.get("month_multipliers", F.col("fiscal_month").cast("int") - 1)
     growth = F.pow(
-        1 + F.coalesce(F.col("_growth"), F.lit(DEFAULT_DIVISION_GROWTH)),
+        1 + F.coalesce("growth_rate", F.lit(DEFAULT_DIVISION_GROWTH)),
         F.greatest(F.col("fiscal_year") - base_year, F.lit(0)),
     )
     units = (
-        F.coalesce(F.col("base_units"), F.lit(DEFAULT_ACCOUNT_BASE))
-        * F.coalesce(F.col("_scale"), F.lit(1.0))
+        F.coalesce("base_units", F.lit(DEFAULT_ACCOUNT_BASE))
+        * F.coalesce("scale", F.lit(1.0))
         * life
-        * F.coalesce(F.col("_season"), F.lit(DEFAULT_SEASONALITY))
+        * F.coalesce(season, F.lit(DEFAULT_SEASONALITY))
         * growth
-        * F.col("_event")
+        * event
     )
-    return grid.select(
+    return rows.select(
         "sku_id",
         "key_account_id",
         "fiscal_year",
         "fiscal_month",
-        F.when(launched & is_open, F.greatest(F.lit(0.0), units))
-        .otherwise(F.lit(0.0))
-        .alias("baseline_units"),
+        F.when(sold, F.greatest(F.lit(0.0), units)).otherwise(F.lit(0.0)).alias("baseline_units"),
     )

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plandesk.operators import launch as ops
+from plandesk.operators import new_demand
 from plandesk.plans._sql import CURRENT_PLAN
 from plandesk.sources.warehouse import Warehouse
 
@@ -237,3 +239,10 @@ SELECT o.sku_id, o.subcategory_id, o.age, o.units, c.comparable_units,
        CASE WHEN c.comparable_units > 0 THEN o.units / c.comparable_units END AS ratio
 FROM own o LEFT JOIN curves c ON o.subcategory_id = c.subcategory_id AND o.age = c.age
 """
+
+
+def new_sku_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Units per account and month of every new SKU in the latest estimate, learned from existing ones."""
+    wh = Warehouse(spark, root)
+    latest = wh.current_plan.where(F.col("version_id") == "LATEST_EST")
+    return new_demand.new_sku_forecast(latest, wh.sku)

@@ -109,110 +109,34 @@ FROM c
 """
 
 
-def baseline_drivers(wh: Warehouse, base_year: int, last_year: int):
-    """Demand drivers measured from the plan's actuals, with Spark.
-
-    * account base: the account's mean monthly sell-in per SKU in ``base_year``;
-    * seasonality: each category's monthly share of sell-in times 12;
-    * division growth: the compound annual growth of the division's sell-in
-      from ``base_year`` to ``last_year``.
-    """
-    actuals = _actuals(wh).where(F.col("key_account_id").isNotNull())
-    account_base = (
-        actuals.where(F.col("fiscal_year") == base_year)
-        .groupBy("key_account_id")
-        .agg(F.avg("sell_in_units").alias("base_units"))
-    )
-    profile = forecasting.seasonal_profile_by_category(actuals, wh.sku, base_year, last_year)
-    seasonality = profile.select("category_id", "month", (F.col("share") * 12).alias("multiplier"))
-    yearly = (
-        actuals.where(F.col("fiscal_year").isin(base_year, last_year))
-        .join(wh.sku.select("sku_id", "division_id"), "sku_id")
-        .groupBy("division_id")
-        .agg(
-            F.sum(F.when(F.col("fiscal_year") == base_year, F.col("sell_in_units"))).alias("_first"),
-            F.sum(F.when(F.col("fiscal_year") == last_year, F.col("sell_in_units"))).alias("_last"),
-        )
-    )
-    growth = yearly.where((F.col("_first") > 0) & (F.col("_last") > 0)).select(
-        "division_id",
-        (F.pow(F.col("_last") / F.col("_first"), F.lit(1.0 / (last_year - base_year))) - 1).alias(
-            "growth"
-        ),
-    )
-    return account_base, seasonality, growth
-
-
 def demand_baseline(
     spark: SparkSession,
     root: str,
-    base_year: int = 2020,
-    last_year: int = 2025,
     first_month: tuple[int, int] = (2020, 1),
     last_month: tuple[int, int] = (2026, 12),
 ) -> DataFrame:
-    """Driver-based monthly baseline for every planned pair, drivers measured from actuals."""
+    """Monthly baseline of every pair in the latest estimate, from the planners' demand drivers."""
     wh = Warehouse(spark, root)
-    pairs = (
-        wh.current_plan.where(
-            (F.col("version_id") == "LATEST_EST") & F.col("key_account_id").isNotNull()
-        )
-        .select("sku_id", "key_account_id")
-        .distinct()
-    )
-    account_base, seasonality, growth = baseline_drivers(wh, base_year, last_year)
-    return derive.demand_baseline(
-        pairs,
-        wh.sku,
-        wh.account,
-        first_month,
-        last_month,
-        account_base=account_base,
-        seasonality=seasonality,
-        division_growth=growth,
-        base_year=base_year,
-    )
-
-
-DEMAND_BASELINE_SQL = f"""WITH {CURRENT_PLAN},
-act AS (
-  SELECT * FROM current_plan WHERE version_id = 'LATEST_EST' AND sell_in_units IS NOT NULL
-    AND key_account_id IS NOT NULL),
-pairs AS (SELECT DISTINCT sku_id, key_account_id FROM act),
-base AS (
-  SELECT key_account_id, avg(sell_in_units) AS base_units FROM act WHERE fiscal_year = 2020
-  GROUP BY ALL),
-cm AS (
-  SELECT s.category_id, a.fiscal_month AS month, sum(sell_in_units) AS units
-  FROM act a JOIN dim_sku s ON a.sku_id = s.sku_id WHERE a.fiscal_year BETWEEN 2020 AND 2025
-  GROUP BY ALL),
-ct AS (SELECT category_id, sum(units) AS total FROM cm GROUP BY ALL HAVING sum(units) > 0),
-season AS (
-  SELECT ct.category_id, m.range AS month, coalesce(cm.units, 0) / ct.total * 12 AS multiplier
-  FROM ct CROSS JOIN range(1, 13) m
-  LEFT JOIN cm ON cm.category_id = ct.category_id AND cm.month = m.range),
-dy AS (
-  SELECT s.division_id,
-    sum(sell_in_units) FILTER (WHERE a.fiscal_year = 2020) AS first_units,
-    sum(sell_in_units) FILTER (WHERE a.fiscal_year = 2025) AS last_units
-  FROM act a JOIN dim_sku s ON a.sku_id = s.sku_id WHERE a.fiscal_year IN (2020, 2025)
-  GROUP BY ALL),
-growth AS (
-  SELECT division_id, pow(last_units / first_units, 1.0 / 5) - 1 AS growth FROM dy
-  WHERE first_units > 0 AND last_units > 0),
-grid AS (
-  SELECT p.sku_id, p.key_account_id, s.division_id, s.category_id, s.launch_date, t.range AS t,
-    ((t.range - 1) // 12)::BIGINT AS fiscal_year, ((t.range - 1) % 12 + 1)::BIGINT AS fiscal_month
-  FROM pairs p JOIN dim_sku s ON p.sku_id = s.sku_id
-  JOIN dim_key_account a ON p.key_account_id = a.key_account_id
-  CROSS JOIN range(2020 * 12 + 1, 2026 * 12 + 13) t)
-SELECT g.sku_id, g.key_account_id, g.fiscal_year, g.fiscal_month,
-  CASE WHEN g.launch_date IS NULL OR g.t >= year(g.launch_date) * 12 + month(g.launch_date)
-    THEN greatest(0, coalesce(b.base_units, 200.0) * coalesce(se.multiplier, 1.0)
-                     * pow(1 + coalesce(gr.growth, 0.09), greatest(g.fiscal_year - 2020, 0)))
+    # Merging loads changes no pair, so the plan is read as stored.
+    latest = wh.plan.where((F.col("version_id") == "LATEST_EST") & F.col("key_account_id").isNotNull())
+    pairs = latest.select("sku_id", "key_account_id").distinct()
+    return derive.demand_baseline(pairs, wh.sku, first_month, last_month, *wh.demand_drivers)
+
+
+DEMAND_BASELINE_SQL = """WITH
+pairs AS (
+  SELECT DISTINCT sku_id, key_account_id FROM fact_financial_plan
+  WHERE version_id = 'LATEST_EST' AND key_account_id IS NOT NULL)
+SELECT p.sku_id, p.key_account_id, ((t.range - 1) // 12)::BIGINT AS fiscal_year,
+  ((t.range - 1) % 12 + 1)::BIGINT AS fiscal_month,
+  CASE WHEN s.launch_date IS NULL OR t.range >= year(s.launch_date) * 12 + month(s.launch_date)
+    THEN greatest(0, coalesce(b.base_units, 200.0)
+      * coalesce(n.month_multipliers[((t.range - 1) % 12 + 1)::INT], 1.0)
+      * pow(1 + coalesce(g.growth_rate, 0.09), (t.range - 1) // 12 - 2020))
     ELSE 0 END AS baseline_units
-FROM grid g
-LEFT JOIN base b ON g.key_account_id = b.key_account_id
-LEFT JOIN season se ON g.category_id = se.category_id AND g.fiscal_month = se.month
-LEFT JOIN growth gr ON g.division_id = gr.division_id
+FROM pairs p JOIN dim_sku s ON p.sku_id = s.sku_id
+LEFT JOIN account_base b ON p.key_account_id = b.key_account_id
+LEFT JOIN seasonality n ON s.category_id = n.category_id
+LEFT JOIN division_growth g ON s.division_id = g.division_id
+CROSS JOIN range(2020 * 12 + 1, 2026 * 12 + 13) t
 """

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plandesk.sources.warehouse import Warehouse, table_path
 from plandesk.sources.workspace import new_location
-from plandesk.streaming import accuracy_stream, pos_stream
+from plandesk.streaming import accuracy_stream, pos_stream, stock_stream
 
 
 def stream_source(root: str, table: str) -> str:
@@ -70,3 +70,21 @@ WHERE v.version_type = 'ForecastAccuracy' AND actual_units > 0
   AND forecast_error_pct IS NOT NULL
 GROUP BY ALL
 """
+
+
+def stock_position_stream(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Newest stock position and risk of every SKU and account, from the weekly feed as a stream."""
+    location = location or new_location(spark, "stock_position_stream")
+    query = stock_stream.start_stock_position_stream(spark, stream_source(root, "fact_pos_weekly"), location)
+    query.awaitTermination()
+    return stock_stream.read_positions(spark, location)
+
+
+STOCK_POSITION_STREAM_SQL = """WITH n AS (
+  SELECT *, row_number() OVER (PARTITION BY sku_id, key_account_id
+    ORDER BY date_id DESC, loaded_at DESC, record_id DESC) AS place
+  FROM fact_pos_weekly)
+SELECT sku_id, key_account_id, date_id, pos_units, inventory_on_hand_units, weeks_of_supply,
+  coalesce(weeks_of_supply < 4, false) AS stock_risk
+FROM n WHERE place = 1
+"""

@@ -7,6 +7,7 @@ key.  Facts carry ``loaded_at`` so that later loads can restate a grain.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DateType,
     DoubleType,
@@ -24,6 +25,7 @@ _TYPES = {
     "BOOLEAN": BooleanType(),
     "DATE": DateType(),
     "TIMESTAMP": TimestampType(),
+    "ARRAY<DOUBLE>": ArrayType(DoubleType()),
 }
 
 _DDL = {
@@ -50,6 +52,9 @@ _DDL = {
         "promotion_id STRING, promotion_name STRING, promotion_type STRING, start_date DATE, "
         "end_date DATE, sku_id STRING, key_account_id STRING, expected_lift_pct DOUBLE"
     ),
+    "account_base": "key_account_id STRING, base_units DOUBLE",
+    "seasonality": "category_id STRING, month_multipliers ARRAY<DOUBLE>",
+    "division_growth": "division_id STRING, growth_rate DOUBLE",
     "fact_financial_plan": (
         "record_id STRING, sku_id STRING, key_account_id STRING, fiscal_year BIGINT, "
         "fiscal_month BIGINT, version_id STRING, sell_in_units DOUBLE, sell_in_dollars DOUBLE, "
@@ -83,8 +88,9 @@ DIMENSIONS = (
     "dim_sku",
     "dim_promotion",
 )
+DRIVERS = ("account_base", "seasonality", "division_growth")
 FACTS = ("fact_financial_plan", "fact_pos_weekly", "fact_forecast_snapshot")
-TABLES = DIMENSIONS + FACTS
+TABLES = DIMENSIONS + DRIVERS + FACTS
 
 # Grain of each fact: the columns that identify one business row.  A later
 # load of the same grain restates it.

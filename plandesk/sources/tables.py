@@ -28,7 +28,7 @@ def write_table(
     path: str,
     table: str,
     mode: str = "overwrite",
-    partition_by: str | None = "fiscal_year",
+    partition_by: str | Sequence[str] | None = "fiscal_year",
 ) -> None:
     """Write ``df`` as ``table`` in its declared column order and types.
 
@@ -38,7 +38,7 @@ def write_table(
     typed = df.select(*[F.col(f.name).cast(f.dataType) for f in schema(table).fields])
     writer = typed.write.mode(mode)
     if table in FACTS and partition_by:
-        writer = writer.partitionBy(partition_by)
+        writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
     writer.parquet(path)
 
 
@@ -59,6 +59,19 @@ def replace_years(df: DataFrame, path: str, table: str, partition_by: str = "fis
     )
 
 
+def replace_partition(df: DataFrame, path: str, table: str, values: dict[str, object]) -> None:
+    """Replace the one partition of ``table`` with these ``values`` by ``df``, also when it is empty.
+
+    ``values`` follow the order of the table's partition columns; rows of ``df`` with
+    other values are an error in the caller and are left out.
+    """
+    for column, value in values.items():
+        df = df.where(F.col(column) == value)
+    typed = df.select(*[F.col(f.name).cast(f.dataType) for f in schema(table).fields if f.name not in values])
+    folder = "/".join(f"{column}={value}" for column, value in values.items())
+    typed.write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
 def _exists(spark: SparkSession, path: str, table: str) -> bool:
     try:
         read_written(spark, path, table).schema

@@ -119,3 +119,9 @@ class Warehouse:
     @cached_property
     def promotion(self) -> DataFrame:
         return self.table("dim_promotion")
+
+    # The planners' demand drivers.
+    @cached_property
+    def demand_drivers(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Monthly units by account, month multipliers by category and yearly growth by division."""
+        return self.table("account_base"), self.table("seasonality"), self.table("division_growth")

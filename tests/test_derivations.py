@@ -159,21 +159,21 @@ def test_demand_baseline_drivers(spark):
     sku = skus(spark, "S1", launch_date=dt.date(2022, 3, 1), category_id="C1", division_id="D1")
     acct = table(spark, "dim_key_account", [{"key_account_id": "A1", "key_account_name": "a", "customer_group_id": "g", "channel_type_id": "CH"}])
     base = spark.createDataFrame([("A1", 100.0)], "key_account_id STRING, base_units DOUBLE")
-    season = spark.createDataFrame([("C1", 3, 1.5)], "category_id STRING, month INT, multiplier DOUBLE")
-    growth = spark.createDataFrame([("D1", 0.1)], "division_id STRING, growth DOUBLE")
+    season = spark.createDataFrame([("C1", [1.0, 1.0, 1.5])], "category_id STRING, month_multipliers ARRAY<DOUBLE>")
+    growth = spark.createDataFrame([("D1", 0.1)], "division_id STRING, growth_rate DOUBLE")
     events = spark.createDataFrame(
         [(1, "S1", 2022, 4, 2.0, ["A1"])],
         "priority INT, sku_id STRING, year INT, month INT, multiplier DOUBLE, accounts ARRAY<STRING>",
     )
     out = derive.demand_baseline(
-        pairs, sku, acct, (2022, 2), (2022, 5), account_base=base, seasonality=season,
+        pairs, sku, (2022, 2), (2022, 5), account=acct, account_base=base, seasonality=season,
         division_growth=growth, events=events, openings=[("D1", "CH", "2022-05-01")],
     )
     got = {r.fiscal_month: round(r.baseline_units, 6) for r in out.collect()}
     # 100 x 1.1^2 growth from 2020; before launch 0; channel closed until May.
     assert got == {2: 0.0, 3: 0.0, 4: 0.0, 5: 121.0}
     open_now = derive.demand_baseline(
-        pairs, sku, acct, (2022, 3), (2022, 4), account_base=base, seasonality=season,
+        pairs, sku, (2022, 3), (2022, 4), account_base=base, seasonality=season,
         division_growth=growth, events=events,
     )
     got = {r.fiscal_month: round(r.baseline_units, 6) for r in open_now.collect()}

@@ -11,6 +11,7 @@ from tests.oracle import assert_same
 MODULES = (
     "accuracy",
     "acquisition",
+    "budget",
     "current_state",
     "cycle",
     "derivation",
@@ -18,6 +19,7 @@ MODULES = (
     "history",
     "pos",
     "reconciliation",
+    "stock",
     "storage",
     "streams",
 )
