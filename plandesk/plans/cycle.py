@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plandesk.operators import accuracy, cycle, derive
 from plandesk.plans._sql import CURRENT_PLAN
-from plandesk.sources import tables
+from plandesk.sources import plan_load, tables
 from plandesk.sources.schemas import schema
 from plandesk.sources.warehouse import Warehouse, table_path
 from plandesk.sources.workspace import ensure_checkpoint_dir, new_location
@@ -235,3 +235,39 @@ LEFT JOIN dim_brand b ON s.brand_id = b.brand_id
 LEFT JOIN dim_category c ON s.category_id = c.category_id
 LEFT JOIN f ON s.name = f.name
 """
+
+
+def apply_plan_load(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Take the raw plan feed into the stored plan; its summary with each total before and after.
+
+    The stored plan starts as the current plan when ``location`` is not given.
+    """
+    wh = Warehouse(spark, root)
+    if location is None:
+        location = new_location(spark, "apply_plan_load")
+        plan_load.start_plan(wh.current_plan, wh.sku, wh.account, location)
+    feed = spark.read.parquet(table_path(root, "raw_plan_feed"))
+    return plan_load.apply_load(feed, wh.sku, wh.account, location, "raw_plan_feed")
+
+
+_GROUP = "division_id, brand_id, category_id, channel_type_id, fiscal_year, fiscal_month, version_id"
+_NAMES = ", ".join(name for name, _ in _FEED)
+APPLY_PLAN_LOAD_SQL = f"""WITH {CURRENT_PLAN},
+c AS ({CONFORM_TABLE_SQL}),
+w AS (SELECT {_NAMES}, -1 AS line_id FROM current_plan UNION ALL BY NAME
+  SELECT {_NAMES}, line_id FROM c WHERE reason IS NULL AND sku_id IS NOT NULL AND fiscal_year IS NOT NULL
+    AND fiscal_month IS NOT NULL AND version_id IS NOT NULL AND loaded_at IS NOT NULL),
+m AS (
+  SELECT *, row_number() OVER (PARTITION BY sku_id, key_account_id, fiscal_year, fiscal_month, version_id
+    ORDER BY loaded_at DESC, record_id DESC, line_id DESC) AS place FROM w),
+n AS (
+  SELECT {_GROUP}, sum(sell_in_units) AS total_sell_in_units, sum(sell_in_dollars) AS total_sell_in_dollars,
+    sum(total_forecast_units) AS total_forecast_units, sum(total_forecast_dollars) AS total_forecast_dollars
+  FROM (SELECT * FROM m WHERE place = 1) JOIN dim_sku USING (sku_id) JOIN dim_key_account USING (key_account_id)
+  GROUP BY ALL),
+o AS (
+  SELECT {_GROUP}, sum(total_forecast_units) AS previous FROM current_plan
+  JOIN dim_sku USING (sku_id) JOIN dim_key_account USING (key_account_id) GROUP BY ALL)
+SELECT n.*, o.previous AS previous_forecast_units FROM n LEFT JOIN o
+ON {" AND ".join(f"n.{name} IS NOT DISTINCT FROM o.{name}" for name in _GROUP.split(", "))}
+"""

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType, TimestampType
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, TimestampType
 from pyspark.sql.utils import AnalysisException
 
 from plandesk.operators.current import current_rows
@@ -187,28 +187,51 @@ def classify_rows(df: DataFrame, table: str, no_key: str = "missing_key") -> Dat
     missing = [f.name for f in declared.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"{table} lacks declared columns: {', '.join(missing)}")
-    typed, failed = {}, F.lit(False)
-    for f in declared.fields:
+    names = declared.fieldNames()
+    others = [c for c in df.columns if c not in names]
+    raw, typed, reason = (_unused(df, name) for name in ("_raw", "_typed", "_reason"))
+
+    def given(f: StructField) -> Column:
+        """The value to read, without what counts as missing."""
         value = F.col(f.name)
-        if isinstance(df.schema[f.name].dataType, StringType):
-            value = value if isinstance(f.dataType, StringType) else F.trim(value)
-            value = F.when(value != "", value)
-            typed[f.name] = read_text(value, f.dataType)
-        else:
-            typed[f.name] = value.try_cast(f.dataType)
-        failed = failed | (value.isNotNull() & typed[f.name].isNull())
-    key = declared.fields[0].name
-    reason = F.when(typed[key].isNull(), F.lit(no_key))
-    reason = reason.when(failed, F.lit("bad_value"))
-    others = [c for c in df.columns if c not in declared.fieldNames()]
-    return df.select(
+        if not isinstance(df.schema[f.name].dataType, StringType):
+            return value
+        value = value if isinstance(f.dataType, StringType) else F.trim(value)
+        return F.when(value != "", value)
+
+    def read(f: StructField) -> Column:
+        """The typed value, and whether there was one to read."""
+        value = given(f)
+        text = isinstance(df.schema[f.name].dataType, StringType)
+        as_typed = read_text(value, f.dataType) if text else value.try_cast(f.dataType)
+        return F.struct(as_typed.alias("value"), value.isNotNull().alias("given")).alias(f.name)
+
+    # Each step names its results, so that every field is read once and not once per column.
+    rows = df.select(
+        *others,
+        F.struct(*[F.col(name).cast("string").alias(name) for name in names]).alias(raw),
+        F.struct(*[read(f) for f in declared.fields]).alias(typed),
+    )
+    fields = [F.col(typed)[name] for name in names]
+    failed = F.exists(F.array(*[f["given"] & f["value"].isNull() for f in fields]), lambda bad: bad)
+    rows = rows.withColumn(
+        reason, F.when(fields[0]["value"].isNull(), no_key).when(failed, "bad_value")
+    )
+    return rows.select(
         *others,
-        reason.alias("reason"),
-        *[F.when(reason.isNull(), typed[f.name]).alias(f.name) for f in declared.fields],
-        F.struct(*[F.col(f.name).cast("string").alias(f.name) for f in declared.fields]).alias("raw"),
+        F.col(reason).alias("reason"),
+        *[F.when(F.col(reason).isNull(), f["value"]).alias(name) for f, name in zip(fields, names)],
+        F.col(raw).alias("raw"),
     )
 
 
+def _unused(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``df`` has no such column."""
+    while name in df.columns:
+        name += "_"
+    return name
+
+
 def conform_table(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     """Split raw rows into typed rows and rejected ones (see :func:`classify_rows`).
 
