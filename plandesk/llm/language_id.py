@@ -14,34 +14,55 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plandesk.llm.frames import joinable, kept
 
-LETTERS = r"[^\W\d_]+"
 LONGEST = 5
 UNKNOWN = "und"
 
 
+#: Runs of letters, and of signs such as a half or a raised two.
+_RUNS = re.compile(r"[^\W\d_]+")
+
+
+def words_of(text: str) -> list[str]:
+    """Runs of letters in lower case."""
+    runs = _RUNS.findall(text.lower())
+    if "".join(runs).isalpha():
+        return runs
+    return "".join(c if c.isalpha() else " " for c in " ".join(runs)).split()
+
+
+@dataclass
+class Frequencies:
+    """Log frequencies of texts, one number per language, in the row that each text names."""
+
+    rows: dict[str, int]
+    table: np.ndarray
+
+
 @dataclass
 class LanguageModel:
-    """Log frequencies of words and n-grams, one number per language."""
+    """Log frequencies of words and of n-grams by their length."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    #: By length; n-grams of a word include the spaces around it.
-    grams: dict[int, dict[str, np.ndarray]]
+    words: Frequencies
+    #: N-grams of a word include the spaces around it.
+    grams: dict[int, Frequencies]
 
     def of_word(self, word: str) -> np.ndarray:
-        if word in self.words:
-            return self.words[word]
+        row = self.words.rows.get(word)
+        if row is not None:
+            return self.words.table[row]
         padded = f" {word} "
         for n in range(LONGEST, 0, -1):
-            known = self.grams.get(n, {})
-            found = [known[g] for i in range(len(padded) - n + 1) if (g := padded[i : i + n]) in known]
-            if found:
-                return np.mean(found, axis=0)
+            if n in self.grams:
+                known = self.grams[n].rows
+                found = [known[g] for i in range(len(padded) - n + 1) if (g := padded[i : i + n]) in known]
+                if found:
+                    return self.grams[n].table[found].mean(axis=0)
         return np.zeros(len(self.languages))
 
 
@@ -68,27 +89,21 @@ class WordScores(dict):
         return self.table[[self[word] for word in words]].sum(axis=0, dtype="float64")
 
 
-def _log_frequencies(counts: pd.DataFrame, languages: list[str], key: str) -> dict[str, np.ndarray]:
+def _log_frequencies(counts: pd.DataFrame, languages: list[str], key: str) -> Frequencies:
     """Log frequency per language of each value of ``key``, half a count added to each."""
     table = counts.pivot_table(index=key, columns="lang", values="n", aggfunc="sum", fill_value=0)
     table = table.reindex(columns=languages, fill_value=0) + 0.5
     logs = np.log(table / table.sum()).to_numpy(dtype="float32")
     # Only differences between languages matter.
-    return dict(zip(table.index, logs - logs.max(axis=1, keepdims=True)))
+    return Frequencies({text: row for row, text in enumerate(table.index)}, logs - logs.max(axis=1, keepdims=True))
 
 
-def train(
-    labelled: DataFrame,
-    rows_per_language: int = 1500,
-    max_words: int = 60_000,
-    max_grams: int = 60_000,
-) -> LanguageModel | None:
+def train(labelled: DataFrame, rows_per_language: int = 1500) -> LanguageModel | None:
     """Learn a model from ``labelled`` (``id``, ``text``, ``lang``); None if no text has a label.
 
     The model is fitted on a sample of about ``rows_per_language`` texts of each
     language, chosen by a hash of the id and text, of which copies count once.  It
-    keeps the ``max_words`` most frequent words and the ``max_grams`` most frequent
-    n-grams of each length, so it stays small at any size of the corpus.
+    keeps every word and n-gram of the sample, whose size the corpus doesn't change.
     """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
     rates = kept(labelled.groupBy("lang").agg((F.lit(rows_per_language) / F.count("*")).alias("rate")))
@@ -102,14 +117,7 @@ def train(
     if not languages:
         return None
 
-    def most_frequent(counts: DataFrame, key: str, limit: int) -> pd.DataFrame:
-        """Counts by language of the ``limit`` most frequent keys of each length ``size``."""
-        best = Window.partitionBy("size").orderBy(F.desc("all"), key)
-        top = counts.groupBy("size", key).agg(F.sum("n").alias("all")).where("all > 1")
-        top = top.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= limit)
-        return counts.join(top.select(key), key).toPandas()
-
-    padded = F.concat(F.lit(" "), F.substring("word", 1, 64), F.lit(" "))
+    padded = F.concat(F.lit(" "), "word", F.lit(" "))
     parts = [
         F.transform(
             F.sequence(F.lit(1), F.greatest(F.length(padded) - n + 1, F.lit(1))),
@@ -118,13 +126,10 @@ def train(
         for n in range(1, LONGEST + 1)
     ]
     counts = words.select("lang", "n", F.explode(F.concat(*parts)).alias("gram"))
-    counts = counts.groupBy("lang", "gram", F.length("gram").alias("size")).agg(F.sum("n").alias("n"))
-    frequent = most_frequent(kept(counts), "gram", max_grams)
-    grams = {
-        int(n): _log_frequencies(rows, languages, "gram") for n, rows in frequent.groupby("size")
-    }
-    whole = most_frequent(words.withColumn("size", F.lit(0)), "word", max_words)
-    known = _log_frequencies(whole, languages, "word")
+    counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
+    by_length = counts.groupby(counts["gram"].str.len())
+    grams = {int(n): _log_frequencies(rows, languages, "gram") for n, rows in by_length}
+    known = _log_frequencies(words.toPandas(), languages, "word")
     return LanguageModel(languages, known, grams)
 
 
@@ -140,12 +145,11 @@ def predictor(df: DataFrame, model: LanguageModel | None):
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = shared.value
         scores = WordScores(model) if model else None
-        letters = re.compile(LETTERS)
         step = WordScores.LIMIT // 2
         for texts in batches:
             out = []
             for text in texts:
-                words = letters.findall(text.lower()) if text and model else []
+                words = words_of(text) if text and model else []
                 if not words:
                     out.append((UNKNOWN, 0.0))
                     continue

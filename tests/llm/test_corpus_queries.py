@@ -33,6 +33,7 @@ def odd_root(spark, data_dir, tmp_path_factory):
         "word " * 6000,
         "<|endoftext|> is text",
         " " * 3000,
+        "½ ²",
     ]
     extra = pd.DataFrame({"doc_id": range(10_001, 10_001 + len(texts)), "text": texts})
     extra["lang"], extra["source"] = None, [None, "src0", None] + ["src10"] * (len(texts) - 3)
@@ -109,7 +110,7 @@ def test_predicted_languages(spark, odd_root, docs):
     found = result(spark, odd_root, queries.predicted_languages).set_index("doc_id")
     assert len(found) == len(docs)
     assert all(h == (crc32(str(i).encode()) % 4 == 2) for i, h in found["held_out"].items())
-    no_letters = [not re.search(r"[^\W\d_]", docs["text"][i] or "") for i in found.index]
+    no_letters = [not any(map(str.isalpha, docs["text"][i] or "")) for i in found.index]
     assert ((found["lang_pred"] == "und") == no_letters).all()
     assert found["score"].between(0, 1).all()
     held_out = found[found["held_out"]].join(docs["lang"].dropna(), how="inner")
