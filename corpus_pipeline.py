@@ -29,7 +29,9 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = free_name(docs, "_found")
-    docs = docs.withColumn(found, language_id.predictor(docs, model)("text"))
+    # A deterministic function would be run again for the filter below.
+    predict = language_id.predictor(docs, model).asNondeterministic()
+    docs = docs.withColumn(found, predict("text"))
     known = docs.where(F.col(found)["lang"] != language_id.UNKNOWN)
     predicted = F.col(found)["lang"]
     sure = F.when(F.col(found)["score"] >= SURE, predicted)
