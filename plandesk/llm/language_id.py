@@ -89,13 +89,15 @@ class WordScores(dict):
         return self.table[[self[word] for word in words]].sum(axis=0, dtype="float64")
 
 
-def _log_frequencies(counts: pd.DataFrame, languages: list[str], key: str) -> Frequencies:
+def _log_frequencies(counts: DataFrame, languages: list[str], key: str) -> Frequencies:
     """Log frequency per language of each value of ``key``, half a count added to each."""
-    table = counts.pivot_table(index=key, columns="lang", values="n", aggfunc="sum", fill_value=0)
-    table = table.reindex(columns=languages, fill_value=0) + 0.5
-    logs = np.log(table / table.sum()).to_numpy(dtype="float32")
+    sums = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)) for lang in languages]
+    found = counts.groupBy(key).agg(*[total.alias(f"n{i}") for i, total in enumerate(sums)]).toArrow()
+    table = np.stack([found[f"n{i}"].to_numpy() for i in range(len(languages))], axis=1) + 0.5
+    logs = np.log(table / table.sum(axis=0)).astype("float32")
     # Only differences between languages matter.
-    return Frequencies({text: row for row, text in enumerate(table.index)}, logs - logs.max(axis=1, keepdims=True))
+    rows = {text: row for row, text in enumerate(found[key].to_pylist())}
+    return Frequencies(rows, logs - logs.max(axis=1, keepdims=True))
 
 
 def train(labelled: DataFrame, rows_per_language: int = 1500) -> LanguageModel | None:
@@ -126,10 +128,11 @@ def train(labelled: DataFrame, rows_per_language: int = 1500) -> LanguageModel |
         for n in range(1, LONGEST + 1)
     ]
     counts = words.select("lang", "n", F.explode(F.concat(*parts)).alias("gram"))
-    counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
-    by_length = counts.groupby(counts["gram"].str.len())
-    grams = {int(n): _log_frequencies(rows, languages, "gram") for n, rows in by_length}
-    known = _log_frequencies(words.toPandas(), languages, "word")
+    counts = kept(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    grams = {
+        n: _log_frequencies(counts.where(F.length("gram") == n), languages, "gram") for n in range(1, LONGEST + 1)
+    }
+    known = _log_frequencies(words, languages, "word")
     return LanguageModel(languages, known, grams)
 
 
