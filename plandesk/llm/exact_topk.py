@@ -14,9 +14,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from plandesk.llm.vectors import dealt, matrix, parts, search_in_groups
+from plandesk.llm.vectors import Highest, dealt, matrix, parts, search_in_groups
 
-LEAF = 64
+#: Most points of a leaf.  Two leaves meet in one matrix product, which is far cheaper than
+#: many small ones, and vectors without clusters can't be told apart by radii anyway.
+LEAF = 1024
 CHILDREN = 12
 
 
@@ -77,8 +79,7 @@ def highest(
     query_root, query_order = cover_tree(queries)
     root, order = cover_tree(points)
     queries, query_ids, points, ids = queries[query_order], query_ids[query_order], points[order], ids[order]
-    best = np.full((len(queries), k), -np.inf)
-    best_ids = np.full((len(queries), k), np.iinfo("int64").max)
+    best = Highest(len(queries), k)
 
     def bound(q: Node, p: Node) -> float:
         reach = q.norm * p.radius + p.norm * q.radius + q.radius * p.radius
@@ -89,7 +90,7 @@ def highest(
     while pairs:
         most, _, q, p = heapq.heappop(pairs)
         here = slice(q.start, q.end)
-        if -most < best[here, -1].min():
+        if -most < best.scores[here, -1].min():
             continue
         if q.children and (not p.children or q.radius > p.radius):
             below = [(child, p) for child in q.children]
@@ -98,20 +99,13 @@ def highest(
         else:
             scores = queries[here] @ points[p.start : p.end].T
             scores[query_ids[here, None] == ids[None, p.start : p.end]] = -np.inf
-            some = (scores >= best[here, -1:]).any(axis=0)
-            if some.any():
-                near = np.broadcast_to(ids[p.start : p.end][some], (len(scores), int(some.sum())))
-                scores = np.hstack([best[here], scores[:, some]])
-                near = np.hstack([best_ids[here], near])
-                top = np.lexsort((near, -scores), axis=1)[:, :k]
-                best[here] = np.take_along_axis(scores, top, axis=1)
-                best_ids[here] = np.take_along_axis(near, top, axis=1)
+            best.meet(np.arange(q.start, q.end), scores, ids[p.start : p.end])
             continue
         for pair in below:
             made += 1
             heapq.heappush(pairs, (-bound(*pair), made, *pair))
     back = np.argsort(query_order)
-    return best_ids[back], best[back]
+    return best.ids[back], best.scores[back]
 
 
 def top_inner_products(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,7 +70,7 @@ class WordScores(dict):
     """Row numbers of words in ``table``; words are scored when first looked up."""
 
     #: Scores of so many words are remembered before starting anew.
-    LIMIT = 400_000
+    LIMIT = 100_000
 
     def __init__(self, model: LanguageModel):
         self.model = model
@@ -144,14 +144,16 @@ def predictor(df: DataFrame, model: LanguageModel | None):
     """
     shared = df.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang string, score double")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
         scores = WordScores(model) if model else None
         step = WordScores.LIMIT // 2
         for texts in batches:
             out = []
+            # One text at a time, so that a batch isn't held twice.
             for text in texts:
+                text = text.as_py()
                 words = words_of(text) if text and model else []
                 if not words:
                     out.append((UNKNOWN, 0.0))
@@ -159,6 +161,9 @@ def predictor(df: DataFrame, model: LanguageModel | None):
                 total = sum(scores.total(words[i : i + step]) for i in range(0, len(words), step))
                 best = int(total.argmax())
                 out.append((model.languages[best], float(1 / np.exp(total - total[best]).sum())))
-            yield pd.DataFrame(out, columns=["lang", "score"])
+            langs, shares = zip(*out) if out else ((), ())
+            yield pa.StructArray.from_arrays(
+                [pa.array(langs, pa.string()), pa.array(shares, pa.float64())], names=["lang", "score"]
+            )
 
     return predict

@@ -11,6 +11,7 @@ import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plandesk.llm.frames import kept
-from plandesk.llm.vectors import BLOCK, best_of, dealt, matrix, parts, search_in_groups
+from plandesk.llm.vectors import BLOCK, Highest, dealt, matrix, parts, search_in_groups
 
 BRANCHES = 8
 
@@ -94,18 +95,38 @@ def nearest_by_cosine(
 ) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``id`` and ``score`` (cosine) of each query's nearest rows.
 
-    Both tables have ``id``, ``vector`` and ``dim``, with vectors of one length and
-    none zero.  The tree is fitted on about ``sample_rows`` rows; then every row is
-    put into its leaf.  About ``sample_queries`` of the queries are compared with
-    all rows, and the leaves of their true neighbours tell how many must be
-    visited to find ``recall`` of them.  All queries visit that many.  A row with
-    the query's own id does not count; ties go to the smaller id.
+    Both tables have ``id``, ``vector`` (none zero) and ``dim``.  Only vectors of equal
+    length are compared, each length by a tree of its own.  A tree is fitted on about
+    ``sample_rows`` rows; then every row is put into its leaf.  About ``sample_queries``
+    of the queries are compared with all rows, and the leaves of their true neighbours
+    tell how many must be visited to find ``recall`` of them.  All queries visit that
+    many.  A row with the query's own id does not count; ties go to the smaller id.
     """
-    total, asked = rows.count(), queries.count()
-    if not total or not asked:
-        return queries.select("id").where("false").selectExpr(
-            "id AS query_id", "1 AS rank", "id", "0D AS score"
+    lengths = [row[0] for row in queries.select("dim").distinct().collect()]
+    found = [
+        _nearest(
+            *(df.where(F.col("dim") == length) for df in (rows, queries)),
+            k, recall, sample_rows, sample_queries, leaf_rows,
         )
+        for length in lengths
+    ]
+    nothing = queries.where("false").selectExpr("id AS query_id", "id", "0D AS score", "1 AS rank")
+    return reduce(DataFrame.unionByName, found, nothing)
+
+
+def _nearest(
+    rows: DataFrame,
+    queries: DataFrame,
+    k: int,
+    recall: float,
+    sample_rows: int,
+    sample_queries: int,
+    leaf_rows: int,
+) -> DataFrame:
+    """:func:`nearest_by_cosine` for vectors of one length."""
+    total, asked = rows.count(), queries.count()
+    if not total:
+        return queries.where("false").selectExpr("id AS query_id", "id", "0D AS score", "1 AS rank")
     session = rows.sparkSession.sparkContext
 
     def some(df: DataFrame, number: int, size: int) -> pd.DataFrame:
@@ -150,50 +171,85 @@ def nearest_by_cosine(
         if needed:
             visits = needed[min(len(needed) - 1, math.ceil(recall * len(needed)))]
 
-    def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # Leaves that follow each other in the tree share a group of at most about BLOCK rows;
+    # a larger leaf is spread over several.
+    sizes = dict(placed.groupBy("leaf").count().collect())
+    ends = np.cumsum([sizes.get(leaf, 0) for leaf in range(leaves)])
+    first = (ends - [sizes.get(leaf, 0) for leaf in range(leaves)]) // BLOCK
+    last = np.maximum(first, (ends - 1) // BLOCK)
+    groups = session.broadcast((first, last))
+
+    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first, last = groups.value
         for batch in batches:
-            if len(batch):
-                near = [
-                    [leaf for leaf, _ in zip(shared_tree.value.visit(v), range(visits))]
-                    for v in unit(matrix(batch["vector"]))
-                ]
-                yield batch.assign(leaf=near)
+            leaf = batch["leaf"].to_numpy()
+            spread = batch["draw"].to_numpy() % (last[leaf] - first[leaf] + 1)
+            yield batch[["id", "vector", "leaf"]].assign(group=first[leaf] + spread)
 
-    query_parts = parts(asked)
-    sizes = kept(placed.groupBy("leaf").agg(F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("parts")))
-    leaf_rows_dealt = dealt(placed.join(sizes, "leaf"), "row_part", F.expr("parts"), "query_part", query_parts)
-    visiting = (
-        queries.select("id", "vector")
-        .mapInPandas(visit, "id long, vector array<double>, leaf array<int>")
-        .withColumn("leaf", F.explode("leaf"))
-        .join(sizes, "leaf")
-        .withColumn("row_part", F.explode(F.expr("sequence(0, parts - 1)")))
-        .withColumn("query_part", F.pmod(F.xxhash64("id"), F.lit(query_parts)).cast("int"))
-    )
+    def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first, last = groups.value
+        for batch in batches:
+            found = []
+            for i, vector in zip(batch["id"], batch["vector"]):
+                near: dict[int, list[int]] = {}
+                for leaf, _ in zip(shared_tree.value.visit(unit(vector[None])[0]), range(visits)):
+                    for group in range(first[leaf], last[leaf] + 1):
+                        near.setdefault(group, []).append(leaf)
+                found += [(i, vector, leaves, group) for group, leaves in near.items()]
+            yield pd.DataFrame(found, columns=["id", "vector", "leaves", "group"])
 
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame({"query_id": [], "id": [], "score": []})
+        right = right.sort_values("id")
+        leaf = right["leaf"].to_numpy()
+        turns: dict[int, list[tuple[int, int]]] = {}
+        for query, leaves in enumerate(left["leaves"]):
+            for turn, number in enumerate(leaves):
+                turns.setdefault(number, []).append((turn, query))
+        # The leaves that most queries come to first set high marks for the others.
+        order = sorted(turns, key=lambda number: sum(turn for turn, _ in turns[number]) / len(turns[number]))
+        visited = [(np.array([q for _, q in turns[number]]), np.flatnonzero(leaf == number)) for number in order]
         vectors, near = unit(matrix(left["vector"])), unit(matrix(right["vector"]))
-        return cosines(left["id"].to_numpy(), vectors, right["id"].to_numpy(), near, k)
+        return cosines(left["id"].to_numpy(), vectors, right["id"].to_numpy(), near, k, visited)
 
-    keys = ["leaf", "row_part", "query_part"]
-    return search_in_groups(leaf_rows_dealt, visiting, keys, search, k, "double")
+    query_parts = parts(asked)
+    draw = F.pmod(F.xxhash64("id"), F.lit(1 << 30)).alias("draw")
+    vectors = "id long, vector array<double>"
+    filed = placed.select("id", "vector", "leaf", draw).mapInPandas(assign, f"{vectors}, leaf int, group long")
+    visiting = queries.select("id", "vector").mapInPandas(visit, f"{vectors}, leaves array<int>, group long")
+    return search_in_groups(
+        dealt(filed, "row_part", 1, "query_part", query_parts),
+        dealt(visiting, "query_part", query_parts, "row_part", 1),
+        ["group", "query_part"],
+        search,
+        k,
+        "double",
+    )
 
 
 def cosines(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, points: np.ndarray, k: int
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    ids: np.ndarray,
+    points: np.ndarray,
+    k: int,
+    visited: list[tuple[np.ndarray, np.ndarray]] | None = None,
 ) -> pd.DataFrame:
     """The ``k`` nearest of ``points`` for each query, without its own id.
 
+    ``visited`` lists which queries (by number) meet which points; without it, all do.
     Matrix products may differ in the last bits between equal points, so they only
     choose, and each score is then summed on its own.
     """
-    scores = np.round(queries @ points.T, 12)
-    scores[query_ids[:, None] == ids[None, :]] = -np.inf
-    top = best_of(scores, ids, k)
-    used = np.isfinite(np.take_along_axis(scores, top, axis=1))
-    found = np.einsum("qkd,qd->qk", points[top], queries)
-    return pd.DataFrame(
-        {"query_id": np.repeat(query_ids, used.sum(axis=1)), "id": ids[top][used], "score": found[used]}
-    )
+    best, by_id = Highest(len(queries), k), np.argsort(ids, kind="stable")
+    ids, points = ids[by_id], points[by_id]
+    for asking, met in visited or [(np.arange(len(queries)), np.arange(len(ids)))]:
+        for some in np.array_split(asking, math.ceil(len(asking) / 512)):
+            scores = np.round(queries[some] @ points[met].T, 12)
+            scores[query_ids[some, None] == ids[None, met]] = -np.inf
+            best.meet(some, scores, met)
+    query, place = np.nonzero(np.isfinite(best.scores))
+    top = best.ids[query, place]
+    found = np.einsum("nd,nd->n", points[top], queries[query])
+    return pd.DataFrame({"query_id": query_ids[query], "id": ids[top], "score": found})

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Most rows, and most queries, that meet in one group.
-BLOCK = 4096
+BLOCK = 8192
 
 
 def finite_vectors(df: DataFrame, id_column: str, vector: str) -> DataFrame:
@@ -67,14 +67,31 @@ def dealt(df: DataFrame, own: str, own_parts: Column | int, other: str, other_pa
     )
 
 
-def best_of(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Column numbers of each row's ``k`` highest scores, ties to the smaller id."""
-    top = []
-    for rows in np.array_split(scores, math.ceil(len(scores) / 16)):
-        some = np.arange(scores.shape[1])
-        if len(some) > 4 * k:
-            least = np.partition(rows, -k, axis=1)[:, -k]
-            some = np.flatnonzero((rows >= least[:, None]).any(axis=0))
-        near = np.broadcast_to(ids[some], (len(rows), len(some)))
-        top.append(some[np.lexsort((near, -rows[:, some]), axis=1)[:, :k]])
-    return np.vstack(top)
+class Highest:
+    """The ``k`` highest scores that each of some queries has met, ties to the smaller id.
+
+    Unused places have score -inf.
+    """
+
+    def __init__(self, queries: int, k: int):
+        self.k = k
+        self.scores = np.full((queries, k), -np.inf)
+        self.ids = np.full((queries, k), np.iinfo("int64").max)
+
+    def meet(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Take in ``scores``, with a row for each of ``queries`` and a column for each of ``ids``."""
+        least = self.scores[queries, -1]
+        high = scores >= least[:, None]
+        if scores.shape[1] > self.k and np.count_nonzero(high) > 4 * self.k * len(queries):
+            own = np.partition(scores, -self.k, axis=1)[:, -self.k]
+            high = scores >= np.maximum(least, own)[:, None]
+        row, column = np.nonzero(high)
+        changed, place = np.unique(row, return_inverse=True)
+        mine = queries[changed]
+        places = np.concatenate([np.repeat(np.arange(len(mine)), self.k), place])
+        all_scores = np.concatenate([self.scores[mine].ravel(), scores[row, column]])
+        all_ids = np.concatenate([self.ids[mine].ravel(), ids[column]])
+        order = np.lexsort((all_ids, -all_scores, places))
+        first = np.searchsorted(places[order], np.arange(len(mine)))
+        top = order[first[:, None] + np.arange(self.k)]
+        self.scores[mine], self.ids[mine] = all_scores[top], all_ids[top]
