@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plandesk.operators import derive, forecasting
+from plandesk.operators import derive, forecasting, level_shifts
 from plandesk.plans._sql import CURRENT_PLAN
 from plandesk.sources.warehouse import Warehouse
 
@@ -57,6 +57,12 @@ FROM a JOIN r USING (sku_id, key_account_id, n)
 """
 
 
+def demand_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Periods of steady demand per SKU-account pair, apart from season and one-off months."""
+    wh = Warehouse(spark, root)
+    return level_shifts.demand_level_shifts(_actuals(wh), wh.sku, seasonal_profile_by_category(spark, root))
+
+
 def stat_forecast_fit(
     spark: SparkSession,
     root: str,
