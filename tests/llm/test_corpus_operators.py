@@ -1,6 +1,7 @@
 """Operators and pipeline stages on small rows built here."""
 
 import random
+import re
 import string
 import textwrap
 from collections import Counter
@@ -197,6 +198,20 @@ def test_ordinary_long_strings_are_no_secrets(spark):
     assert [r.text for r in secret_scan.scan(docs, F.col("text")).where(F.size("secrets") > 0).collect()] == []
 
 
+def test_text_full_of_secrets_is_scanned_and_masked_in_one_go(spark):
+    # Keys and passwords are drawn at random for this test.
+    draw = random.Random(4)
+    keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=40)) for _ in range(1500)]
+    named = [f"é{i} password={key[:10]}" if i % 3 == 0 else f"é{i} {key}" for i, key in enumerate(keys)]
+    docs = spark.createDataFrame([("\n".join(named),)], "text string")
+    row = secret_scan.scan(docs, F.col("text")).withColumn("masked", secret_scan.redact(F.col("text"), F.col("secrets"))).first()
+    assert all(row.text[s.start : s.end] == s.found for s in row.secrets)
+    assert [s.start for s in row.secrets if s.kind == 0] == [m.start() for m in re.finditer("password", row.text)]
+    lines = row.masked.split("\n")
+    assert [line for i, line in enumerate(lines) if i % 3 == 0] == [f"é{i} [secret]" for i in range(0, 1500, 3)]
+    assert sum(line == f"é{i} [secret]" for i, line in enumerate(lines)) > 1450
+
+
 def test_open_bins_are_bounded_and_never_overflow():
     draw, bins, used = random.Random(2), OpenBins(100, 5), Counter()
     for _ in range(5000):
