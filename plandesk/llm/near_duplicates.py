@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plandesk.llm.components import components
-from plandesk.llm.frames import free_name, kept
+from plandesk.llm.frames import free_name, joinable, kept
 
 SHINGLE_WORDS = 5
 #: Texts of 0.8 similarity share at least one of 20 bands of 5 components with
@@ -282,11 +282,9 @@ def without_duplicates(docs: DataFrame, id_column: str, text: str, threshold: fl
     rows = docs.withColumn(row, F.xxhash64(*docs.columns))
     key = F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column).alias("id"), F.col(row).alias("row"))
     classes = duplicate_classes(rows.select(key.alias("id"), F.col(text).alias("text")), threshold)
-    copies = free_name(docs, "_copies")
-    stay = kept(
-        classes.where("id = class_id").groupBy(F.col("id.row").alias(row)).agg(F.count("*").alias(copies))
-    )
-    found = rows.join(stay, row)
-    single = found.where((F.col(copies) == 1) | F.col(text).isNull())
-    repeated = found.where((F.col(copies) > 1) & F.col(text).isNotNull()).dropDuplicates([row])
+    whole = (F.count("*") == 1) | F.max(F.col("node").isNull())
+    stay = kept(classes.where("id = class_id").groupBy(F.col("id.row").alias(row)).agg(whole.alias("whole")))
+    # Texts are moved once; equal rows are few as a rule and are found where they are.
+    single = rows.join(stay.where("whole").select(row), row, "leftsemi")
+    repeated = rows.join(joinable(stay.where("NOT whole").select(row)), row, "leftsemi").dropDuplicates([row])
     return single.unionByName(repeated).select(*docs.columns)
